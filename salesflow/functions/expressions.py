@@ -47,9 +47,14 @@ def round_half_away(c: str | Column, digits: int = 2) -> Column:
     return F.round(col_of(c) * F.lit(factor)) / F.lit(factor)
 
 
+def decimal_sum(c: str | Column) -> Column:
+    """Exact decimal sum of a numeric column (null if it has no values)."""
+    return F.sum(col_of(c).cast(_SUM_TYPE))
+
+
 def exact_sum(c: str | Column) -> Column:
     """Sum of a double column computed in decimal, so it is the same for any partitioning."""
-    return F.sum(col_of(c).cast(_SUM_TYPE)).cast("double")
+    return decimal_sum(c).cast("double")
 
 
 def exact_mean(c: str | Column) -> Column:

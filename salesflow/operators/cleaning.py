@@ -96,6 +96,7 @@ def impute_by_type(
     widen: tuple[str, ...] = (),
     exclude: tuple[str, ...] = (),
     approximate: bool = False,
+    report: list | None = None,
 ) -> DataFrame:
     """Fill every column that holds nulls: numeric ones by median, others by mode.
 
@@ -114,6 +115,10 @@ def impute_by_type(
         values.update(approx_medians(df, numeric) if approximate else exact_medians(df, numeric))
     if other:
         values.update(modes(df, other))
+    if report is not None:
+        for c in to_fill:
+            policy = ("approximate median" if approximate else "median") if c in numeric else "most frequent"
+            report.append({"column_name": c, "policy": policy, "fill_value": values.get(c), "n_filled": counts[c]})
     widened = tuple(c for c in cols if c in widen or (c in numeric and not isinstance(types[c], T.DoubleType)))
     return fill_with(df, values, widen_to_double=widened)
 

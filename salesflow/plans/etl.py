@@ -23,7 +23,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,9 @@ from salesflow.schemas import (
 from salesflow.session import work_dir
 from salesflow.sources.catalog import load_raw_catalog
 
+if TYPE_CHECKING:
+    from salesflow.sinks.jdbc import JdbcTarget
+
 STAGES = ("dates", "duplicates", "nulls")
 
 
@@ -86,32 +90,59 @@ def clean_oil(df: DataFrame) -> DataFrame:
     return repair_daily_series(df.select("date", "dcoilwtico"), "dcoilwtico")
 
 
-def impute_table(name: str, df: DataFrame, approximate: bool = False) -> DataFrame:
+def impute_table(name: str, df: DataFrame, approximate: bool = False, report: list | None = None) -> DataFrame:
     """Fill a cleaned table's nulls by its policy (oil by series repair, others by type)."""
     if name == OIL_PRICES:
         return clean_oil(df)
-    return impute_by_type(df, widen=widened_columns(name), approximate=approximate)
+    return impute_by_type(df, widen=widened_columns(name), approximate=approximate, report=report)
 
 
-def nulls_stage(tables: dict[str, DataFrame], approximate: bool = False) -> dict[str, DataFrame]:
-    return {name: impute_table(name, df, approximate) for name, df in tables.items()}
+def nulls_stage(
+    tables: dict[str, DataFrame], approximate: bool = False, report: dict | None = None
+) -> dict[str, DataFrame]:
+    out = {}
+    for name, df in tables.items():
+        fills: list = []
+        out[name] = impute_table(name, df, approximate, fills)
+        if report is not None:
+            report[name] = fills
+    return out
 
 
-def clean_catalog(
+@dataclass
+class CleanStages:
+    """The output of each cleaning stage, table by table, and what the fill step used."""
+
+    parsed: dict[str, DataFrame]
+    deduped: dict[str, DataFrame]
+    cleaned: dict[str, DataFrame]
+    fills: dict[str, list]
+
+
+def clean_stages(
     raw: dict[str, DataFrame], stage_dir: str | None = None, approximate: bool = False
-) -> dict[str, DataFrame]:
+) -> CleanStages:
     """Run the three cleaning stages over every table.
 
     With ``stage_dir`` the deduplicated tables are written there before imputation (the fill
     statistics scan them several times) and the cleaned tables after it.
     """
-    deduped = duplicates_stage(parse_dates_stage(raw))
+    parsed = parse_dates_stage(raw)
+    deduped = duplicates_stage(parsed)
     if stage_dir:
         deduped = {n: materialize(df, f"{stage_dir}/deduped/{n}") for n, df in deduped.items()}
-    cleaned = nulls_stage(deduped, approximate)
+    fills: dict[str, list] = {}
+    cleaned = nulls_stage(deduped, approximate, fills)
     if stage_dir:
         cleaned = {n: materialize(df, f"{stage_dir}/cleaned/{n}") for n, df in cleaned.items()}
-    return cleaned
+    return CleanStages(parsed, deduped, cleaned, fills)
+
+
+def clean_catalog(
+    raw: dict[str, DataFrame], stage_dir: str | None = None, approximate: bool = False
+) -> dict[str, DataFrame]:
+    """The five cleaned tables (see :func:`clean_stages`)."""
+    return clean_stages(raw, stage_dir, approximate).cleaned
 
 
 def unify_star(cleaned: dict[str, DataFrame]) -> DataFrame:
@@ -175,25 +206,63 @@ def finalize_wide(joined: DataFrame, validation: Row | None = None) -> DataFrame
 
 @dataclass
 class Prepared:
-    """Everything the analyses share: raw and cleaned tables and the finished wide table."""
+    """Everything the analyses share: raw, staged and cleaned tables and the wide table."""
 
     raw: dict[str, DataFrame]
-    cleaned: dict[str, DataFrame]
+    stages: CleanStages
     joined: DataFrame
     validation: Row
     wide: DataFrame
     root: str
-    extras: dict = field(default_factory=dict)
+
+    @property
+    def cleaned(self) -> dict[str, DataFrame]:
+        return self.stages.cleaned
 
 
 def build(spark: SparkSession, input_dir: str, root: str, fmt: str = "parquet", approximate: bool = False) -> Prepared:
-    """Run stages 1 to 6, writing intermediate and final tables under ``root``."""
+    """Run stages 1 to 6, writing intermediate tables and the wide table under ``root``."""
     raw = load_raw_catalog(spark, input_dir, fmt)
-    cleaned = clean_catalog(raw, f"{root}/stages", approximate)
-    joined = unify_star(cleaned)
+    stages = clean_stages(raw, f"{root}/stages", approximate)
+    joined = unify_star(stages.cleaned)
     validation = validate_table(joined).first()
     wide = materialize(finalize_wide(joined, validation), f"{root}/wide")
-    return Prepared(raw, cleaned, joined, validation, wide, root)
+    return Prepared(raw, stages, joined, validation, wide, root)
+
+
+@dataclass
+class EtlResult:
+    prepared: Prepared
+    wide_path: str
+    report_path: str
+    exported_rows: int | None
+
+
+def run_etl(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    export: "JdbcTarget | None" = None,
+    fmt: str = "parquet",
+    approximate: bool = False,
+    export_table: str = "ventas_limpia",
+) -> EtlResult:
+    """The whole ETL job: clean, join, validate, finish, then publish.
+
+    Writes ``output_dir/wide`` (Parquet) and ``output_dir/quality_report.json`` (the cleaned
+    tables' profile), replacing earlier output, and replaces the database table when a JDBC
+    target is given.  A rerun after a failure starts over and replaces everything.
+    """
+    from salesflow.operators.quality import quality_report
+    from salesflow.sinks.files import report_document, write_json_document
+    from salesflow.sinks.jdbc import replace_jdbc_table
+
+    prepared_run = build(spark, input_dir, output_dir.rstrip("/"), fmt, approximate)
+    report_path = write_json_document(
+        spark, report_document(quality_report(prepared_run.cleaned)), f"{output_dir.rstrip('/')}/quality_report.json"
+    )
+    exported = replace_jdbc_table(prepared_run.wide, export, export_table) if export is not None else None
+    return EtlResult(prepared_run, f"{output_dir.rstrip('/')}/wide", report_path, exported)
 
 
 _PREPARED: dict[tuple, Prepared] = {}
