@@ -97,15 +97,20 @@ def impute_by_type(
     exclude: tuple[str, ...] = (),
     approximate: bool = False,
     report: list | None = None,
+    known_nulls: dict[str, int] | None = None,
 ) -> DataFrame:
     """Fill every column that holds nulls: numeric ones by median, others by mode.
 
     ``widen`` names integer columns that must come out as DOUBLE whether or not they hold nulls,
     so the output schema does not depend on the data.  Columns without nulls cost nothing beyond
-    the single null-count pass.
+    the single null-count pass, which ``known_nulls`` (counts gathered while the table was
+    written) replaces.
     """
     cols = [c for c in df.columns if c != ROW_ORDER and c not in exclude]
-    counts = null_counts(df, cols)
+    if known_nulls is not None and all(c in known_nulls for c in cols):
+        counts = {c: known_nulls[c] for c in cols}
+    else:
+        counts = null_counts(df, cols)
     types = {f.name: f.dataType for f in df.schema.fields}
     to_fill = [c for c in cols if counts[c] > 0]
     numeric = [c for c in to_fill if is_numeric(types[c])]

@@ -26,7 +26,7 @@ import uuid
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,12 +62,31 @@ if TYPE_CHECKING:
 STAGES = ("dates", "duplicates", "nulls")
 
 
+# Tables that keep a fixed size whatever the volume of sales (a calendar and a price series);
+# they are cleaned lazily instead of being written between stages.
+FIXED_SIZE_TABLES = (HOLIDAY_EVENTS, OIL_PRICES)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet (replacing ``path``) and return the table read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_observed(df: DataFrame, path: str, metrics: list) -> tuple[DataFrame, dict]:
+    """Write ``df`` like :func:`materialize`, gathering aggregate ``metrics`` during the write.
+
+    The metrics ride along with the write job (``observe``), so profiling costs no extra pass.
+    """
+    obs = Observation(f"m{uuid.uuid4().hex[:8]}")
+    df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), obs.get
+
+
+def null_count_metrics(df: DataFrame) -> list:
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns if c != ROW_ORDER]
+
+
 def widened_columns(table: str) -> tuple[str, ...]:
     """Integer columns that may hold nulls: their median can be fractional, so they become DOUBLE."""
     return tuple(
@@ -90,20 +109,24 @@ def clean_oil(df: DataFrame) -> DataFrame:
     return repair_daily_series(df.select("date", "dcoilwtico"), "dcoilwtico")
 
 
-def impute_table(name: str, df: DataFrame, approximate: bool = False, report: list | None = None) -> DataFrame:
+def impute_table(
+    name: str, df: DataFrame, approximate: bool = False, report: list | None = None, known_nulls: dict | None = None
+) -> DataFrame:
     """Fill a cleaned table's nulls by its policy (oil by series repair, others by type)."""
     if name == OIL_PRICES:
         return clean_oil(df)
-    return impute_by_type(df, widen=widened_columns(name), approximate=approximate, report=report)
+    return impute_by_type(
+        df, widen=widened_columns(name), approximate=approximate, report=report, known_nulls=known_nulls
+    )
 
 
 def nulls_stage(
-    tables: dict[str, DataFrame], approximate: bool = False, report: dict | None = None
+    tables: dict[str, DataFrame], approximate: bool = False, report: dict | None = None, known_nulls: dict | None = None
 ) -> dict[str, DataFrame]:
     out = {}
     for name, df in tables.items():
         fills: list = []
-        out[name] = impute_table(name, df, approximate, fills)
+        out[name] = impute_table(name, df, approximate, fills, (known_nulls or {}).get(name))
         if report is not None:
             report[name] = fills
     return out
@@ -129,12 +152,18 @@ def clean_stages(
     """
     parsed = parse_dates_stage(raw)
     deduped = duplicates_stage(parsed)
+    known: dict[str, dict] = {}
     if stage_dir:
-        deduped = {n: materialize(df, f"{stage_dir}/deduped/{n}") for n, df in deduped.items()}
+        for n, df in list(deduped.items()):
+            if n not in FIXED_SIZE_TABLES:
+                deduped[n], known[n] = materialize_observed(df, f"{stage_dir}/deduped/{n}", null_count_metrics(df))
     fills: dict[str, list] = {}
-    cleaned = nulls_stage(deduped, approximate, fills)
+    cleaned = nulls_stage(deduped, approximate, fills, known)
     if stage_dir:
-        cleaned = {n: materialize(df, f"{stage_dir}/cleaned/{n}") for n, df in cleaned.items()}
+        cleaned = {
+            n: df if n in FIXED_SIZE_TABLES else materialize(df, f"{stage_dir}/cleaned/{n}")
+            for n, df in cleaned.items()
+        }
     return CleanStages(parsed, deduped, cleaned, fills)
 
 
@@ -220,16 +249,59 @@ class Prepared:
         return self.stages.cleaned
 
 
+def validate_while_writing(joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
+    """Write the joined table once and validate it: the result equals ``validate_table``.
+
+    Row count, date range and null counts are observed during the write.  Rows can only be
+    equal if their ids are, so exact repeats are counted in two steps: ids that occur more than
+    once (a grouped count on one column), then whole-row groups among just those rows.
+    """
+    cols = list(joined.columns)
+    metrics = [F.count(F.lit(1)).alias("_rows"), F.min("date").alias("_min"), F.max("date").alias("_max")]
+    metrics += null_count_metrics(joined)
+    stage, m = materialize_observed(joined, path, metrics)
+    shared_ids = stage.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
+    candidates = stage.join(checked_broadcast(shared_ids), ["id"], "left_semi")
+    repeats = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).agg(F.sum(F.col("_c") - 1).alias("_d")).first()
+    n_rows = int(m["_rows"])
+    nulls = sorted(
+        ((c, int(m[c])) for c in cols if int(m[c]) > 0), key=lambda e: (-e[1], e[0])
+    )
+    entries = [
+        Row(column_name=c, n_nulls=n, null_pct=_round2(n * 100.0 / n_rows) if n_rows else None) for c, n in nulls
+    ]
+    validation = Row(
+        n_rows=n_rows, n_columns=len(cols), n_duplicates=int(repeats["_d"] or 0),
+        min_date=m["_min"], max_date=m["_max"], nulls=entries,
+    )
+    return stage, validation
+
+
+def _round2(x: float) -> float:
+    """Half away from zero at two decimals, as :func:`round_half_away` does in Spark."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    scaled = Decimal(repr(x * 100.0)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+    return float(scaled) / 100.0
+
+
 def build(spark: SparkSession, input_dir: str, root: str, fmt: str = "parquet", approximate: bool = False) -> Prepared:
     """Run stages 1 to 6, writing intermediate tables and the wide table under ``root``."""
     raw = load_raw_catalog(spark, input_dir, fmt)
     stages = clean_stages(raw, f"{root}/stages", approximate)
-    joined = unify_star(stages.cleaned)
-    validation = validate_table(joined).first()
-    wide = materialize(finalize_wide(joined, validation), f"{root}/wide")
+    joined, validation = validate_while_writing(unify_star(stages.cleaned), f"{root}/joined")
+    wide = finalize_wide(joined, validation)
+    if wide_needs_write(validation):
+        wide = materialize(wide, f"{root}/wide")
     return Prepared(raw, stages, joined, validation, wide, root)
 
 
+def wide_needs_write(validation: Row) -> bool:
+    """Whether finishing does more than fill constants (oil repair, sales fill or repeats)."""
+    null_columns = {e["column_name"] for e in (validation["nulls"] or [])}
+    return bool(validation["n_duplicates"]) or bool(null_columns & {"dcoilwtico", "sales"})
+
+
 @dataclass
 class EtlResult:
     prepared: Prepared
@@ -257,12 +329,14 @@ def run_etl(
     from salesflow.sinks.files import report_document, write_json_document
     from salesflow.sinks.jdbc import replace_jdbc_table
 
-    prepared_run = build(spark, input_dir, output_dir.rstrip("/"), fmt, approximate)
+    prepared_run = build(spark, input_dir, f"{output_dir.rstrip('/')}/_stages", fmt, approximate)
+    wide_path = f"{output_dir.rstrip('/')}/wide"
+    prepared_run.wide = materialize(prepared_run.wide, wide_path)
     report_path = write_json_document(
         spark, report_document(quality_report(prepared_run.cleaned)), f"{output_dir.rstrip('/')}/quality_report.json"
     )
     exported = replace_jdbc_table(prepared_run.wide, export, export_table) if export is not None else None
-    return EtlResult(prepared_run, f"{output_dir.rstrip('/')}/wide", report_path, exported)
+    return EtlResult(prepared_run, wide_path, report_path, exported)
 
 
 _PREPARED: dict[tuple, Prepared] = {}
