@@ -4,172 +4,140 @@ Each statistic is a single scalar per column, so it is read back to the driver a
 and used as a literal; no table passes through the driver.
 
 The exact median does not use Spark's ``percentile``/``median`` aggregate, which gathers every
-distinct value of the column into the one task that finishes a global aggregate.  Instead it
-narrows down on the middle rank with a few bounded histograms: each pass groups the values by
-the next slice of their IEEE-754 ordering key (sign and exponent first, then 16 mantissa bits at
-a time), counts per bucket with map-side partial aggregation, and keeps only the bucket holding
-the wanted rank.  A histogram has at most 65,536 buckets per column, whatever the table size,
-and the search stops early once a bucket holds a single distinct value or few enough rows to
-read directly.
+distinct value of the column into the one task that finishes a global aggregate.  It narrows
+down on the middle ranks instead:
+
+1. a mergeable quantile sketch (``percentile_approx``, map-side partial aggregation) proposes a
+   value bracket around the middle ranks;
+2. one counting pass proves that the middle ranks fall inside the bracket (values below it and
+   inside it are counted exactly); if the sketch missed, the bracket is widened and retried;
+3. once a bracket holds at most ``_DIRECT_READ_ROWS`` values, they are numbered in order by a
+   window bounded by that size and the middle values are picked.
+
+Each pass shrinks the bracket by about the sketch's accuracy (10,000), so even 10^12 values need
+only a few passes, and no task ever holds more than the bracket.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _C, _V = "_column", "_value"
-_K0 = "_k0"  # sign and exponent
-_M = "_mant"  # 52 mantissa bits as an order-preserving long
-_EXP_OFFSET = 1100
-_MANT_MAX = (1 << 52) - 1
-# Mantissa slices after the exponent: (shift, mask), most significant first; 16+16+16+4 bits.
-_SLICES = ((36, 0xFFFF), (20, 0xFFFF), (4, 0xFFFF), (0, 0xF))
-# A bucket with at most this many values is read directly instead of narrowed further.
-_DIRECT_READ_ROWS = 50_000
+_ACCURACY = 10_000
+# A bracket with at most this many values is ranked exactly in one bounded window.
+_DIRECT_READ_ROWS = 200_000
+_MAX_PASSES = 12
 
 _ORDERED_AS_TEXT = (T.StringType, T.DateType, T.BooleanType)
 
 
-def _ordering_keys(v: Column) -> tuple[Column, Column]:
-    """(sign-and-exponent key, mantissa key); ordering by both equals ordering by value."""
-    a = F.abs(v)
-    e0 = F.floor(F.log2(a)).cast("int")
-    e = (
-        F.when(a < F.pow(F.lit(2.0), e0), e0 - 1)
-        .when(a >= F.pow(F.lit(2.0), e0 + 1), e0 + 1)
-        .otherwise(e0)
-    )
-    normal = a >= F.lit(2.0 ** -1022)
-    exp = F.when(normal, e).otherwise(F.lit(-1023))
-    frac = F.when(normal, a / F.pow(F.lit(2.0), e) - F.lit(1.0)).otherwise(a * F.lit(2.0 ** 1022))
-    mant = (frac * F.lit(float(1 << 52))).cast("long")
-    finite = ~F.isnan(v) & (a != F.lit(float("inf")))
-    sign = F.when(v < 0, F.lit(-1)).otherwise(F.lit(1))
-    k0 = (
-        F.when(F.isnan(v), F.lit(4000))
-        .when(v == 0, F.lit(0))
-        .when(~finite, sign * F.lit(3000))
-        .otherwise(sign * (exp + F.lit(_EXP_OFFSET)))
-    )
-    m = (
-        F.when(~finite | (v == 0), F.lit(0).cast("long"))
-        .when(v < 0, F.lit(_MANT_MAX).cast("long") - mant)
-        .otherwise(mant)
-    )
-    return k0, m
-
-
-def _level_key(level: int) -> Column:
-    if level == 0:
-        return F.col(_K0)
-    shift, mask = _SLICES[level - 1]
-    return F.shiftright(F.col(_M), shift).bitwiseAND(F.lit(mask))
-
-
 @dataclass
-class _Target:
-    column: str
-    rank: int
-    prefix: list[int] = field(default_factory=list)
-    value: float | None = None
-    done: bool = False
-    bucket_rows: int = 0
+class _Bracket:
+    """Values v with lo <= v <= hi (None = unbounded) of one column; ``below`` lie under lo."""
 
-
-def _prefix_condition(t: _Target) -> Column:
-    cond = F.col(_C) == F.lit(t.column)
-    for level, key in enumerate(t.prefix):
-        cond = cond & (_level_key(level) == F.lit(key))
+    column: str
+    n: int
+    lo: float | None = None
+    hi: float | None = None
+    below: int = 0
+    inside: int = 0
+    slack: float = 2.0
+    found: dict = field(default_factory=dict)
+
+    @property
+    def ranks(self) -> tuple[int, int]:
+        return (self.n - 1) // 2, self.n // 2
+
+    @property
+    def open_ranks(self) -> list[int]:
+        return [r for r in sorted(set(self.ranks)) if r not in self.found]
+
+
+def _inside(b: _Bracket, v: Column) -> Column:
+    cond = F.lit(True)
+    if b.lo is not None:
+        cond = cond & (v >= F.lit(b.lo))
+    if b.hi is not None:
+        cond = cond & (v <= F.lit(b.hi))
     return cond
 
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column, value, ordering keys) for every non-null value of the given numeric columns."""
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in columns])
-    )
-    long = df.select(pairs.alias("_p")).select("_p.*").where(F.col(_V).isNotNull())
-    k0, m = _ordering_keys(F.col(_V))
-    return long.select(_C, _V, k0.alias(_K0), m.alias(_M))
-
-
-def _read_buckets_directly(long: DataFrame, targets: list[_Target]) -> None:
-    cond = None
-    for t in targets:
-        c = _prefix_condition(t)
-        cond = c if cond is None else (cond | c)
-    prefix_cols = [_level_key(i).alias(f"_p{i}") for i in range(max(len(t.prefix) for t in targets))]
-    rows = long.where(cond).select(_C, _V, *prefix_cols).collect()
-    for t in targets:
-        vals = sorted(
-            r[_V] for r in rows if r[_C] == t.column and [r[f"_p{i}"] for i in range(len(t.prefix))] == t.prefix
-        )
-        t.value, t.done = vals[t.rank], True
-
-
-def _histogram(long: DataFrame, level: int, cond: Column | None) -> list:
-    prefix_keys = [_level_key(i).alias(f"_p{i}") for i in range(level)]
-    rows = long if cond is None else long.where(cond)
-    return (
-        rows.groupBy(F.col(_C), *prefix_keys, _level_key(level).alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(_V).alias("_lo"), F.max(_V).alias("_hi"))
-        .collect()
-    )
-
+def _narrow(df: DataFrame, brackets: list[_Bracket]) -> None:
+    """One sketch pass and one counting pass over the open brackets.
 
-def _descend(targets: list[_Target], hist: list, level: int) -> None:
-    """Move each target into the bucket of this level that holds its rank."""
-    for t in targets:
-        rows = sorted(
-            (r for r in hist if r[_C] == t.column and [r[f"_p{i}"] for i in range(level)] == t.prefix),
-            key=lambda r: r["_key"],
-        )
-        seen = 0
-        for r in rows:
-            if t.rank < seen + r["_n"]:
-                t.rank -= seen
-                t.prefix.append(r["_key"])
-                t.bucket_rows = r["_n"]
-                if r["_lo"] == r["_hi"]:
-                    t.value, t.done = r["_lo"], True
-                break
-            seen += r["_n"]
-
-
-def exact_quantile_ranks(df: DataFrame, columns: list[str], ranks_for) -> tuple[dict[str, int], dict[tuple[str, int], float]]:
-    """Values at exact 0-based ranks of each column's sorted non-null values.
-
-    ``ranks_for(n)`` gives the ranks wanted for a column with ``n`` non-null values.  Returns the
-    counts and a map from (column, rank) to value.
+    The counting pass checks the proposal exactly: values below it, inside it, and equal to
+    either end.  A wanted rank that falls on an end value is resolved at once (this is what
+    settles columns dominated by one value, such as zeros); the others continue in the open
+    interval between the ends.  A proposal that misses a wanted rank widens the next one.
     """
-    long = _long_values(df, columns)
-    first = _histogram(long, 0, None)
-    counts = {c: 0 for c in columns}
-    for r in first:
-        counts[r[_C]] += r["_n"]
-    unique: dict[tuple[str, int], _Target] = {}
-    for c in columns:
-        for rank in ranks_for(counts[c]) if counts[c] else []:
-            unique.setdefault((c, rank), _Target(c, rank))
-    work = list(unique.values())
-    _descend(work, first, 0)
-    for level in range(1, len(_SLICES) + 1):
-        open_targets = [t for t in work if not t.done]
-        if not open_targets:
-            break
-        if all(t.bucket_rows <= _DIRECT_READ_ROWS for t in open_targets):
-            _read_buckets_directly(long, open_targets)
-            break
-        cond = None
-        for t in open_targets:
-            c = _prefix_condition(t)
-            cond = c if cond is None else (cond | c)
-        _descend(open_targets, _histogram(long, level, cond), level)
-    return counts, {key: t.value for key, t in unique.items()}
+    props = []
+    for b in brackets:
+        ranks = b.open_ranks
+        eps = b.slack / _ACCURACY
+        p_lo = max(0.0, (ranks[0] - b.below) / max(b.inside, 1) - eps)
+        p_hi = min(1.0, (ranks[-1] - b.below + 1) / max(b.inside, 1) + eps)
+        v = F.col(b.column).cast("double")
+        props.append(F.percentile_approx(F.when(_inside(b, v), v), F.array(F.lit(p_lo), F.lit(p_hi)), _ACCURACY))
+    got = df.agg(*[p.alias(f"_q{i}") for i, p in enumerate(props)]).first()
+    proposals = [(got[f"_q{i}"][0], got[f"_q{i}"][1]) for i in range(len(brackets))]
+    checks = []
+    for i, (b, (lo, hi)) in enumerate(zip(brackets, proposals)):
+        v = F.col(b.column).cast("double")
+        checks += [
+            F.count_if(_inside(b, v) & (v < F.lit(lo))).alias(f"_lt{i}"),
+            F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"_in{i}"),
+            F.count_if(v == F.lit(lo)).alias(f"_eqlo{i}"),
+            F.count_if(v == F.lit(hi)).alias(f"_eqhi{i}"),
+        ]
+    counted = df.agg(*checks).first()
+    for i, (b, (lo, hi)) in enumerate(zip(brackets, proposals)):
+        start = b.below + int(counted[f"_lt{i}"])
+        inside = int(counted[f"_in{i}"])
+        eq_lo, eq_hi = int(counted[f"_eqlo{i}"]), int(counted[f"_eqhi{i}"])
+        ranks = b.open_ranks
+        if not (start <= ranks[0] and start + inside > ranks[-1]):
+            b.slack *= 4
+            continue
+        for r in ranks:
+            if r < start + eq_lo:
+                b.found[r] = lo
+            elif r >= start + inside - eq_hi:
+                b.found[r] = hi
+        if lo == hi or not b.open_ranks:
+            b.inside = 0
+            continue
+        b.lo, b.hi = math.nextafter(lo, math.inf), math.nextafter(hi, -math.inf)
+        b.below, b.inside = start + eq_lo, inside - eq_lo - eq_hi
+
+
+def _pick(df: DataFrame, brackets: list[_Bracket]) -> None:
+    """Number each small bracket's values in order and take the values at the open ranks."""
+    todo = [b for b in brackets if b.open_ranks]
+    if not todo:
+        return
+    parts = [
+        df.select(F.lit(b.column).alias(_C), F.col(b.column).cast("double").alias(_V)).where(
+            F.col(_V).isNotNull() & _inside(b, F.col(_V))
+        )
+        for b in todo
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    numbered = rows.withColumn("_r", F.row_number().over(Window.partitionBy(_C).orderBy(_V)) - 1)
+    wanted = None
+    for b in todo:
+        cond = (F.col(_C) == F.lit(b.column)) & F.col("_r").isin([r - b.below for r in b.open_ranks])
+        wanted = cond if wanted is None else (wanted | cond)
+    by_column = {b.column: b for b in todo}
+    for r in numbered.where(wanted).select(_C, "_r", _V).collect():
+        b = by_column[r[_C]]
+        b.found[int(r["_r"]) + b.below] = r[_V]
 
 
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
@@ -180,19 +148,22 @@ def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """
     if not columns:
         return {}
-    counts, values = exact_quantile_ranks(df, columns, lambda n: sorted({(n - 1) // 2, n // 2}))
-    result: dict[str, float | None] = {}
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            result[c] = None
-            continue
-        lo, hi = values[(c, (n - 1) // 2)], values[(c, n // 2)]
-        result[c] = lo if lo == hi else (lo + hi) / 2.0
+    row = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    brackets = [_Bracket(c, int(row[c]), inside=int(row[c])) for c in columns if row[c]]
+    for _ in range(_MAX_PASSES):
+        open_brackets = [b for b in brackets if b.open_ranks and b.inside > _DIRECT_READ_ROWS]
+        if not open_brackets:
+            break
+        _narrow(df, open_brackets)
+    _pick(df, brackets)
+    result: dict[str, float | None] = {c: None for c in columns}
+    for b in brackets:
+        lo, hi = (b.found[r] for r in b.ranks)
+        result[b.column] = lo if lo == hi else (lo + hi) / 2.0
     return result
 
 
-def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> dict[str, float | None]:
+def approx_medians(df: DataFrame, columns: list[str], accuracy: int = _ACCURACY) -> dict[str, float | None]:
     """Approximate medians from a mergeable quantile sketch; rank error at most n / accuracy."""
     if not columns:
         return {}
@@ -217,12 +188,9 @@ def modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
     as_text = [c for c in columns if isinstance(types[c], _ORDERED_AS_TEXT)]
     typed = [c for c in columns if c not in as_text]
     if as_text:
-        pairs = F.explode(
-            F.array(*[F.struct(F.lit(c).alias(_C), F.col(c).cast("string").alias(_V)) for c in as_text])
-        )
         rows = (
-            df.select(pairs.alias("_p"))
-            .select("_p.*")
+            df.select(*[F.col(c).cast("string").alias(c) for c in as_text])
+            .unpivot([], as_text, _C, _V)
             .where(F.col(_V).isNotNull())
             .groupBy(_C, _V)
             .agg(F.count(F.lit(1)).alias("_n"))

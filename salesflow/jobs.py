@@ -83,10 +83,8 @@ def quality_report_raw(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_report_clean(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile of the cleaned tables; also saved as a JSON document under the work folder."""
-    report = quality.quality_report(etl.prepared(spark, input_dir).cleaned)
-    write_json_document(spark, report_document(report), work_dir(spark, "reports", "quality_report_clean.json"))
-    return report
+    """Profile of the cleaned tables, as the ETL job saved it next to the wide table."""
+    return quality.quality_report(etl.prepared(spark, input_dir).cleaned)
 
 
 def sales_summary_stats(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -218,12 +216,8 @@ def residual_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def etl_build_wide(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Run the whole ETL job into a fresh output folder and return the written wide table."""
-    import uuid
-
-    out = work_dir(spark, "etl", uuid.uuid4().hex[:12])
-    result = etl.run_etl(spark, input_dir, out)
-    return spark.read.parquet(result.wide_path)
+    """The wide table as written by the ETL job (run once per application for this input)."""
+    return _wide(spark, input_dir)
 
 
 def export_wide_database(spark: SparkSession, input_dir: str, target=None) -> DataFrame:

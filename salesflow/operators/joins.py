@@ -28,6 +28,15 @@ def join_lookup(fact: DataFrame, lookup: DataFrame, on: list[str], how: str = "l
     return fact.join(checked_broadcast(lookup, max_rows), on=on, how=how)
 
 
+def join_calendar_lookup(fact: DataFrame, lookup: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Join a lookup keyed by calendar day and bounded by its calendar (at most one row per day of
+    a fixed span per key value, such as a daily price series or an event calendar).
+
+    Its size does not grow with the fact, so it is broadcast without a counting job.
+    """
+    return fact.join(F.broadcast(lookup), on=on, how=how)
+
+
 def event_dates(events: DataFrame, predicate, date_col: str = "date") -> DataFrame:
     """Distinct non-null dates of the events that satisfy ``predicate``."""
     return events.where(predicate & F.col(date_col).isNotNull()).select(date_col).distinct()
@@ -36,7 +45,7 @@ def event_dates(events: DataFrame, predicate, date_col: str = "date") -> DataFra
 def flag_event_dates(df: DataFrame, dates: DataFrame, flag: str = "is_holiday", date_col: str = "date") -> DataFrame:
     """Add a boolean column: does the row's date appear in ``dates``.  Never null."""
     marks = dates.select(F.col(date_col), F.lit(True).alias(flag))
-    joined = join_lookup(df, marks, [date_col], "left")
+    joined = join_calendar_lookup(df, marks, [date_col], "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).select(*df.columns, flag)
 
 
@@ -62,4 +71,4 @@ def event_window_join(
         F.col(event_col),
         F.col(offset_col).cast("int").alias(offset_col),
     )
-    return join_lookup(df, window, [date_col], "inner")
+    return join_calendar_lookup(df, window, [date_col], "inner")

@@ -56,25 +56,35 @@ def _null_entries(cols: list[str], n_rows: Column) -> Column:
     ).cast(T.ArrayType(NULL_ENTRY))
 
 
-def _row_struct(df: DataFrame, cols: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
+def distinct_rows_profile(df: DataFrame, cols: list[str], extra: list | None = None) -> DataFrame:
+    """One aggregate row with n_rows, _distinct and a null count per column (``_nulls_i``).
+
+    Rows are grouped by every column first (nulls equal to each other), so copies collapse in
+    the map-side partial aggregate and a single shuffle carries only distinct rows; the null
+    counts are then weighted by each distinct row's multiplicity.
+    """
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"), *(extra or []))
+    aggs = [F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("_distinct")]
+    aggs += [F.sum(F.when(F.col(c).isNull(), F.col("_c")).otherwise(0)).alias(f"_nulls_{i}") for i, c in enumerate(cols)]
+    out = grouped.agg(*aggs)
+    return out.select(
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.col("_distinct").cast("long").alias("_distinct"),
+        *[F.coalesce(F.col(f"_nulls_{i}"), F.lit(0)).cast("long").alias(f"_nulls_{i}") for i in range(len(cols))],
+    )
 
 
 def table_profile(df: DataFrame, name: str) -> DataFrame:
     """One row: table_name, n_rows, n_columns, dtypes, nulls, n_duplicates, duplicate_pct.
 
-    Repeats are counted as rows minus distinct rows, nulls equal to each other; the distinct
-    count is of the whole row as a struct, so rows holding nulls are counted too.
+    Repeats are counted as rows minus distinct rows, nulls equal to each other.
     """
     cols = data_columns(df)
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(cols)]
-    aggs.append(F.count_distinct(_row_struct(df, cols)).alias("_distinct"))
     dtypes = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(type_name(types[c])))])
     n_rows = F.col("n_rows")
     n_dup = (n_rows - F.col("_distinct")).cast("long")
-    return df.agg(*aggs).select(
+    return distinct_rows_profile(df, cols).select(
         F.lit(name).alias("table_name"),
         n_rows.cast("long").alias("n_rows"),
         F.lit(len(cols)).cast("long").alias("n_columns"),
@@ -137,7 +147,7 @@ def duplicate_stats(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         cols = data_columns(df)
-        agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(_row_struct(df, cols)).alias("_d"))
+        agg = distinct_rows_profile(df, cols).select("n_rows", F.col("_distinct").alias("_d"))
         n_dup = (F.col("n_rows") - F.col("_d")).cast("long")
         frames.append(agg.select(
             F.lit(name).alias("table_name"),
@@ -163,13 +173,14 @@ def date_range_profile(tables: dict[str, DataFrame], date_col: str = "date") ->
 def validate_table(df: DataFrame, date_col: str = "date") -> DataFrame:
     """One row describing a table without changing it: shape, repeats, date range and nulls."""
     cols = data_columns(df)
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(cols)]
-    aggs.append(F.count_distinct(_row_struct(df, cols)).alias("_distinct"))
-    return df.agg(*aggs).select(
-        F.col("n_rows").cast("long").alias("n_rows"),
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    aggs = [F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"),
+            F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date")]
+    aggs += [F.sum(F.when(F.col(c).isNull(), F.col("_c")).otherwise(0)).alias(f"_nulls_{i}") for i, c in enumerate(cols)]
+    return grouped.agg(*aggs).select(
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
         F.lit(len(cols)).cast("int").alias("n_columns"),
-        (F.col("n_rows") - F.col("_distinct")).cast("long").alias("n_duplicates"),
+        (F.coalesce(F.col("n_rows"), F.lit(0)) - F.col("_distinct")).cast("long").alias("n_duplicates"),
         "min_date",
         "max_date",
         _null_entries(cols, F.col("n_rows")).alias("nulls"),

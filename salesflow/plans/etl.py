@@ -38,7 +38,7 @@ from salesflow.operators.cleaning import (
     impute_by_type,
     standardize_dates,
 )
-from salesflow.operators.joins import checked_broadcast, join_lookup
+from salesflow.operators.joins import checked_broadcast, join_calendar_lookup, join_lookup
 from salesflow.operators.cleaning import first_per_key
 from salesflow.operators.quality import validate_table
 from salesflow.operators.timeseries import backward_fill, forward_fill, interpolate_linear, repair_daily_series
@@ -160,10 +160,7 @@ def clean_stages(
     fills: dict[str, list] = {}
     cleaned = nulls_stage(deduped, approximate, fills, known)
     if stage_dir:
-        cleaned = {
-            n: df if n in FIXED_SIZE_TABLES else materialize(df, f"{stage_dir}/cleaned/{n}")
-            for n, df in cleaned.items()
-        }
+        cleaned = {n: materialize(df, f"{stage_dir}/cleaned/{n}") for n, df in cleaned.items()}
     return CleanStages(parsed, deduped, cleaned, fills)
 
 
@@ -177,9 +174,10 @@ def clean_catalog(
 def unify_star(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Cleaned sales left-joined to their lookups; unmatched columns stay null.
 
-    Stores, oil and first holidays are broadcast after a size check; store-day transactions grow
-    with the sales, so that join shuffles both sides on (date, store_nbr).  A sale matching k
-    rows of a lookup appears k times.
+    Stores are broadcast after a size check (the store list grows with the business); oil prices
+    and first holidays are calendars, one row per day of a fixed span, and are broadcast as such.
+    Store-day transactions grow with the sales, so that join shuffles both sides on
+    (date, store_nbr).  A sale matching k rows of a lookup appears k times.
     """
     sales = cleaned[DAILY_SALES].select(
         "id", "date", F.col("store_nbr").cast("double").alias("store_nbr"), "family", "sales",
@@ -199,8 +197,8 @@ def unify_star(cleaned: dict[str, DataFrame]) -> DataFrame:
     )
     wide = join_lookup(sales, stores, ["store_nbr"])
     wide = wide.join(traffic, ["date", "store_nbr"], "left")
-    wide = join_lookup(wide, oil, ["date"])
-    wide = join_lookup(wide, holidays, ["date"])
+    wide = join_calendar_lookup(wide, oil, ["date"])
+    wide = join_calendar_lookup(wide, holidays, ["date"])
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -214,7 +212,7 @@ def repair_oil_by_date(wide: DataFrame) -> DataFrame:
     per_date = wide.where(F.col("date").isNotNull()).groupBy("date").agg(F.min("dcoilwtico").alias("_oil"))
     per_date = interpolate_linear(per_date, "_oil")
     per_date = forward_fill(backward_fill(per_date, "_oil"), "_oil")
-    joined = wide.join(checked_broadcast(per_date), ["date"], "left")
+    joined = join_calendar_lookup(wide, per_date, ["date"])
     return joined.withColumn("dcoilwtico", F.coalesce(F.col("dcoilwtico"), F.col("_oil"))).select(*wide.columns)
 
 
@@ -261,8 +259,11 @@ def validate_while_writing(joined: DataFrame, path: str) -> tuple[DataFrame, Row
     metrics += null_count_metrics(joined)
     stage, m = materialize_observed(joined, path, metrics)
     shared_ids = stage.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-    candidates = stage.join(checked_broadcast(shared_ids), ["id"], "left_semi")
-    repeats = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).agg(F.sum(F.col("_c") - 1).alias("_d")).first()
+    n_dup = 0
+    if shared_ids.limit(1).count():
+        candidates = stage.join(checked_broadcast(shared_ids), ["id"], "left_semi")
+        grouped = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+        n_dup = int(grouped.agg(F.sum(F.col("_c") - 1)).first()[0] or 0)
     n_rows = int(m["_rows"])
     nulls = sorted(
         ((c, int(m[c])) for c in cols if int(m[c]) > 0), key=lambda e: (-e[1], e[0])
@@ -271,7 +272,7 @@ def validate_while_writing(joined: DataFrame, path: str) -> tuple[DataFrame, Row
         Row(column_name=c, n_nulls=n, null_pct=_round2(n * 100.0 / n_rows) if n_rows else None) for c, n in nulls
     ]
     validation = Row(
-        n_rows=n_rows, n_columns=len(cols), n_duplicates=int(repeats["_d"] or 0),
+        n_rows=n_rows, n_columns=len(cols), n_duplicates=n_dup,
         min_date=m["_min"], max_date=m["_max"], nulls=entries,
     )
     return stage, validation
@@ -355,9 +356,13 @@ def _input_signature(input_dir: str, fmt: str) -> str:
 
 
 def prepared(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> Prepared:
-    """The ETL output for an input folder, built once per Spark application and reused."""
+    """The ETL job's output for an input folder, run once per Spark application and reused.
+
+    The job writes under the session's work folder; every analysis then reads the written wide
+    table, so one ETL run feeds them all.
+    """
     key = (spark.sparkContext.applicationId, _input_signature(input_dir, fmt))
     if key not in _PREPARED:
-        root = work_dir(spark, "prepared", f"{key[1]}-{uuid.uuid4().hex[:8]}")
-        _PREPARED[key] = build(spark, input_dir, root, fmt)
+        out = work_dir(spark, "etl", f"{key[1]}-{uuid.uuid4().hex[:8]}")
+        _PREPARED[key] = run_etl(spark, input_dir, out, fmt=fmt).prepared
     return _PREPARED[key]

@@ -13,9 +13,10 @@ def _expected_median(vals):
     return lo if lo == hi else (lo + hi) / 2
 
 
-@pytest.mark.parametrize("direct_rows", [0, 50_000])
+@pytest.mark.parametrize("direct_rows", [20, 50_000])
 def test_exact_median_matches_sorting(spark, monkeypatch, direct_rows):
     monkeypatch.setattr(stats, "_DIRECT_READ_ROWS", direct_rows)
+    monkeypatch.setattr(stats, "_ACCURACY", 50)
     rng = random.Random(7)
     cases = {
         "gauss": [rng.gauss(0, 1000) for _ in range(2001)],
@@ -23,6 +24,8 @@ def test_exact_median_matches_sorting(spark, monkeypatch, direct_rows):
         "kg": [round(rng.expovariate(0.01), 3) for _ in range(1500)],
         "edge": [-0.0, 0.0, 5e-324, -5e-324, 1e-310, float("inf"), float("-inf"), 1.0, 2.0, 3.0],
         "ties": [3.0] * 100 + [1.0] * 99,
+        "zeros": [0.0] * 300 + [float(i) for i in range(1, 200)],
+        "two_values": [0.0] * 250 + [1.0] * 250,
         "wide": [rng.choice([-1, 1]) * rng.random() * 10 ** rng.randint(-300, 300) for _ in range(1000)],
     }
     for name, vals in cases.items():
