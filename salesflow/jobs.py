@@ -8,6 +8,8 @@ under the session's work folder and read back by every job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,7 +233,12 @@ def export_wide_database(spark: SparkSession, input_dir: str, target=None) -> Da
     if target is None:
         url = spark.conf.get("salesflow.jdbc.url", None)
         if not url:
-            raise ValueError("no database given: set salesflow.jdbc.url or pass a JdbcTarget")
+            # Without a configured database, an embedded Derby database under the work folder
+            # (in-process, no server) receives the table.
+            folder = work_dir(spark, "database", etl._input_signature(input_dir, "parquet"))
+            target = JdbcTarget(f"jdbc:derby:{folder};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+            n = replace_jdbc_table(_wide(spark, input_dir), target, "ventas_limpia")
+            return spark.createDataFrame([("ventas_limpia", n)], "table_name string, n_rows bigint")
         props = {k: spark.conf.get(f"salesflow.jdbc.{k}") for k in ("user", "password", "driver")
                  if spark.conf.get(f"salesflow.jdbc.{k}", None)}
         target = JdbcTarget(url, props)
@@ -372,3 +379,43 @@ def publish_marts(spark, input_dir, folder: str | None = None):
     """Publish the sixteen mart tables as Parquet folders; (table_name, n_rows) as written."""
     target = folder or work_dir(spark, "marts", etl._input_signature(input_dir, "parquet"))
     return _publish(_wide(spark, input_dir), _holiday_dates(spark, input_dir), folder=target)
+
+
+# --- incremental loads ---------------------------------------------------------------------------
+
+SALES_FILES = "daily_sales*.parquet"
+
+
+def sales_stream_ingest(spark, input_dir):
+    """Stream the sales files of ``input_dir`` into a fresh sales table; returns the table."""
+    from salesflow.streaming.ingest import ingest_sales, read_ingested_sales
+
+    target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
+    ingest_sales(spark, input_dir, target, SALES_FILES)
+    return read_ingested_sales(spark, target)
+
+
+def store_totals_stream(spark, input_dir):
+    """Per-store running totals kept by the sales stream; returns the latest totals."""
+    from salesflow.streaming.ingest import StreamTarget, ingest_sales, read_store_totals
+
+    target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
+    ingest_sales(spark, input_dir, target, SALES_FILES)
+    return read_store_totals(spark, StreamTarget(target))
+
+
+def wide_stream_refresh(spark, input_dir):
+    """Keep a wide table current from the sales stream; returns the stored wide table."""
+    from salesflow.streaming.refresh import read_wide, refresh_wide
+
+    target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
+    refresh_wide(spark, input_dir, input_dir, target, SALES_FILES)
+    return read_wide(spark, target)
+
+
+def sales_upsert_by_key(spark, input_dir):
+    """Merge the whole sales table into a fresh keyed table (latest restatement per key)."""
+    from salesflow.plans.upsert import upsert_sales
+
+    target = work_dir(spark, "merge", uuid.uuid4().hex[:12])
+    return upsert_sales(_raw(spark, input_dir, DAILY_SALES), f"{target}/sales_by_key", f"{target}/quarantine")

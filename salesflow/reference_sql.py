@@ -130,3 +130,23 @@ RESIDUAL_NULLS_SQL = (
     )
     + "\n) WHERE n_nulls > 0"
 )
+
+SALES_STREAM_INGEST_SQL = f"""
+SELECT DISTINCT id, {_parse()} AS date, store_nbr, family, sales, onpromotion FROM daily_sales
+"""
+
+STORE_TOTALS_STREAM_SQL = """
+SELECT store_nbr,
+       CASE WHEN count(sales) > 0 THEN CAST(SUM(CAST(sales AS DECIMAL(38,6))) AS DOUBLE) END AS total_sales,
+       count(*) AS n_rows
+FROM (SELECT DISTINCT * FROM daily_sales) GROUP BY store_nbr
+"""
+
+SALES_UPSERT_BY_KEY_SQL = f"""
+SELECT id, date, store_nbr, family, sales, onpromotion FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, store_nbr, family
+                                 ORDER BY id DESC, sales DESC NULLS LAST, onpromotion DESC NULLS LAST) AS k
+    FROM (SELECT DISTINCT id, {_parse()} AS date, store_nbr, family, sales, onpromotion FROM daily_sales)
+    WHERE date IS NOT NULL AND store_nbr IS NOT NULL AND family IS NOT NULL)
+WHERE k = 1
+"""
