@@ -18,7 +18,6 @@ _SUM_TYPE = T.DecimalType(38, SUM_SCALE)
 
 # Year-month-day text with optional zero padding: four-digit year, one or two digit month and day.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DATE_TEXT_FORMAT = "yyyy-M-d"
 
 
 def col_of(c: str | Column) -> Column:
@@ -32,9 +31,9 @@ def parse_date_text(c: str | Column) -> Column:
     an error, so one bad value never stops a job.
     """
     text = col_of(c).cast("string")
-    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, DATE_TEXT_FORMAT)).otherwise(
-        F.lit(None).cast("date")
-    )
+    # Behind the strict pattern, Spark's date cast reads exactly year-month-day with optional
+    # zero padding, and try_cast turns impossible days into null.
+    return F.when(text.rlike(DATE_TEXT_PATTERN), text.try_cast("date")).otherwise(F.lit(None).cast("date"))
 
 
 def round_half_away(c: str | Column, digits: int = 2) -> Column:

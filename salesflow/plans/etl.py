@@ -62,9 +62,10 @@ if TYPE_CHECKING:
 STAGES = ("dates", "duplicates", "nulls")
 
 
-# Tables that keep a fixed size whatever the volume of sales (a calendar and a price series);
-# they are cleaned lazily instead of being written between stages.
-FIXED_SIZE_TABLES = (HOLIDAY_EVENTS, OIL_PRICES)
+# Tables that grow with the volume of sales; they are written between cleaning stages because
+# the fill statistics scan them several times.  The others (the store list, a calendar and a
+# price series) are small: once their fill values are known they stay lazy plans.
+GROWING_TABLES = (DAILY_SALES, DAILY_TRANSACTIONS)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -155,12 +156,15 @@ def clean_stages(
     known: dict[str, dict] = {}
     if stage_dir:
         for n, df in list(deduped.items()):
-            if n not in FIXED_SIZE_TABLES:
+            if n in GROWING_TABLES:
                 deduped[n], known[n] = materialize_observed(df, f"{stage_dir}/deduped/{n}", null_count_metrics(df))
     fills: dict[str, list] = {}
     cleaned = nulls_stage(deduped, approximate, fills, known)
     if stage_dir:
-        cleaned = {n: materialize(df, f"{stage_dir}/cleaned/{n}") for n, df in cleaned.items()}
+        cleaned = {
+            n: materialize(df, f"{stage_dir}/cleaned/{n}") if n in GROWING_TABLES else df
+            for n, df in cleaned.items()
+        }
     return CleanStages(parsed, deduped, cleaned, fills)
 
 
@@ -247,35 +251,40 @@ class Prepared:
         return self.stages.cleaned
 
 
-def validate_while_writing(joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
-    """Write the joined table once and validate it: the result equals ``validate_table``.
+def write_validated_wide(joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
+    """Write the finished wide table, validating the joined rows on the way.
 
-    Row count, date range and null counts are observed during the write.  Rows can only be
-    equal if their ids are, so exact repeats are counted in two steps: ids that occur more than
-    once (a grouped count on one column), then whole-row groups among just those rows.
+    Row count, date range and null counts of the joined (not yet filled) rows are observed
+    during the write of ``fill_constants(joined)``, so validation costs no pass of its own.
+    Rows can only be equal if their ids are, so exact repeats are looked for only among rows
+    sharing an id (usually none).  Only if validation finds oil or sales gaps or repeats is the
+    table written again with those steps.  Returns the written table and the validation row,
+    equal to :func:`validate_table` of ``joined``.
     """
     cols = list(joined.columns)
     metrics = [F.count(F.lit(1)).alias("_rows"), F.min("date").alias("_min"), F.max("date").alias("_max")]
     metrics += null_count_metrics(joined)
-    stage, m = materialize_observed(joined, path, metrics)
-    shared_ids = stage.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
+    obs = Observation(f"v{uuid.uuid4().hex[:8]}")
+    fill_constants(joined.observe(obs, *metrics)).select(*WIDE_COLUMNS).write.mode("overwrite").parquet(path)
+    m = obs.get
+    wide = joined.sparkSession.read.parquet(path)
+    shared_ids = wide.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
     n_dup = 0
     if shared_ids.limit(1).count():
-        candidates = stage.join(checked_broadcast(shared_ids), ["id"], "left_semi")
+        candidates = joined.join(checked_broadcast(shared_ids), ["id"], "left_semi")
         grouped = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
         n_dup = int(grouped.agg(F.sum(F.col("_c") - 1)).first()[0] or 0)
     n_rows = int(m["_rows"])
-    nulls = sorted(
-        ((c, int(m[c])) for c in cols if int(m[c]) > 0), key=lambda e: (-e[1], e[0])
-    )
+    nulls = sorted(((c, int(m[c])) for c in cols if int(m[c]) > 0), key=lambda e: (-e[1], e[0]))
     entries = [
         Row(column_name=c, n_nulls=n, null_pct=_round2(n * 100.0 / n_rows) if n_rows else None) for c, n in nulls
     ]
     validation = Row(
-        n_rows=n_rows, n_columns=len(cols), n_duplicates=n_dup,
-        min_date=m["_min"], max_date=m["_max"], nulls=entries,
+        n_rows=n_rows, n_columns=len(cols), n_duplicates=n_dup, min_date=m["_min"], max_date=m["_max"], nulls=entries,
     )
-    return stage, validation
+    if wide_needs_write(validation):
+        wide = materialize(finalize_wide(joined, validation), f"{path.rstrip('/')}_final")
+    return wide, validation
 
 
 def _round2(x: float) -> float:
@@ -286,14 +295,15 @@ def _round2(x: float) -> float:
     return float(scaled) / 100.0
 
 
-def build(spark: SparkSession, input_dir: str, root: str, fmt: str = "parquet", approximate: bool = False) -> Prepared:
-    """Run stages 1 to 6, writing intermediate tables and the wide table under ``root``."""
+def build(
+    spark: SparkSession, input_dir: str, root: str, fmt: str = "parquet", approximate: bool = False,
+    wide_path: str | None = None,
+) -> Prepared:
+    """Run stages 1 to 6: intermediate tables under ``root``, the wide table at ``wide_path``."""
     raw = load_raw_catalog(spark, input_dir, fmt)
     stages = clean_stages(raw, f"{root}/stages", approximate)
-    joined, validation = validate_while_writing(unify_star(stages.cleaned), f"{root}/joined")
-    wide = finalize_wide(joined, validation)
-    if wide_needs_write(validation):
-        wide = materialize(wide, f"{root}/wide")
+    joined = unify_star(stages.cleaned)
+    wide, validation = write_validated_wide(joined, wide_path or f"{root}/wide")
     return Prepared(raw, stages, joined, validation, wide, root)
 
 
@@ -330,14 +340,14 @@ def run_etl(
     from salesflow.sinks.files import report_document, write_json_document
     from salesflow.sinks.jdbc import replace_jdbc_table
 
-    prepared_run = build(spark, input_dir, f"{output_dir.rstrip('/')}/_stages", fmt, approximate)
     wide_path = f"{output_dir.rstrip('/')}/wide"
-    prepared_run.wide = materialize(prepared_run.wide, wide_path)
+    prepared_run = build(spark, input_dir, f"{output_dir.rstrip('/')}/_stages", fmt, approximate, wide_path)
     report_path = write_json_document(
         spark, report_document(quality_report(prepared_run.cleaned)), f"{output_dir.rstrip('/')}/quality_report.json"
     )
     exported = replace_jdbc_table(prepared_run.wide, export, export_table) if export is not None else None
-    return EtlResult(prepared_run, wide_path, report_path, exported)
+    final_path = wide_path if not wide_needs_write(prepared_run.validation) else f"{wide_path}_final"
+    return EtlResult(prepared_run, final_path, report_path, exported)
 
 
 _PREPARED: dict[tuple, Prepared] = {}
