@@ -84,7 +84,13 @@ def _narrow(df: DataFrame, brackets: list[_Bracket]) -> None:
         v = F.col(b.column).cast("double")
         props.append(F.percentile_approx(F.when(_inside(b, v), v), F.array(F.lit(p_lo), F.lit(p_hi)), _ACCURACY))
     got = df.agg(*[p.alias(f"_q{i}") for i, p in enumerate(props)]).first()
-    proposals = [(got[f"_q{i}"][0], got[f"_q{i}"][1]) for i in range(len(brackets))]
+    _check(df, [(b, (got[f"_q{i}"][0], got[f"_q{i}"][1])) for i, b in enumerate(brackets)])
+
+
+def _check(df: DataFrame, proposed: list) -> None:
+    """Count values below, inside and at the ends of each proposed bracket and move into it."""
+    brackets = [b for b, _ in proposed]
+    proposals = [p for _, p in proposed]
     checks = []
     for i, (b, (lo, hi)) in enumerate(zip(brackets, proposals)):
         v = F.col(b.column).cast("double")
@@ -148,8 +154,26 @@ def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """
     if not columns:
         return {}
-    row = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    brackets = [_Bracket(c, int(row[c]), inside=int(row[c])) for c in columns if row[c]]
+    # First pass: counts, and a sketch bracket around the middle that the counting pass checks.
+    eps = 2.0 / _ACCURACY
+    first = df.agg(
+        *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(columns)],
+        *[
+            F.percentile_approx(F.col(c).cast("double"), F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), _ACCURACY).alias(f"_q{i}")
+            for i, c in enumerate(columns)
+        ],
+    ).first()
+    brackets = []
+    proposals = []
+    for i, c in enumerate(columns):
+        n = int(first[f"_n{i}"])
+        if n:
+            b = _Bracket(c, n, inside=n)
+            brackets.append(b)
+            proposals.append(None if n <= _DIRECT_READ_ROWS else tuple(first[f"_q{i}"]))
+    checked = [(b, p) for b, p in zip(brackets, proposals) if p is not None]
+    if checked:
+        _check(df, checked)
     for _ in range(_MAX_PASSES):
         open_brackets = [b for b in brackets if b.open_ranks and b.inside > _DIRECT_READ_ROWS]
         if not open_brackets:

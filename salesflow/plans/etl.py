@@ -148,8 +148,9 @@ def clean_stages(
 ) -> CleanStages:
     """Run the three cleaning stages over every table.
 
-    With ``stage_dir`` the deduplicated tables are written there before imputation (the fill
-    statistics scan them several times) and the cleaned tables after it.
+    With ``stage_dir`` the deduplicated tables that grow with the sales are written there before
+    imputation (the fill statistics scan them several times), with their null counts observed
+    during the write.
     """
     parsed = parse_dates_stage(raw)
     deduped = duplicates_stage(parsed)
@@ -159,12 +160,9 @@ def clean_stages(
             if n in GROWING_TABLES:
                 deduped[n], known[n] = materialize_observed(df, f"{stage_dir}/deduped/{n}", null_count_metrics(df))
     fills: dict[str, list] = {}
+    # Filling is a projection over the written deduplicated tables (fill values are literals),
+    # so the cleaned tables stay lazy and cost nothing to recompute.
     cleaned = nulls_stage(deduped, approximate, fills, known)
-    if stage_dir:
-        cleaned = {
-            n: materialize(df, f"{stage_dir}/cleaned/{n}") if n in GROWING_TABLES else df
-            for n, df in cleaned.items()
-        }
     return CleanStages(parsed, deduped, cleaned, fills)
 
 
