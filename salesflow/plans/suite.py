@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.quality import union_all
+from salesflow.plans import reference
 from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales
 from salesflow.sinks.files import replace_table
 from salesflow.sinks.jdbc import JdbcTarget, replace_jdbc_table
@@ -98,3 +99,55 @@ def publish_marts(
         return wide.sparkSession.createDataFrame(rows, "table_name string, n_rows bigint")
     written = {name: replace_table(df, f"{folder.rstrip('/')}/{name}") for name, df in tables.items()}
     return row_counts(written, "table_name")
+
+
+def _count_sql(named: dict[str, str], name_col: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {name_col}, (SELECT count(*) FROM ({sql})) AS n_rows" for name, sql in named.items()
+    )
+
+
+# Row counts of the eighteen analyses, from each analysis's own reference SQL.
+ANALYSIS_SUITE_SQL = _count_sql({
+    "family_sales_share": sales.FAMILY_SALES_SHARE_SQL,
+    "store_sales_ranking": sales.STORE_SALES_RANKING_SQL,
+    "city_state_avg_sales": sales.CITY_STATE_AVG_SALES_SQL,
+    "monthly_sales": sales.MONTHLY_SALES_SQL,
+    "annual_sales": sales.ANNUAL_SALES_SQL,
+    "holiday_vs_normal": holidays.HOLIDAY_VS_NORMAL_SQL,
+    "holiday_window_profile": holidays.HOLIDAY_WINDOW_PROFILE_SQL,
+    "holiday_sensitivity": holidays.HOLIDAY_SENSITIVITY_SQL,
+    "monthly_sales_oil": indicators.MONTHLY_SALES_OIL_SQL,
+    "oil_sales_correlation": indicators.OIL_SALES_CORRELATION_SQL,
+    "lagged_correlation": indicators.LAGGED_CORRELATION_SQL,
+    "city_oil_sensitivity": indicators.CITY_OIL_SENSITIVITY_SQL,
+    "promo_comparison": promotions.PROMO_COMPARISON_SQL,
+    "promo_uplift": promotions.PROMO_UPLIFT_SQL,
+    "promo_mean_uplift": promotions.PROMO_MEAN_UPLIFT_SQL,
+    "store_sales_transactions": baskets.STORE_SALES_TRANSACTIONS_SQL,
+    "sales_transactions_correlation": baskets.SALES_TRANSACTIONS_CORRELATION_SQL,
+    "store_avg_ticket": baskets.STORE_AVG_TICKET_SQL,
+}, "analysis")
+
+# Row counts of the sixteen published tables, from the reference SQL of what each holds.
+PUBLISH_MARTS_SQL = _count_sql({
+    "ventas_por_familia": sales.FAMILY_SALES_SHARE_SQL,
+    "ventas_por_tienda": sales.STORE_SALES_RANKING_SQL,
+    "ventas_por_ciudad_provincia": sales.CITY_STATE_AVG_SALES_SQL,
+    "ventas_mensual": sales.MONTHLY_SALES_SQL,
+    "ventas_anual": sales.ANNUAL_SALES_SQL,
+    "comparacion_feriados": holidays.HOLIDAY_VS_NORMAL_SQL,
+    "ventas_ventana_feriado": holidays.HOLIDAY_WINDOW_PROFILE_SQL,
+    "venta_normal_por_familia": f"SELECT * FROM ({holidays.HOLIDAY_FAMILY_MEANS_SQL}) WHERE NOT is_holiday",
+    "venta_feriado_por_familia": f"SELECT * FROM ({holidays.HOLIDAY_FAMILY_MEANS_SQL}) WHERE is_holiday",
+    "sensibilidad_feriados": holidays.HOLIDAY_SENSITIVITY_EXACT_SQL,
+    "ventas_promocion": promotions.PROMO_COMPARISON_SQL,
+    "ventas_petroleo_mensual": indicators.MONTHLY_SALES_OIL_SQL,
+    "periodo_analisis": indicators.MONTHLY_CHANGES_SQL,
+    "ventas_ciudad_petroleo": indicators.CITY_MONTHLY_OIL_SQL,
+    "ventas_transacciones_tienda": baskets.STORE_SALES_TRANSACTIONS_SQL,
+    "ticket_promedio": baskets.STORE_AVG_TICKET_SQL,
+}, "table_name")
+
+# The database export reports the wide table's row count under the table's name.
+EXPORT_WIDE_DATABASE_SQL = f"SELECT 'ventas_limpia' AS table_name, (SELECT count(*) FROM ({reference.WIDE_SQL})) AS n_rows"

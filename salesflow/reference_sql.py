@@ -150,3 +150,10 @@ SELECT id, date, store_nbr, family, sales, onpromotion FROM (
     WHERE date IS NOT NULL AND store_nbr IS NOT NULL AND family IS NOT NULL)
 WHERE k = 1
 """
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {i + 1} AS position, "
+    f"'{f.dataType.simpleString()}' AS data_type, (SELECT count(*) FROM {t}) AS n_rows, {len(s.fields)} AS n_columns"
+    for t, s in RAW_SCHEMAS.items()
+    for i, f in enumerate(s.fields)
+)

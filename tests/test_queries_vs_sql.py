@@ -3,7 +3,7 @@
 import pytest
 
 from salesflow import jobs, reference_sql
-from salesflow.plans import reference
+from salesflow.plans import reference, suite
 from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales
 
 from .helpers import assert_rows_match, data_dir, duck
@@ -60,6 +60,12 @@ CASES = {
     "city_state_avg_sales": (jobs.city_state_avg_sales, sales.CITY_STATE_AVG_SALES_SQL),
     "monthly_sales": (jobs.monthly_sales, sales.MONTHLY_SALES_SQL),
     "annual_sales": (jobs.annual_sales, sales.ANNUAL_SALES_SQL),
+    "table_shape": (jobs.table_shape, reference_sql.TABLE_SHAPE_SQL),
+    "analysis_suite": (jobs.analysis_suite, suite.ANALYSIS_SUITE_SQL),
+    "publish_marts": (jobs.publish_marts, suite.PUBLISH_MARTS_SQL),
+    "sales_stream_ingest": (jobs.sales_stream_ingest, reference_sql.SALES_STREAM_INGEST_SQL),
+    "store_totals_stream": (jobs.store_totals_stream, reference_sql.STORE_TOTALS_STREAM_SQL),
+    "sales_upsert_by_key": (jobs.sales_upsert_by_key, reference_sql.SALES_UPSERT_BY_KEY_SQL),
 }
 
 # Results whose row order is part of the answer.
