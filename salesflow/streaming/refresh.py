@@ -28,7 +28,14 @@ from salesflow.operators.timeseries import backward_fill, forward_fill, interpol
 from salesflow.plans.etl import clean_stages, unify_star
 from salesflow.schemas import DAILY_SALES, DAILY_TRANSACTIONS, HOLIDAY_EVENTS, OIL_PRICES, STORES, WIDE_COLUMNS
 from salesflow.sources.catalog import read_table, table_path
-from salesflow.streaming.ingest import EPOCH, SALES_COLUMNS, StreamTarget, ingest_batch, run_stream, sales_stream
+from salesflow.streaming.ingest import (
+    SALES_COLUMNS,
+    StreamTarget,
+    ingest_batch,
+    read_sales_table,
+    run_stream,
+    sales_stream,
+)
 
 PART = "_part"
 FILLED = "filled"
@@ -74,7 +81,7 @@ def _wide_rows(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
 def refresh_batch(new_rows: DataFrame, epoch: int, target: StreamTarget, lookups: dict[str, DataFrame]) -> None:
     """Write this batch's plain wide rows and rebuild the filled ones with current fill values."""
     spark = new_rows.sparkSession
-    all_sales = spark.read.parquet(target.sales).select(*SALES_COLUMNS)
+    all_sales = read_sales_table(spark, target).select(*SALES_COLUMNS)
     oil_dates = lookups[OIL_PRICES].select("date")
     plain = new_rows.where(~_needs_fill()).join(F.broadcast(oil_dates), ["date"], "left_semi")
     (
