@@ -4,10 +4,10 @@ New files in a source folder are read as a stream with the declared schema; each
 goes through ``foreachBatch`` into Parquet tables under a target folder:
 
 * ``sales``: the ingested sales, dates parsed, every distinct raw row once, partitioned by
-  date.  A batch keeps its distinct rows that are not yet in the table (an anti-join on every
-  column, nulls equal) and appends them tagged with the batch number ``_epoch``.  Only the date
-  partitions the batch touches are read for that comparison, so a day's batch does not scan
-  the whole history.
+  month of the sale date.  A batch keeps its distinct rows that are not yet in the table (an
+  anti-join on every column, nulls equal) and appends them tagged with the batch number
+  ``_epoch``.  Only the month partitions the batch touches are read for that comparison, so a
+  day's batch does not scan the whole history.
 * ``store_totals``: running per-store totals, one small snapshot per batch, advanced by the
   rows that batch added.
 * ``wide``: the wide sales table kept current (see :mod:`salesflow.streaming.refresh`).
@@ -32,14 +32,19 @@ from pyspark.sql import types as T
 from salesflow.schemas import DAILY_SALES, RAW_SCHEMAS
 
 EPOCH = "_epoch"
+MONTH = "_month"
 SALES_COLUMNS = [f.name for f in RAW_SCHEMAS[DAILY_SALES].fields]
-# The stored sales table: dates parsed, batch number, partitioned by date.
+# The stored sales table: dates parsed, batch number, partitioned by sale month.
 STORED_SCHEMA = T.StructType(
     [T.StructField(f.name, T.DateType() if f.name == "date" else f.dataType) for f in RAW_SCHEMAS[DAILY_SALES].fields]
-    + [T.StructField(EPOCH, T.LongType())]
+    + [T.StructField(EPOCH, T.LongType()), T.StructField(MONTH, T.StringType())]
 )
 
 
+def _month(date_col: str = "date"):
+    return F.date_format(F.col(date_col), "yyyy-MM")
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """Folder layout of a streaming target."""
@@ -86,7 +91,7 @@ def read_sales_table(spark: SparkSession, target: StreamTarget) -> DataFrame | N
     """The ingested sales (with their batch number), or None before the first batch."""
     if not _exists(spark, target.sales):
         return None
-    return spark.read.schema(STORED_SCHEMA).parquet(target.sales).select(*SALES_COLUMNS, EPOCH)
+    return spark.read.schema(STORED_SCHEMA).parquet(target.sales)
 
 
 def ingest_batch(batch: DataFrame, epoch: int, target: StreamTarget) -> DataFrame:
@@ -98,21 +103,21 @@ def ingest_batch(batch: DataFrame, epoch: int, target: StreamTarget) -> DataFram
     rows = standardize_dates(batch).select(*SALES_COLUMNS).dropDuplicates()
     existing = read_sales_table(spark, target)
     if existing is not None:
-        # The batch's dates (bounded by the calendar) select the partitions to compare with.
-        dates = [r[0] for r in rows.select("date").distinct().collect()]
-        known = [d for d in dates if d is not None]
-        touched = F.col("date").isin(known) if known else F.lit(False)
-        if len(known) < len(dates):
-            touched = touched | F.col("date").isNull()
-        existing = existing.where(touched)
+        # The batch's months (bounded by the calendar) select the partitions to compare with.
+        months = [r[0] for r in rows.select(_month().alias(MONTH)).distinct().collect()]
+        known = [m for m in months if m is not None]
+        touched = F.col(MONTH).isin(known) if known else F.lit(False)
+        if len(known) < len(months):
+            touched = touched | F.col(MONTH).isNull()
+        existing = existing.where(touched).select(*SALES_COLUMNS)
         cond = None
         for c in SALES_COLUMNS:
             e = rows[c].eqNullSafe(existing[c])
             cond = e if cond is None else (cond & e)
         rows = rows.join(existing, cond, "left_anti")
     (
-        rows.withColumn(EPOCH, F.lit(epoch).cast("long"))
-        .write.mode("append").partitionBy("date").parquet(target.sales)
+        rows.withColumn(EPOCH, F.lit(epoch).cast("long")).withColumn(MONTH, _month())
+        .write.mode("append").partitionBy(MONTH).parquet(target.sales)
     )
     return read_sales_table(spark, target).where(F.col(EPOCH) == epoch).select(*SALES_COLUMNS)
 
