@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,10 +118,13 @@ def impute_by_type(
     numeric = [c for c in to_fill if is_numeric(types[c])]
     other = [c for c in to_fill if not is_numeric(types[c])]
     values: dict[str, object] = {}
+    steps = {}
     if numeric:
-        values.update(approx_medians(df, numeric) if approximate else exact_medians(df, numeric))
+        steps["medians"] = lambda: approx_medians(df, numeric) if approximate else exact_medians(df, numeric)
     if other:
-        values.update(modes(df, other))
+        steps["modes"] = lambda: modes(df, other)
+    for found in _side_by_side(steps).values():
+        values.update(found)
     if report is not None:
         for c in to_fill:
             policy = ("approximate median" if approximate else "median") if c in numeric else "most frequent"
@@ -128,6 +133,15 @@ def impute_by_type(
     return fill_with(df, values, widen_to_double=widened)
 
 
+def _side_by_side(steps: dict) -> dict:
+    """Run independent statistics (each its own Spark jobs) from parallel threads."""
+    if len(steps) <= 1:
+        return {k: f() for k, f in steps.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {k: pool.submit(f) for k, f in steps.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def fill_constants(df: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
     """Replace nulls with fixed per-column defaults; other values are unchanged."""
     mapping = WIDE_DEFAULTS if defaults is None else defaults

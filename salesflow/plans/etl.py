@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
@@ -143,26 +144,47 @@ class CleanStages:
     fills: dict[str, list]
 
 
+def run_concurrently(tasks: dict) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs) side by side.
+
+    Spark schedules jobs from several threads at once, so small stages of one table no longer
+    leave the cluster idle while another table's stages wait.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
+def _clean_table(name: str, parsed: DataFrame, stage_dir: str | None, approximate: bool):
+    deduped = drop_duplicate_rows(parsed)
+    known = None
+    if stage_dir and name in GROWING_TABLES:
+        deduped, known = materialize_observed(deduped, f"{stage_dir}/deduped/{name}", null_count_metrics(deduped))
+    fills: list = []
+    # Filling is a projection over the written deduplicated table (fill values are literals),
+    # so the cleaned table stays lazy and costs nothing to recompute.
+    cleaned = impute_table(name, deduped, approximate, fills, known)
+    return deduped, cleaned, fills
+
+
 def clean_stages(
     raw: dict[str, DataFrame], stage_dir: str | None = None, approximate: bool = False
 ) -> CleanStages:
-    """Run the three cleaning stages over every table.
+    """Run the three cleaning stages over every table, the tables side by side.
 
     With ``stage_dir`` the deduplicated tables that grow with the sales are written there before
     imputation (the fill statistics scan them several times), with their null counts observed
     during the write.
     """
     parsed = parse_dates_stage(raw)
-    deduped = duplicates_stage(parsed)
-    known: dict[str, dict] = {}
-    if stage_dir:
-        for n, df in list(deduped.items()):
-            if n in GROWING_TABLES:
-                deduped[n], known[n] = materialize_observed(df, f"{stage_dir}/deduped/{n}", null_count_metrics(df))
-    fills: dict[str, list] = {}
-    # Filling is a projection over the written deduplicated tables (fill values are literals),
-    # so the cleaned tables stay lazy and cost nothing to recompute.
-    cleaned = nulls_stage(deduped, approximate, fills, known)
+    done = run_concurrently({
+        n: (lambda n=n: _clean_table(n, parsed[n], stage_dir, approximate)) for n in parsed
+    })
+    deduped = {n: done[n][0] for n in parsed}
+    cleaned = {n: done[n][1] for n in parsed}
+    fills = {n: done[n][2] for n in parsed}
     return CleanStages(parsed, deduped, cleaned, fills)
 
 
@@ -338,11 +360,20 @@ def run_etl(
     from salesflow.sinks.files import report_document, write_json_document
     from salesflow.sinks.jdbc import replace_jdbc_table
 
-    wide_path = f"{output_dir.rstrip('/')}/wide"
-    prepared_run = build(spark, input_dir, f"{output_dir.rstrip('/')}/_stages", fmt, approximate, wide_path)
-    report_path = write_json_document(
-        spark, report_document(quality_report(prepared_run.cleaned)), f"{output_dir.rstrip('/')}/quality_report.json"
-    )
+    out = output_dir.rstrip("/")
+    wide_path = f"{out}/wide"
+    raw = load_raw_catalog(spark, input_dir, fmt)
+    stages = clean_stages(raw, f"{out}/_stages/stages", approximate)
+    joined = unify_star(stages.cleaned)
+    done = run_concurrently({
+        "wide": lambda: write_validated_wide(joined, wide_path),
+        "report": lambda: write_json_document(
+            spark, report_document(quality_report(stages.cleaned)), f"{out}/quality_report.json"
+        ),
+    })
+    wide, validation = done["wide"]
+    report_path = done["report"]
+    prepared_run = Prepared(raw, stages, joined, validation, wide, f"{out}/_stages")
     exported = replace_jdbc_table(prepared_run.wide, export, export_table) if export is not None else None
     final_path = wide_path if not wide_needs_write(prepared_run.validation) else f"{wide_path}_final"
     return EtlResult(prepared_run, final_path, report_path, exported)
