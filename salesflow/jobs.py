@@ -45,7 +45,7 @@ def _wide(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _holiday_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """National holiday dates of the cleaned calendar."""
-    return holidays.national_holiday_dates(etl.prepared(spark, input_dir).cleaned[HOLIDAY_EVENTS])
+    return etl.prepared(spark, input_dir).holiday_dates()
 
 
 def _parsed_oil(spark: SparkSession, input_dir: str) -> DataFrame:

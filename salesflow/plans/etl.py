@@ -265,11 +265,24 @@ class Prepared:
     validation: Row
     wide: DataFrame
     root: str
+    _holiday_dates: DataFrame | None = None
 
     @property
     def cleaned(self) -> dict[str, DataFrame]:
         return self.stages.cleaned
 
+    def holiday_dates(self) -> DataFrame:
+        """National holiday dates of the cleaned calendar, kept in memory once computed.
+
+        The calendar is a few hundred rows; caching it spares every holiday analysis the
+        calendar's own cleaning.  A lost cached block is recomputed from its plan.
+        """
+        if self._holiday_dates is None:
+            from salesflow.plans.analytics.holidays import national_holiday_dates
+
+            self._holiday_dates = national_holiday_dates(self.cleaned[HOLIDAY_EVENTS]).cache()
+        return self._holiday_dates
+
 
 def write_validated_wide(joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
     """Write the finished wide table, validating the joined rows on the way.
