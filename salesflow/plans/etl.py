@@ -12,10 +12,12 @@ Stages, each a DataFrame transformation:
 6. finish          fixed defaults, oil outside the oil calendar, remaining sales gaps, and
                    repeat removal only if validation counted repeats.
 
-Deduplicated tables are written once before imputation, because the fill statistics read them
-several times; the wide table is written once and every analysis reads it back with column
-pruning.  Writing to shared storage also cuts the lineage, so a lost executor costs one stage,
-not the whole job.
+The tables that grow with the sales (daily sales and store-day transactions) are written once
+after repeat removal, because the fill statistics read them several times; the small lookups
+stay lazy.  The wide table is written once, with the joined rows validated during that write,
+and every analysis reads it back with column pruning.  Writing to shared storage also cuts the
+lineage, so a lost executor costs one stage, not the whole job.  Independent steps (the five
+tables' cleaning; the wide table and the quality report) are submitted side by side.
 """
 
 from __future__ import annotations
@@ -36,11 +38,11 @@ from salesflow.operators.cleaning import (
     drop_duplicate_rows,
     fill_constants,
     fill_with,
+    first_per_key,
     impute_by_type,
     standardize_dates,
 )
 from salesflow.operators.joins import checked_broadcast, join_calendar_lookup, join_lookup
-from salesflow.operators.cleaning import first_per_key
 from salesflow.operators.quality import validate_table
 from salesflow.operators.timeseries import backward_fill, forward_fill, interpolate_linear, repair_daily_series
 from salesflow.schemas import (
@@ -52,7 +54,6 @@ from salesflow.schemas import (
     ROW_ORDER,
     STORES,
     WIDE_COLUMNS,
-    nullable_columns,
 )
 from salesflow.session import work_dir
 from salesflow.sources.catalog import load_raw_catalog
@@ -60,9 +61,6 @@ from salesflow.sources.catalog import load_raw_catalog
 if TYPE_CHECKING:
     from salesflow.sinks.jdbc import JdbcTarget
 
-STAGES = ("dates", "duplicates", "nulls")
-
-
 # Tables that grow with the volume of sales; they are written between cleaning stages because
 # the fill statistics scan them several times.  The others (the store list, a calendar and a
 # price series) are small: once their fill values are known they stay lazy plans.
