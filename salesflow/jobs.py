@@ -80,7 +80,8 @@ def date_range_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_report_raw(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile of the raw tables; also saved as a JSON document under the work folder."""
     report = quality.quality_report(load_raw_catalog(spark, input_dir))
-    write_json_document(spark, report_document(report), work_dir(spark, "reports", "quality_report_raw.json"))
+    name = f"quality_report_raw-{etl._input_signature(input_dir, 'parquet')}.json"
+    write_json_document(spark, report_document(report), work_dir(spark, "reports", name))
     return report
 
 
@@ -175,7 +176,9 @@ def cleaning_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     p = etl.prepared(spark, input_dir)
     s = p.stages
     frames = {"raw": p.raw, "dates": s.parsed, "duplicates": s.deduped, "nulls": s.cleaned}
-    counts = {(k, n): quality.audit_counts(df[n]) for k, df in frames.items() for n in TABLE_NAMES}
+    counts = etl.run_concurrently({
+        (k, n): (lambda df=df[n]: quality.audit_counts(df)) for k, df in frames.items() for n in TABLE_NAMES
+    })
     rows = []
     for before, stage in (("raw", "dates"), ("dates", "duplicates"), ("duplicates", "nulls")):
         for n in TABLE_NAMES:
@@ -276,6 +279,10 @@ def daily_family_totals(spark, input_dir):
     return sales.daily_family_totals(_wide(spark, input_dir))
 
 
+def weekday_family_profile(spark, input_dir):
+    return sales.weekday_family_profile(_wide(spark, input_dir))
+
+
 def national_holiday_dates(spark, input_dir):
     """Holiday dates of the calendar as parsed (repeats and unparseable dates left out)."""
     return holidays.national_holiday_dates(cleaning.standardize_dates(_raw(spark, input_dir, HOLIDAY_EVENTS)))

@@ -115,3 +115,23 @@ def daily_family_totals(wide: DataFrame) -> DataFrame:
 DAILY_FAMILY_TOTALS_SQL = over_wide(f"""
 SELECT date, family, {dsum("sales")} AS total_sales, COUNT(*) AS n_rows FROM wide GROUP BY date, family
 """)
+
+
+def weekday_family_profile(wide: DataFrame) -> DataFrame:
+    """family, weekday (1 = Monday to 7 = Sunday), avg_sales per fact row (2 dp) and n_rows.
+
+    Weekly seasonality per product family, to read beside the holiday effects: a holiday that
+    falls on a weekend is otherwise hard to tell from an ordinary weekend.
+    """
+    weekday = ((F.dayofweek("date") + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+    return (
+        wide.groupBy("family", weekday.alias("weekday"))
+        .agg(round_half_away(exact_mean("sales")).alias("avg_sales"), F.count(F.lit(1)).alias("n_rows"))
+        .orderBy(F.col("family").asc_nulls_last(), "weekday")
+    )
+
+
+WEEKDAY_FAMILY_PROFILE_SQL = over_wide(f"""
+SELECT family, CAST(isodow(date) AS INTEGER) AS weekday, {round2(dmean("sales"))} AS avg_sales, COUNT(*) AS n_rows
+FROM wide GROUP BY 1, 2 ORDER BY 1, 2
+""")

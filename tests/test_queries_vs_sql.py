@@ -61,6 +61,7 @@ CASES = {
     "monthly_sales": (jobs.monthly_sales, sales.MONTHLY_SALES_SQL),
     "annual_sales": (jobs.annual_sales, sales.ANNUAL_SALES_SQL),
     "table_shape": (jobs.table_shape, reference_sql.TABLE_SHAPE_SQL),
+    "weekday_family_profile": (jobs.weekday_family_profile, sales.WEEKDAY_FAMILY_PROFILE_SQL),
     "analysis_suite": (jobs.analysis_suite, suite.ANALYSIS_SUITE_SQL),
     "publish_marts": (jobs.publish_marts, suite.PUBLISH_MARTS_SQL),
     "sales_stream_ingest": (jobs.sales_stream_ingest, reference_sql.SALES_STREAM_INGEST_SQL),
@@ -73,7 +74,7 @@ ORDERED = {
     "family_sales_share", "store_sales_ranking", "city_state_avg_sales", "monthly_sales", "annual_sales",
     "holiday_window_profile", "holiday_sensitivity", "holiday_sensitivity_exact", "promo_comparison",
     "promo_uplift", "promo_top_families", "monthly_sales_oil", "monthly_changes", "city_oil_sensitivity",
-    "store_avg_ticket", "store_avg_ticket_once", "lagged_correlation",
+    "store_avg_ticket", "store_avg_ticket_once", "lagged_correlation", "weekday_family_profile",
 }
 
 
