@@ -79,9 +79,10 @@ def date_range_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quality_report_raw(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile of the raw tables; also saved as a JSON document under the work folder."""
-    report = quality.quality_report(load_raw_catalog(spark, input_dir))
+    raw = load_raw_catalog(spark, input_dir)
+    report = quality.quality_report(raw)
     name = f"quality_report_raw-{etl._input_signature(input_dir, 'parquet')}.json"
-    write_json_document(spark, report_document(report), work_dir(spark, "reports", name))
+    write_json_document(spark, report_document(report, raw), work_dir(spark, "reports", name))
     return report
 
 

@@ -379,7 +379,7 @@ def run_etl(
     done = run_concurrently({
         "wide": lambda: write_validated_wide(joined, wide_path),
         "report": lambda: write_json_document(
-            spark, report_document(quality_report(stages.cleaned)), f"{out}/quality_report.json"
+            spark, report_document(quality_report(stages.cleaned), stages.cleaned), f"{out}/quality_report.json"
         ),
     })
     wide, validation = done["wide"]

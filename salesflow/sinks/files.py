@@ -18,16 +18,20 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def report_document(report: DataFrame) -> dict:
+def report_document(report: DataFrame, tables: dict[str, DataFrame] | None = None) -> dict:
     """The quality report (one row per table) as a dict keyed by table name.
 
     The report has one row per table, so gathering it on the driver is bounded by the catalog.
+    With ``tables``, each table's column types are listed in the table's column order.
     """
     doc: dict = {}
     for row in report.collect():
         d = row.asDict(recursive=True)
         name = d.pop("table_name")
         d["nulls"] = [dict(e) for e in (d.get("nulls") or [])]
+        if tables is not None and name in tables and d.get("dtypes"):
+            order = [c for c in tables[name].columns if c in d["dtypes"]]
+            d["dtypes"] = {c: d["dtypes"][c] for c in order}
         doc[name] = d
     return doc
 
