@@ -157,3 +157,71 @@ TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
     for t, s in RAW_SCHEMAS.items()
     for i, f in enumerate(s.fields)
 )
+
+
+def _audit_frame(name: str, frame: str, cols: list[str]) -> str:
+    nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in cols)
+    return f"SELECT '{name}' AS t, count(*) AS n, ({nulls}) AS z FROM ({frame})"
+
+
+_AUDIT_COLUMNS = {t: [f.name for f in s.fields] for t, s in RAW_SCHEMAS.items()}
+_PARSED = {
+    "daily_sales": "SELECT * FROM sales_parsed",
+    "stores": "SELECT * FROM stores",
+    "holiday_events": "SELECT date, type, locale, locale_name, description, transferred FROM hol_parsed",
+    "oil_prices": f"SELECT {_parse()} AS date, dcoilwtico FROM oil_prices",
+    "daily_transactions": f"SELECT {_parse()} AS date, store_nbr, transactions FROM daily_transactions",
+}
+_DEDUPED = {
+    "daily_sales": "SELECT * FROM sales_distinct",
+    "stores": "SELECT * FROM stores_distinct",
+    "holiday_events": "SELECT date, type, locale, locale_name, description, transferred FROM hol_distinct",
+    "oil_prices": "SELECT * FROM oil_distinct",
+    "daily_transactions": "SELECT * FROM tx_distinct",
+}
+_CLEANED = {
+    "daily_sales": "SELECT * FROM sales_clean",
+    "stores": "SELECT * FROM stores_clean",
+    "holiday_events": "SELECT date, type, locale, locale_name, description, transferred FROM hol_clean",
+    "oil_prices": "SELECT * FROM oil_clean",
+    "daily_transactions": "SELECT * FROM tx_clean",
+}
+
+
+def _audit_stage(stage: str, before: dict, after: dict) -> str:
+    parts = []
+    for t, cols in _AUDIT_COLUMNS.items():
+        b = _audit_frame(t, before[t], cols)
+        a = _audit_frame(t, after[t], cols)
+        parts.append(
+            f"SELECT '{stage}' AS stage, '{t}' AS table_name, b.n AS n_rows_before, a.n AS n_rows_after, "
+            f"{len(cols)} AS n_columns, b.z AS n_nulls_before, a.z AS n_nulls_after "
+            f"FROM ({b}) b JOIN ({a}) a ON a.t = b.t"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows and null cells before and after each cleaning stage, per table.
+CLEANING_AUDIT_SQL = WIDE_CTES + "\nUNION ALL\n".join([
+    _audit_stage("dates", {t: f"SELECT * FROM {t}" for t in _AUDIT_COLUMNS}, _PARSED),
+    _audit_stage("duplicates", _PARSED, _DEDUPED),
+    _audit_stage("nulls", _DEDUPED, _CLEANED),
+])
+
+_JOINED_NULLS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS c, count(*) FILTER (WHERE {c} IS NULL) AS n FROM joined" for c in _WIDE_COLS
+)
+
+# Shape, repeats, date range and nulls of the joined table before its final fill.
+VALIDATE_WIDE_SQL = WIDE_CTES + f"""
+SELECT (SELECT count(*) FROM joined) AS n_rows,
+       {len(_WIDE_COLS)} AS n_columns,
+       (SELECT n FROM joined_repeats) AS n_duplicates,
+       (SELECT min(date) FROM joined) AS min_date,
+       (SELECT max(date) FROM joined) AS max_date,
+       coalesce((SELECT list({{'column_name': c, 'n_nulls': n,
+                               'null_pct': round(n / (SELECT count(*) FROM joined) * 100.0 * 100.0) / 100.0}}
+                             ORDER BY n DESC, c)
+                 FROM ({_JOINED_NULLS}) WHERE n > 0),
+                []) AS nulls
+"""

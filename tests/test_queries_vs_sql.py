@@ -61,6 +61,8 @@ CASES = {
     "monthly_sales": (jobs.monthly_sales, sales.MONTHLY_SALES_SQL),
     "annual_sales": (jobs.annual_sales, sales.ANNUAL_SALES_SQL),
     "table_shape": (jobs.table_shape, reference_sql.TABLE_SHAPE_SQL),
+    "cleaning_audit": (jobs.cleaning_audit, reference_sql.CLEANING_AUDIT_SQL),
+    "validate_wide": (jobs.validate_wide, reference_sql.VALIDATE_WIDE_SQL),
     "weekday_family_profile": (jobs.weekday_family_profile, sales.WEEKDAY_FAMILY_PROFILE_SQL),
     "analysis_suite": (jobs.analysis_suite, suite.ANALYSIS_SUITE_SQL),
     "publish_marts": (jobs.publish_marts, suite.PUBLISH_MARTS_SQL),
