@@ -90,14 +90,22 @@ def publish_marts(
     earlier copies, and return (table_name, n_rows) as written.
 
     Each table is replaced whole, so rerunning after a failure leaves each table complete once.
+    Folder targets are written concurrently; a database target one table at a time, so the
+    number of open connections stays bounded.
     """
     if (folder is None) == (jdbc is None):
         raise ValueError("give exactly one of folder or jdbc")
+    from salesflow.plans.etl import run_concurrently
+
     tables = mart_tables(wide, holiday_dates)
     if jdbc is not None:
+        # One table at a time: each write already uses up to ``max_connections`` connections.
         rows = [(name, replace_jdbc_table(df, jdbc, name)) for name, df in tables.items()]
         return wide.sparkSession.createDataFrame(rows, "table_name string, n_rows bigint")
-    written = {name: replace_table(df, f"{folder.rstrip('/')}/{name}") for name, df in tables.items()}
+    # The tables are independent; their writes are submitted side by side.
+    written = run_concurrently({
+        name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}")) for name, df in tables.items()
+    })
     return row_counts(written, "table_name")
 
 
