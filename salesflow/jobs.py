@@ -239,7 +239,8 @@ def export_wide_database(spark: SparkSession, input_dir: str, target=None) -> Da
         if not url:
             # Without a configured database, an embedded Derby database under the work folder
             # (in-process, no server) receives the table.
-            folder = work_dir(spark, "database", etl._input_signature(input_dir, "parquet"))
+            app = spark.sparkContext.applicationId
+            folder = work_dir(spark, "database", f"{etl._input_signature(input_dir, 'parquet')}-{app}")
             target = JdbcTarget(f"jdbc:derby:{folder};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
             n = replace_jdbc_table(_wide(spark, input_dir), target, "ventas_limpia")
             return spark.createDataFrame([("ventas_limpia", n)], "table_name string, n_rows bigint")
