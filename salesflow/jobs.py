@@ -78,11 +78,15 @@ def date_range_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_report_raw(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile of the raw tables; also saved as a JSON document under the work folder."""
+    """Profile of the raw tables; also saved as a JSON document under the work folder.
+
+    The profile is computed once: written as a small table, from which both the JSON document
+    and the returned frame are read.
+    """
     raw = load_raw_catalog(spark, input_dir)
-    report = quality.quality_report(raw)
-    name = f"quality_report_raw-{etl._input_signature(input_dir, 'parquet')}.json"
-    write_json_document(spark, report_document(report, raw), work_dir(spark, "reports", name))
+    base = work_dir(spark, "reports", f"quality_report_raw-{etl._input_signature(input_dir, 'parquet')}")
+    report = etl.materialize(quality.quality_report(raw), f"{base}/table")
+    write_json_document(spark, report_document(report, raw), f"{base}.json")
     return report
 
 
