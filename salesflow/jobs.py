@@ -258,34 +258,42 @@ def export_wide_database(spark: SparkSession, input_dir: str, target=None) -> Da
 # --- analyses ----------------------------------------------------------------------------------
 
 def family_sales_share(spark, input_dir):
+    """family, total_sales and share_pct of all sales, largest first."""
     return sales.family_sales_share(_wide(spark, input_dir))
 
 
 def store_sales_ranking(spark, input_dir):
+    """Every store with its total sales, highest first."""
     return sales.store_sales_ranking(_wide(spark, input_dir))
 
 
 def store_sales_extremes(spark, input_dir):
+    """The ten highest and ten lowest stores by total sales."""
     return sales.store_sales_extremes(sales.store_sales_ranking(_wide(spark, input_dir)))
 
 
 def city_state_avg_sales(spark, input_dir):
+    """Mean sales per fact row for each state and city, highest first."""
     return sales.city_state_avg_sales(_wide(spark, input_dir))
 
 
 def monthly_sales(spark, input_dir):
+    """Total sales per calendar month, in time order."""
     return sales.monthly_sales(_wide(spark, input_dir))
 
 
 def annual_sales(spark, input_dir):
+    """Total sales per calendar year, in time order."""
     return sales.annual_sales(_wide(spark, input_dir))
 
 
 def daily_family_totals(spark, input_dir):
+    """Total sales and row counts per day and product family."""
     return sales.daily_family_totals(_wide(spark, input_dir))
 
 
 def weekday_family_profile(spark, input_dir):
+    """Mean sales per product family and ISO weekday."""
     return sales.weekday_family_profile(_wide(spark, input_dir))
 
 
@@ -295,90 +303,112 @@ def national_holiday_dates(spark, input_dir):
 
 
 def national_holiday_flags(spark, input_dir):
+    """Every wide row with a flag: is its date a national holiday."""
     return holidays.national_holiday_flags(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
 
 
 def holiday_window_pairs(spark, input_dir):
+    """Each sale paired with every national holiday within three days."""
     return holidays.holiday_window_pairs(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
 
 
 def holiday_vs_normal(spark, input_dir):
+    """Total and mean sales on national holidays against other days."""
     return holidays.holiday_vs_normal(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
 
 
 def holiday_window_profile(spark, input_dir):
+    """Mean sales per family from three days before to three days after holidays."""
     return holidays.holiday_window_profile(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
 
 
 def holiday_sensitivity(spark, input_dir):
+    """Per family, holiday and normal means (rounded) and the change."""
     return holidays.holiday_sensitivity(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
 
 
 def holiday_sensitivity_exact(spark, input_dir):
+    """Per family seen on both sides, exact holiday and normal means and the change."""
     return holidays.holiday_sensitivity_exact(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
 
 
 def holiday_family_means(spark, input_dir):
+    """Exact mean sales per family on holiday and on other dates."""
     return holidays.holiday_family_means(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
 
 
 def promo_comparison(spark, input_dir):
+    """Mean sales per family with and without items on promotion."""
     return promotions.promo_comparison(_wide(spark, input_dir))
 
 
 def promo_uplift(spark, input_dir):
+    """Per family with both statuses, the change of mean sales with promotion."""
     return promotions.promo_uplift(promo_comparison(spark, input_dir))
 
 
 def promo_mean_uplift(spark, input_dir):
+    """The unweighted mean of the families' promotion uplift."""
     return promotions.promo_mean_uplift(promo_uplift(spark, input_dir))
 
 
 def promo_top_families(spark, input_dir):
+    """The five families whose sales rise most with promotion."""
     return promotions.promo_top_families(promo_uplift(spark, input_dir))
 
 
 def monthly_sales_oil(spark, input_dir):
+    """Monthly total sales next to the month's mean oil price."""
     return indicators.monthly_sales_oil(_wide(spark, input_dir))
 
 
 def oil_sales_correlation(spark, input_dir):
+    """Correlation of monthly total sales with the monthly oil price."""
     return indicators.oil_sales_correlation(monthly_sales_oil(spark, input_dir))
 
 
 def monthly_changes(spark, input_dir):
+    """Month-over-month changes of sales and oil price in 2015 and 2016."""
     return indicators.monthly_changes(_wide(spark, input_dir))
 
 
 def lagged_correlation(spark, input_dir):
+    """Correlation of sales changes with oil changes one to three months earlier."""
     return indicators.lagged_correlation(monthly_changes(spark, input_dir))
 
 
 def city_monthly_oil(spark, input_dir):
+    """Monthly sales per city next to the oil price, 2015 and 2016."""
     return indicators.city_monthly_oil(_wide(spark, input_dir))
 
 
 def city_oil_sensitivity(spark, input_dir):
+    """Per city, correlation of monthly sales with the oil price, most negative first."""
     return indicators.city_oil_sensitivity(city_monthly_oil(spark, input_dir))
 
 
 def store_sales_transactions(spark, input_dir):
+    """Per store, total sales and transactions summed over the wide rows."""
     return baskets.store_sales_transactions(_wide(spark, input_dir))
 
 
 def sales_transactions_correlation(spark, input_dir):
+    """Correlation across stores of total sales and transactions."""
     return baskets.sales_transactions_correlation(store_sales_transactions(spark, input_dir))
 
 
 def store_avg_ticket(spark, input_dir):
+    """Average ticket per store with transactions, highest first."""
     return baskets.store_avg_ticket(store_sales_transactions(spark, input_dir))
 
 
 def store_ticket_extremes(spark, input_dir):
+    """The ten stores with the highest and the ten with the lowest ticket."""
     return baskets.store_ticket_extremes(store_avg_ticket(spark, input_dir))
 
 
 def store_avg_ticket_once(spark, input_dir):
+    """Average ticket with each store-day's count taken once."""
     return baskets.store_avg_ticket_once(_wide(spark, input_dir))
 
 
