@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -391,6 +392,7 @@ def run_etl(
 
 
 _PREPARED: dict[tuple, Prepared] = {}
+_PREPARED_LOCK = threading.Lock()
 
 
 def _input_signature(input_dir: str, fmt: str) -> str:
@@ -412,7 +414,8 @@ def prepared(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> Prepa
     table, so one ETL run feeds them all.
     """
     key = (spark.sparkContext.applicationId, _input_signature(input_dir, fmt))
-    if key not in _PREPARED:
-        out = work_dir(spark, "etl", f"{key[1]}-{uuid.uuid4().hex[:8]}")
-        _PREPARED[key] = run_etl(spark, input_dir, out, fmt=fmt).prepared
-    return _PREPARED[key]
+    with _PREPARED_LOCK:
+        if key not in _PREPARED:
+            out = work_dir(spark, "etl", f"{key[1]}-{uuid.uuid4().hex[:8]}")
+            _PREPARED[key] = run_etl(spark, input_dir, out, fmt=fmt).prepared
+        return _PREPARED[key]
