@@ -1,8 +1,10 @@
 """Joins of the sales fact to its lookups, holiday flags and holiday windows.
 
-Lookups are broadcast only after their size is checked against a row limit; a larger lookup is
-joined with a shuffle instead, so a dimension that grows with the data never overwhelms the
-executors' memory.
+A lookup that can grow with the business (the store list) is broadcast only after its row count
+is checked against a limit; a larger one is joined with a shuffle instead, so a dimension that
+grows with the data never overwhelms the executors' memory.  Lookups keyed by calendar day (a
+daily price series, an event calendar, holiday dates and their +/- k day windows) hold at most
+a few rows per day of a fixed span; that bound is their size check, and they are broadcast.
 """
 
 from __future__ import annotations
