@@ -197,10 +197,10 @@ def clean_catalog(
 def unify_star(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Cleaned sales left-joined to their lookups; unmatched columns stay null.
 
-    Stores are broadcast after a size check (the store list grows with the business); oil prices
-    and first holidays are calendars, one row per day of a fixed span, and are broadcast as such.
-    Store-day transactions grow with the sales, so that join shuffles both sides on
-    (date, store_nbr).  A sale matching k rows of a lookup appears k times.
+    Stores and store-day transactions are broadcast only after a size check (both grow with the
+    business; past the limit, transactions join with a shuffle of both sides on
+    (date, store_nbr)); oil prices and first holidays are calendars, one row per day of a fixed
+    span, and are broadcast as such.  A sale matching k rows of a lookup appears k times.
     """
     sales = cleaned[DAILY_SALES].select(
         "id", "date", F.col("store_nbr").cast("double").alias("store_nbr"), "family", "sales",
@@ -219,7 +219,7 @@ def unify_star(cleaned: dict[str, DataFrame]) -> DataFrame:
         "date", F.col("type").alias("holiday_type"), "locale", "locale_name", "description", "transferred"
     )
     wide = join_lookup(sales, stores, ["store_nbr"])
-    wide = wide.join(traffic, ["date", "store_nbr"], "left")
+    wide = join_lookup(wide, traffic, ["date", "store_nbr"])
     wide = join_calendar_lookup(wide, oil, ["date"])
     wide = join_calendar_lookup(wide, holidays, ["date"])
     return wide.select(*WIDE_COLUMNS)
