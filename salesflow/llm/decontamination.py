@@ -28,21 +28,24 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(words: str, masks: tuple[str, ...] = MASKS) -> Column:
-    """(hash, at) of every place of every mask over an array of word hashes."""
-
-    def under(mask: str, number: int) -> Column:
-        cares = [i for i, bit in enumerate(mask) if bit == "1"]
-        last = F.size(words) - len(mask)
-        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(
-            places,
-            lambda at: F.struct(
-                F.xxhash64(F.lit(number), *(F.get(F.col(words), at + i) for i in cares)).alias("hash"), at.alias("at")
-            ),
-        )
+def seeds(texts: DataFrame) -> DataFrame:
+    """``texts`` with one row (hash, at) for every place of every mask over their array ``words``.
 
-    return F.concat(*(under(mask, number) for number, mask in enumerate(masks)))
+    Each mask is two pairs of neighbouring words, so both are made from the same pair hashes.
+    """
+    follow = lambda array, gap: F.zip_with(
+        F.slice(array, 1, F.greatest(F.size(array) - gap, F.lit(0))),
+        F.slice(array, gap + 1, F.size(array)),
+        lambda one, other: F.xxhash64(one, other, F.lit(gap)),
+    )
+    others, gaps = texts.columns, [mask.rindex("11") for mask in MASKS]
+    paired = texts.withColumn("pairs", follow("words", 1))
+    hashed = paired.select(*others, *(follow("pairs", gap).alias(f"m{gap}") for gap in gaps))
+    first, second = (f"m{gap}" for gap in gaps)
+    placed = hashed.select(
+        *(c for c in others if c != "words"), F.size(first).alias("n"), F.posexplode(F.concat(first, second)).alias("at", "hash")
+    )
+    return placed.withColumn("at", F.when(F.col("at") < F.col("n"), F.col("at")).otherwise(F.col("at") - F.col("n"))).drop("n")
 
 
 def benchmark_overlaps(
@@ -67,17 +70,12 @@ def benchmark_overlaps(
         .distinct()
     )
     items = items.withColumn("version", F.xxhash64("item_words"))
-    sought = items.select("version", "item_words").distinct()
-    sought = sought.select("version", F.explode(seeds("item_words")).alias("seed")).select(
-        "seed.hash", F.col("seed.at").alias("item_at"), "version"
-    )
+    sought = seeds(items.select("version", F.col("item_words").alias("words")).distinct()).withColumnRenamed("at", "item_at")
     if sought.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
         sought = F.broadcast(sought)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", row_key("id", "text"))
     places = (
-        texts.select("key", word_hashes(F.col("text")).alias("words"))
-        .select("key", F.explode(seeds("words")).alias("seed"))
-        .select("key", "seed.hash", "seed.at")
+        seeds(texts.select("key", word_hashes(F.col("text")).alias("words")))
         .join(sought, "hash")
         .select("key", "version", (F.col("at") - F.col("item_at")).alias("start"))
         .distinct()
