@@ -24,9 +24,15 @@ POLYNOMIALS = ((2147483647, 1103515245), (2147483629, 1220703125))
 PRINT = ["n_bytes", "first", "second"]
 
 
-def squeezed(text: Column) -> Column:
-    """UTF-8 bytes of a text without ASCII white space; none for null."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", "").cast("binary")
+def squeezed(text: str) -> Column:
+    """UTF-8 bytes of a text column without ASCII white space; none for null."""
+
+    @F.pandas_udf("binary")
+    def squeeze(texts: pd.Series) -> pd.Series:
+        found = [(t or "").encode("utf-8", "replace").translate(None, b" \t\n\v\f\r") for t in texts]
+        return pd.Series(found, dtype=object)
+
+    return squeeze(text)
 
 
 def power_table(prime: int, base: int, size: int) -> np.ndarray:
@@ -54,7 +60,10 @@ def share_of_print(part_bytes: int = PART_BYTES):
 
 
 def with_fingerprints(texts: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """``texts`` (with a binary column ``bytes`` and its ``text_sha256``) plus n_bytes, first, second."""
+    """``texts`` (with a binary column ``bytes`` and its ``text_sha256``) plus n_bytes, first, second.
+
+    ``raw_bytes``, the length with white space, spares short texts a look for huge ones.
+    """
     share = share_of_print(part_bytes)
     sized = texts.withColumn("n_bytes", F.length("bytes"))
     small = (
@@ -62,7 +71,7 @@ def with_fingerprints(texts: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
         .withColumn("share", share("bytes", F.lit(0)))
         .select(*sized.columns, "share.first", "share.second")
     )
-    huge = sized.filter(F.col("n_bytes") > part_bytes)
+    huge = sized.filter((F.col("raw_bytes") > part_bytes) & (F.col("n_bytes") > part_bytes))
     parts = (
         huge.select("key", "text_sha256", F.explode(_parts("bytes", part_bytes)).alias("part"))
         .repartition("key", "part.place")
@@ -88,12 +97,18 @@ def exact_duplicates(
     texts = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .withColumn("key", row_key("id", "text"))
-        .select("id", "key", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), squeezed(F.col("text")).alias("bytes"))
+        .select(
+            "id",
+            "key",
+            F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
+            F.octet_length("text").alias("raw_bytes"),
+            squeezed("text").alias("bytes"),
+        )
         .withColumn("text_sha256", F.sha2("bytes", 256))
     )
     printed = with_fingerprints(texts, part_bytes)
     rows = materialised(printed.drop("bytes").withColumn("row", F.monotonically_increasing_id()))
-    collided = collisions(printed, part_bytes).withColumn("collided", F.lit(True))
+    collided = materialised(collisions(printed, part_bytes)).withColumn("collided", F.lit(True))
     rows = rows.join(collided, PRINT, "left").withColumn("apart", F.when(F.col("collided"), F.col("text_sha256")).otherwise(""))
     best = F.max(F.struct("n_chars", F.col("id").isNotNull().alias("named"), (-F.col("id")).alias("lowest"), "row"))
     groups = rows.groupBy(*PRINT, "apart").agg(F.count("*").alias("group_size"), best.alias("best"))
