@@ -10,6 +10,8 @@ tell the texts apart.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,17 +26,6 @@ POLYNOMIALS = ((2147483647, 1103515245), (2147483629, 1220703125))
 PRINT = ["n_bytes", "first", "second"]
 
 
-def squeezed(text: str) -> Column:
-    """UTF-8 bytes of a text column without ASCII white space; none for null."""
-
-    @F.pandas_udf("binary")
-    def squeeze(texts: pd.Series) -> pd.Series:
-        found = [(t or "").encode("utf-8", "replace").translate(None, b" \t\n\v\f\r") for t in texts]
-        return pd.Series(found, dtype=object)
-
-    return squeeze(text)
-
-
 def power_table(prime: int, base: int, size: int) -> np.ndarray:
     """base**0 to base**(size - 1) modulo a prime below 2**31."""
     powers = np.ones(1, np.int64)
@@ -43,45 +34,57 @@ def power_table(prime: int, base: int, size: int) -> np.ndarray:
     return powers[:size]
 
 
-def share_of_print(part_bytes: int = PART_BYTES):
-    """Column function (part, offset) -> what a part adds to its text's two polynomials."""
-
-    @F.pandas_udf("first long, second long")
-    def share(parts: pd.Series, offsets: pd.Series) -> pd.DataFrame:
-        found = np.zeros((len(parts), 2), np.int64)
-        for column, (prime, base) in enumerate(POLYNOMIALS):
-            powers = power_table(prime, base, part_bytes)
-            for row, (part, offset) in enumerate(zip(parts, offsets)):
-                value = int(np.dot(np.frombuffer(part, np.uint8).astype(np.int64), powers[: len(part)])) % prime
-                found[row, column] = value * pow(base, int(offset), prime) % prime
-        return pd.DataFrame(found, columns=["first", "second"])
-
-    return share
+def share_of_print(part: bytes, offset: int, powers: list[np.ndarray]) -> tuple[int, ...]:
+    """What a part of a text, ``offset`` bytes from its start, adds to the text's two polynomials."""
+    values = np.frombuffer(part, np.uint8).astype(np.int64)
+    return tuple(
+        int(np.dot(values, power[: len(part)])) % prime * pow(base, offset, prime) % prime
+        for (prime, base), power in zip(POLYNOMIALS, powers)
+    )
 
 
-def with_fingerprints(texts: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """``texts`` (with a binary column ``bytes`` and its ``text_sha256``) plus n_bytes, first, second.
+def with_fingerprints(texts: DataFrame, part_bytes: int = PART_BYTES, keep_bytes: bool = False) -> DataFrame:
+    """``texts`` with text_sha256, n_bytes, first and second instead of their column ``text``.
 
-    ``raw_bytes``, the length with white space, spares short texts a look for huge ones.
+    All are those of the text without white space, whose ``bytes`` are added on request.  Texts over
+    ``part_bytes`` are hashed part by part in different tasks; their copies are put together once.
     """
-    share = share_of_print(part_bytes)
-    sized = texts.withColumn("n_bytes", F.length("bytes"))
-    small = (
-        sized.filter(F.col("n_bytes") <= part_bytes)
-        .withColumn("share", share("bytes", F.lit(0)))
-        .select(*sized.columns, "share.first", "share.second")
+    kept = "text_sha256 string, n_bytes long, first long, second long" + ", bytes binary" * keep_bytes
+    others = [c for c in texts.columns if c != "text"]
+    powers = lambda: [power_table(prime, base, part_bytes) for prime, base in POLYNOMIALS]
+
+    @F.pandas_udf(kept)
+    def whole(column: pd.Series) -> pd.DataFrame:
+        rows, tables = [], powers()
+        for text in column:
+            data = (text or "").encode("utf-8", "replace").translate(None, b" \t\n\v\f\r")
+            row = hashlib.sha256(data).hexdigest(), len(data), *share_of_print(data, 0, tables)
+            rows.append((*row, data) if keep_bytes else row)
+        return pd.DataFrame(rows, columns=["text_sha256", *PRINT, "bytes"][: 4 + keep_bytes])
+
+    @F.pandas_udf("first long, second long")
+    def partial(parts: pd.Series, offsets: pd.Series) -> pd.DataFrame:
+        tables = powers()
+        return pd.DataFrame([share_of_print(p, int(o), tables) for p, o in zip(parts, offsets)], columns=PRINT[1:])
+
+    raw_bytes = F.coalesce(F.octet_length("text"), F.lit(0))
+    small = texts.filter(raw_bytes <= part_bytes).withColumn("print", whole("text")).select(*others, "print.*")
+    huge = (
+        texts.filter(raw_bytes > part_bytes)
+        .select(*others, F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", "").cast("binary").alias("bytes"))
+        .withColumn("text_sha256", F.sha2("bytes", 256))
+        .withColumn("n_bytes", F.length("bytes").cast("long"))
     )
-    huge = sized.filter((F.col("raw_bytes") > part_bytes) & (F.col("n_bytes") > part_bytes))
-    parts = (
+    shares = (
         huge.select("key", "text_sha256", F.explode(_parts("bytes", part_bytes)).alias("part"))
         .repartition("key", "part.place")
-        .select("text_sha256", "part.place", share("part.bytes", F.col("part.place") * part_bytes).alias("share"))
+        .select("text_sha256", "part.place", partial("part.bytes", F.col("part.place") * part_bytes).alias("share"))
         .dropDuplicates(["text_sha256", "place"])
     )
-    whole = parts.groupBy("text_sha256").agg(
+    combined = shares.groupBy("text_sha256").agg(
         *((F.sum(f"share.{name}") % prime).alias(name) for name, (prime, _) in zip(PRINT[1:], POLYNOMIALS))
     )
-    return small.unionByName(huge.join(whole, "text_sha256"))
+    return small.unionByName(huge.join(combined, "text_sha256").select(*small.columns))
 
 
 def exact_duplicates(
@@ -94,21 +97,11 @@ def exact_duplicates(
     is kept, also among rows that repeat id and text.  Null texts count as empty, and empty texts
     are equal.  ``key`` names the row (see ``shared.row_key``).
     """
-    texts = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .withColumn("key", row_key("id", "text"))
-        .select(
-            "id",
-            "key",
-            F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-            F.octet_length("text").alias("raw_bytes"),
-            squeezed("text").alias("bytes"),
-        )
-        .withColumn("text_sha256", F.sha2("bytes", 256))
-    )
-    printed = with_fingerprints(texts, part_bytes)
-    rows = materialised(printed.drop("bytes").withColumn("row", F.monotonically_increasing_id()))
-    collided = materialised(collisions(printed, part_bytes)).withColumn("collided", F.lit(True))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.select("id", row_key("id", "text").alias("key"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), "text")
+    rows = materialised(with_fingerprints(texts, part_bytes).withColumn("row", F.monotonically_increasing_id()))
+    collided = collisions(with_fingerprints(texts.select("key", "text"), part_bytes, keep_bytes=True), part_bytes)
+    collided = materialised(collided).withColumn("collided", F.lit(True))
     rows = rows.join(collided, PRINT, "left").withColumn("apart", F.when(F.col("collided"), F.col("text_sha256")).otherwise(""))
     best = F.max(F.struct("n_chars", F.col("id").isNotNull().alias("named"), (-F.col("id")).alias("lowest"), "row"))
     groups = rows.groupBy(*PRINT, "apart").agg(F.count("*").alias("group_size"), best.alias("best"))
