@@ -8,10 +8,11 @@ the next pair to merge, lowest rank first, so even very long pre-tokens take O(n
 from __future__ import annotations
 
 import base64
-import heapq
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Pre-tokens of the vocabulary files that ship ranks for text with English contractions.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens whose ids a worker remembers.
-REMEMBERED = 1 << 18
+#: Pre-tokens whose ids a worker remembers before it starts afresh; about 200 bytes each.
+REMEMBERED = 1 << 19
 #: Texts are split into pre-tokens in portions of about so many characters.
 PORTION_CHARS = 1 << 20
 _SPREAD, _PRIME = 0x9E3779B97F4A7C15, (1 << 61) - 1
@@ -72,13 +73,27 @@ class PerfectHash:
         return slot if self.keys[slot] == key else -1
 
 
+class PieceIds(dict):
+    """Token ids of pre-tokens as packed 32-bit integers, worked out when first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[piece] = self.encode(piece.encode("utf-8"))
+        return ids
+
+
 class BytePairEncoder:
     """Encodes and decodes text with ranked tokens; every single byte must be a token."""
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(split_pattern)
         self.whole = PerfectHash(list(ranks))
-        self.whole_ids = [(ranks[key],) for key in self.whole.keys]
+        self.whole_ids = [ranks[key].to_bytes(4, sys.byteorder) for key in self.whole.keys]
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         self.tokens = {rank: token for token, rank in ranks.items()}
         #: What two neighbouring tokens merge into, by left << 32 | right.
@@ -88,42 +103,52 @@ class BytePairEncoder:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self.piece_ids = lru_cache(maxsize=REMEMBERED)(self._piece_ids)
+        self.piece_ids = PieceIds(self.piece)
 
-    def _piece_ids(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode("utf-8")
+    def piece(self, data: bytes) -> bytes:
+        """Packed ids of one pre-token."""
         slot = self.whole.find(data)
-        return self.whole_ids[slot] if slot >= 0 else self.merge(data)
+        return self.whole_ids[slot] if slot >= 0 else array("i", self.merge(data)).tobytes()
 
-    def merge(self, data: bytes) -> tuple[int, ...]:
+    def merge(self, data: bytes) -> list[int]:
         """Ids of bytes that are not a token as a whole."""
-        merged, n = self.merged, len(data)
+        merge, n = self.merged.get, len(data)
         ids = [self.byte_ids[b] for b in data]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [
-            rank << 32 | i for i in range(n - 1) if (rank := merged.get(ids[i] << 32 | ids[i + 1])) is not None
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        # The merge that is open at each place, as rank << 32 | place; outdated ones stay in the heap.
+        open_at = [
+            -1 if (rank := merge(left << 32 | right)) is None else rank << 32 | i
+            for i, (left, right) in enumerate(zip(ids, ids[1:]))
         ]
-        heapq.heapify(heap)
+        open_at.append(-1)
+        heap = [entry for entry in open_at if entry >= 0]
+        heapify(heap)
         while heap:
-            top = heapq.heappop(heap)
-            rank, i = top >> 32, top & 0xFFFFFFFF
-            right = after[i]
-            if ids[i] < 0 or right >= n or merged.get(ids[i] << 32 | ids[right]) != rank:
-                continue  # one of the two has been merged since
-            ids[i], ids[right] = rank, -1
-            after[i] = follow = after[right]
-            if follow < n:
-                before[follow] = i
-                if (new := merged.get(rank << 32 | ids[follow])) is not None:
-                    heapq.heappush(heap, new << 32 | i)
-            if (left := before[i]) >= 0 and (new := merged.get(ids[left] << 32 | rank)) is not None:
-                heapq.heappush(heap, new << 32 | left)
-        return tuple(i for i in ids if i >= 0)
+            top = heappop(heap)
+            i = top & 0xFFFFFFFF
+            if open_at[i] != top:
+                continue
+            gone = after[i]
+            ids[i] = rank = top >> 32
+            ids[gone] = open_at[gone] = open_at[i] = -1
+            after[i] = follow = after[gone]
+            before[follow] = i
+            if follow < n and (new := merge(rank << 32 | ids[follow])) is not None:
+                open_at[i] = new = new << 32 | i
+                heappush(heap, new)
+            left = before[i]
+            if left >= 0:
+                if (new := merge(ids[left] << 32 | rank)) is None:
+                    open_at[left] = -1
+                else:
+                    open_at[left] = new = new << 32 | left
+                    heappush(heap, new)
+        return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        parts = (map(self.piece_ids, self.split.findall(part)) for part in _portions(text))
-        return np.fromiter(chain.from_iterable(chain.from_iterable(parts)), np.int32)
+        parts = [b"".join(map(self.piece_ids.__getitem__, self.split.findall(part))) for part in _portions(text)]
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ids stand for; KeyError for an unknown id."""
@@ -172,3 +197,15 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
         return pd.Series([own.decode(np.asarray(a)) for a in arrays], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """struct (ids array<int>, decoded binary): a text's token ids and what they decode to, in one pass."""
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = encoder(rank_file)
+        ids = [own.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]}, columns=["ids", "decoded"], dtype=object)
+
+    return both(text)

@@ -67,13 +67,12 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_digests(docs: DataFrame) -> DataFrame:
-    ranks = rank_file()
-    encoded = docs.select("doc_id", bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    encoded = docs.select("doc_id", bpe.round_trip(F.col("text"), rank_file()).alias("both")).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
