@@ -60,7 +60,7 @@ def render_conversations(messages: DataFrame) -> DataFrame:
     escaped texts of the assistant.  A null role is rendered as an empty one.
     """
     text = escaped(F.coalesce("text", F.lit("")))
-    role = F.regexp_replace(escaped(F.coalesce("role", F.lit(""))), "\n", "\\\\\\\\\n")
+    role = F.regexp_replace(escaped(F.coalesce("role", F.lit(""))), "\n", "\\\\\n")
     piece = lambda value, loss=False: F.struct(value.alias("text"), F.lit(loss).alias("loss"))
     answer = F.array(piece(F.lit(ANSWER)), piece(text, True), piece(F.lit(ANSWER_END)))
     prompt = F.array(piece(F.concat(F.lit(PROMPT), role, F.lit("\n"), text, F.lit(PROMPT_END))))

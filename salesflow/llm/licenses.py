@@ -9,6 +9,7 @@ then compared with the template's exactly.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,8 +48,8 @@ def find_licenses(
     """Notices in documents: (``id_col``, license, template, first_word, containment).
 
     One row for each document and template whose shingles occur together to at least CONTAINMENT,
-    at the place where most of them do, the first such place if several tie.  Null and empty texts
-    hold none.  Templates need five words.  Repeated rows are reported again.
+    at the place where most of them do, the first such place if several tie.  Of notices that differ
+    in a few words only the best match at a place counts.  Null and empty texts hold none.  Templates need five words.  Repeated rows are reported again.
     """
     scanner = Scanner(templates)
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -89,6 +90,7 @@ class Scanner:
                     candidates[number].append(self._hits(minima, own, self.lowest[number][band]))
             for number, own in enumerate(self.sets):
                 rows += self._verified(found, number, own, np.unique(np.concatenate(candidates[number])))
+            rows = self._best_at_their_place(rows)
         row, template, word, share = (np.array(column) for column in zip(*rows)) if rows else [np.zeros(0, int)] * 4
         return row, template.astype(np.int32), word, share.astype(float)
 
@@ -117,6 +119,17 @@ class Scanner:
         return [(text, number, word, share) for text, (share, word) in best.items()]
 
 
+    def _best_at_their_place(self, rows: list[tuple]) -> list[tuple]:
+        """Matches that no better match in the same text overlaps."""
+        by_text, kept = defaultdict(list), []
+        for row in rows:
+            by_text[row[0]].append(row)
+        overlap = lambda a, b: a[2] < b[2] + len(self.sets[b[1]]) and b[2] < a[2] + len(self.sets[a[1]])
+        for matches in by_text.values():
+            kept += [row for row in matches if not any(other[3] > row[3] and overlap(row, other) for other in matches)]
+        return kept
+
+
 def _minima(values: np.ndarray, longest: int) -> list[np.ndarray]:
     """Minimum of the 1, 2, 4, ... values from each place on, as far as ``longest``."""
     levels = [values]
