@@ -18,13 +18,15 @@ import numpy as np
 import pandas as pd
 import regex
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.llm.shared import bound_batches
+
 #: Pre-tokens of the vocabulary files that ship ranks for text with English contractions.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 1 << 19
+REMEMBERED = 3 << 18
 #: Texts are split into pre-tokens in portions of about so many characters.
 PORTION_CHARS = 1 << 20
 _SPREAD, _PRIME = 0x9E3779B97F4A7C15, (1 << 61) - 1
@@ -113,11 +115,13 @@ class BytePairEncoder:
     def merge(self, data: bytes) -> list[int]:
         """Ids of bytes that are not a token as a whole."""
         merge, n = self.merged.get, len(data)
+        bits = n.bit_length()
+        places = (1 << bits) - 1
         ids = [self.byte_ids[b] for b in data]
         after, before = list(range(1, n + 1)), list(range(-1, n))
-        # The merge that is open at each place, as rank << 32 | place; outdated ones stay in the heap.
+        # The merge that is open at each place, as rank << bits | place; outdated ones stay in the heap.
         open_at = [
-            -1 if (rank := merge(left << 32 | right)) is None else rank << 32 | i
+            -1 if (rank := merge(left << 32 | right)) is None else rank << bits | i
             for i, (left, right) in enumerate(zip(ids, ids[1:]))
         ]
         open_at.append(-1)
@@ -125,23 +129,23 @@ class BytePairEncoder:
         heapify(heap)
         while heap:
             top = heappop(heap)
-            i = top & 0xFFFFFFFF
+            i = top & places
             if open_at[i] != top:
                 continue
             gone = after[i]
-            ids[i] = rank = top >> 32
+            ids[i] = rank = top >> bits
             ids[gone] = open_at[gone] = open_at[i] = -1
             after[i] = follow = after[gone]
             before[follow] = i
             if follow < n and (new := merge(rank << 32 | ids[follow])) is not None:
-                open_at[i] = new = new << 32 | i
+                open_at[i] = new = new << bits | i
                 heappush(heap, new)
             left = before[i]
             if left >= 0:
                 if (new := merge(ids[left] << 32 | rank)) is None:
                     open_at[left] = -1
                 else:
-                    open_at[left] = new = new << 32 | left
+                    open_at[left] = new = new << bits | left
                     heappush(heap, new)
         return [i for i in ids if i >= 0]
 
@@ -177,15 +181,20 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_text(text: Column, rank_file: bytes) -> Column:
-    """array<int> of token ids; special tokens' strings are ordinary text, null and empty texts have no id."""
+def with_token_ids(docs: DataFrame, rank_file: bytes, text_col: str = "text", name: str = "tokens") -> DataFrame:
+    """``docs`` with a struct ``name``: ``ids`` (array<int>) and the bytes that they decode to, ``decoded``.
+
+    Special tokens' strings are ordinary text.  Null and empty texts have no id.
+    """
+    bound_batches(docs.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
         own = encoder(rank_file)
-        return pd.Series([own.encode(t) if t else np.zeros(0, np.int32) for t in texts], dtype=object)
+        ids = [own.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]}, columns=["ids", "decoded"], dtype=object)
 
-    return encode(text)
+    return docs.withColumn(name, both(F.col(text_col)))
 
 
 def decode_ids(ids: Column, rank_file: bytes) -> Column:
@@ -197,15 +206,3 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
         return pd.Series([own.decode(np.asarray(a)) for a in arrays], dtype=object)
 
     return decode(ids)
-
-
-def round_trip(text: Column, rank_file: bytes) -> Column:
-    """struct (ids array<int>, decoded binary): a text's token ids and what they decode to, in one pass."""
-
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        own = encoder(rank_file)
-        ids = [own.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]}, columns=["ids", "decoded"], dtype=object)
-
-    return both(text)

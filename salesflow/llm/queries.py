@@ -67,7 +67,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_digests(docs: DataFrame) -> DataFrame:
-    encoded = docs.select("doc_id", bpe.round_trip(F.col("text"), rank_file()).alias("both")).select("doc_id", "both.*")
+    encoded = bpe.with_token_ids(docs.select("doc_id", "text"), rank_file()).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

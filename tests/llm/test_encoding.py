@@ -22,11 +22,11 @@ def test_ids_match_tiktoken(spark):
     ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in raw.splitlines())}
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = odd_texts() + ["<|endoftext|>", "ab" * 2000] + ["".join(draw.choices(PIECES, k=40)) for _ in range(300)]
-    rows = documents(spark, texts).select("doc_id", bpe.round_trip(F.col("text"), raw).alias("b")).collect()
+    rows = bpe.with_token_ids(documents(spark, texts), raw, name="b").withColumn("again", bpe.decode_ids(F.col("b.ids"), raw)).collect()
     for row in rows:
         text = texts[row.doc_id] or ""
         assert row.b.ids == library.encode_ordinary(text)
-        assert bytes(row.b.decoded) == text.encode()
+        assert bytes(row.b.decoded) == bytes(row.again) == text.encode()
 
 
 def test_portions_do_not_change_the_ids(monkeypatch):
