@@ -74,7 +74,9 @@ def main(argv: list[str] | None = None) -> int:
         summary["exported_rows"] = result.exported_rows
     if args.command == "marts":
         holidays = result.prepared.holiday_dates()
-        written = publish_marts(result.prepared.wide, holidays, folder=args.output, jdbc=None)
+        written = publish_marts(
+            result.prepared.wide, holidays, folder=None if target else args.output, jdbc=target
+        )
         summary["marts"] = {r["table_name"]: r["n_rows"] for r in written.collect()}
     print(json.dumps(summary, default=str))
     return 0

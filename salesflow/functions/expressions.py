@@ -10,14 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Scale used when summing doubles exactly.  Amounts carry at most three decimals (kilograms) and
-# imputed medians at most a few more; six keeps every such value exact, so sums do not depend on
-# how rows are split into partitions.
-SUM_SCALE = 6
+# Scale used when summing doubles exactly, so that sums do not depend on how rows are split into
+# partitions.  Amounts carry at most three decimals; interpolated prices keep all digits that matter.
+SUM_SCALE = 12
 _SUM_TYPE = T.DecimalType(38, SUM_SCALE)
 
 # Year-month-day text with optional zero padding: four-digit year, one or two digit month and day.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -84,7 +84,7 @@ def quality_report_raw(spark: SparkSession, input_dir: str) -> DataFrame:
     and the returned frame are read.
     """
     raw = load_raw_catalog(spark, input_dir)
-    base = work_dir(spark, "reports", f"quality_report_raw-{etl._input_signature(input_dir, 'parquet')}")
+    base = work_dir(spark, "reports", f"quality_report_raw-{uuid.uuid4().hex[:12]}")
     report = etl.materialize(quality.quality_report(raw), f"{base}/table")
     write_json_document(spark, report_document(report, raw), f"{base}.json")
     return report
@@ -209,7 +209,9 @@ def unify_star(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def validate_wide(spark: SparkSession, input_dir: str) -> DataFrame:
-    return quality.validate_table(etl.prepared(spark, input_dir).joined)
+    """Shape, repeats, date range and nulls of the joined table, as found while it was written."""
+    done = etl.prepared(spark, input_dir)
+    return spark.createDataFrame([done.validation], quality.validate_table(done.joined).schema)
 
 
 def fill_constants(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -233,14 +235,16 @@ def etl_build_wide(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_wide_database(spark: SparkSession, input_dir: str, target=None) -> DataFrame:
     """Replace table ventas_limpia with the wide rows; (table_name, n_rows) as written.
 
-    The database comes from ``target`` or from the session settings ``salesflow.jdbc.url``,
-    ``salesflow.jdbc.user`` and ``salesflow.jdbc.password``.
+    The database comes from ``target`` or from the session settings ``spark.salesflow.jdbc.url``,
+    ``spark.salesflow.jdbc.user`` and ``spark.salesflow.jdbc.password``.
     """
     from salesflow.sinks.jdbc import JdbcTarget, replace_jdbc_table
 
     if target is None:
-        url = spark.conf.get("salesflow.jdbc.url", None)
+        url = spark.conf.get("spark.salesflow.jdbc.url", None)
         if not url:
+            if not spark.sparkContext.master.startswith("local["):
+                raise ValueError("name the database in spark.salesflow.jdbc.url")
             # Without a configured database, an embedded Derby database under the work folder
             # (in-process, no server) receives the table.
             app = spark.sparkContext.applicationId
@@ -248,8 +252,8 @@ def export_wide_database(spark: SparkSession, input_dir: str, target=None) -> Da
             target = JdbcTarget(f"jdbc:derby:{folder};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
             n = replace_jdbc_table(_wide(spark, input_dir), target, "ventas_limpia")
             return spark.createDataFrame([("ventas_limpia", n)], "table_name string, n_rows bigint")
-        props = {k: spark.conf.get(f"salesflow.jdbc.{k}") for k in ("user", "password", "driver")
-                 if spark.conf.get(f"salesflow.jdbc.{k}", None)}
+        props = {k: spark.conf.get(f"spark.salesflow.jdbc.{k}") for k in ("user", "password", "driver")
+                 if spark.conf.get(f"spark.salesflow.jdbc.{k}", None)}
         target = JdbcTarget(url, props)
     n = replace_jdbc_table(_wide(spark, input_dir), target, "ventas_limpia")
     return spark.createDataFrame([("ventas_limpia", n)], "table_name string, n_rows bigint")
@@ -413,8 +417,9 @@ def store_avg_ticket_once(spark, input_dir):
 
 
 def analysis_suite(spark, input_dir):
-    """(analysis, n_rows) for the eighteen analyses over one wide table."""
-    _, counts = _suite(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
+    """(analysis, n_rows) for the eighteen analyses, whose results are written under the work folder."""
+    folder = work_dir(spark, "analyses", uuid.uuid4().hex[:12])
+    _, counts = _suite(_wide(spark, input_dir), _holiday_dates(spark, input_dir), folder)
     return counts
 
 
@@ -426,33 +431,34 @@ def publish_marts(spark, input_dir, folder: str | None = None):
 
 # --- incremental loads ---------------------------------------------------------------------------
 
-SALES_FILES = "daily_sales*.parquet"
-
-
 def sales_stream_ingest(spark, input_dir):
     """Stream the sales files of ``input_dir`` into a fresh sales table; returns the table."""
-    from salesflow.streaming.ingest import ingest_sales, read_ingested_sales
+    from salesflow.streaming.ingest import ingest_sales, read_ingested_sales, stored_sales
 
     target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
-    ingest_sales(spark, input_dir, target, SALES_FILES)
+    folder, files = stored_sales(spark, input_dir)
+    ingest_sales(spark, folder, target, files)
     return read_ingested_sales(spark, target)
 
 
 def store_totals_stream(spark, input_dir):
     """Per-store running totals kept by the sales stream; returns the latest totals."""
-    from salesflow.streaming.ingest import StreamTarget, ingest_sales, read_store_totals
+    from salesflow.streaming.ingest import StreamTarget, ingest_sales, read_store_totals, stored_sales
 
     target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
-    ingest_sales(spark, input_dir, target, SALES_FILES)
+    folder, files = stored_sales(spark, input_dir)
+    ingest_sales(spark, folder, target, files)
     return read_store_totals(spark, StreamTarget(target))
 
 
 def wide_stream_refresh(spark, input_dir):
     """Keep a wide table current from the sales stream; returns the stored wide table."""
+    from salesflow.streaming.ingest import stored_sales
     from salesflow.streaming.refresh import read_wide, refresh_wide
 
     target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
-    refresh_wide(spark, input_dir, input_dir, target, SALES_FILES)
+    folder, files = stored_sales(spark, input_dir)
+    refresh_wide(spark, folder, input_dir, target, files)
     return read_wide(spark, target)
 
 

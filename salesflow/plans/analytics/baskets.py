@@ -86,7 +86,7 @@ def store_avg_ticket_once(wide: DataFrame) -> DataFrame:
 STORE_AVG_TICKET_ONCE_SQL = over_wide(f"""
 SELECT store_nbr, total_sales, total_transactions, {round2("total_sales / total_transactions")} AS avg_ticket
 FROM (SELECT store_nbr, CAST(SUM(s) AS DOUBLE) AS total_sales, {dsum("transactions")} AS total_transactions
-      FROM (SELECT store_nbr, date, transactions, SUM(CAST(sales AS DECIMAL(38,6))) AS s
+      FROM (SELECT store_nbr, date, transactions, SUM(CAST(sales AS DECIMAL(38,12))) AS s
             FROM wide GROUP BY store_nbr, date, transactions)
       GROUP BY store_nbr)
 WHERE total_transactions > 0 ORDER BY avg_ticket DESC, store_nbr

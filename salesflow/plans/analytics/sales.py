@@ -32,7 +32,7 @@ def family_sales_share(wide: DataFrame) -> DataFrame:
 FAMILY_SALES_SHARE_SQL = over_wide(f"""
 SELECT family, total_sales,
        {round2("total_sales / NULLIF(CAST(SUM(t) OVER () AS DOUBLE), 0) * 100")} AS share_pct
-FROM (SELECT family, SUM(CAST(sales AS DECIMAL(38,6))) AS t, CAST(SUM(CAST(sales AS DECIMAL(38,6))) AS DOUBLE) AS total_sales
+FROM (SELECT family, SUM(CAST(sales AS DECIMAL(38,12))) AS t, CAST(SUM(CAST(sales AS DECIMAL(38,12))) AS DOUBLE) AS total_sales
       FROM wide GROUP BY family)
 ORDER BY total_sales DESC, family
 """)

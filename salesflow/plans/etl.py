@@ -23,7 +23,6 @@ tables' cleaning; the wide table and the quality report) are submitted side by s
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -56,8 +55,8 @@ from salesflow.schemas import (
     STORES,
     WIDE_COLUMNS,
 )
-from salesflow.session import work_dir
-from salesflow.sources.catalog import load_raw_catalog
+from salesflow.session import list_files, work_dir
+from salesflow.sources.catalog import load_raw_catalog, table_path
 
 if TYPE_CHECKING:
     from salesflow.sinks.jdbc import JdbcTarget
@@ -290,7 +289,7 @@ def write_validated_wide(joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
     during the write of ``fill_constants(joined)``, so validation costs no pass of its own.
     Rows can only be equal if their ids are, so exact repeats are looked for only among rows
     sharing an id (usually none).  Only if validation finds oil or sales gaps or repeats is the
-    table written again with those steps.  Returns the written table and the validation row,
+    table written again with those steps, to the same path.  Returns the written table and the validation row,
     equal to :func:`validate_table` of ``joined``.
     """
     cols = list(joined.columns)
@@ -315,7 +314,7 @@ def write_validated_wide(joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
         n_rows=n_rows, n_columns=len(cols), n_duplicates=n_dup, min_date=m["_min"], max_date=m["_max"], nulls=entries,
     )
     if wide_needs_write(validation):
-        wide = materialize(finalize_wide(joined, validation), f"{path.rstrip('/')}_final")
+        wide = materialize(finalize_wide(joined, validation), path)
     return wide, validation
 
 
@@ -387,8 +386,7 @@ def run_etl(
     report_path = done["report"]
     prepared_run = Prepared(raw, stages, joined, validation, wide, f"{out}/_stages")
     exported = replace_jdbc_table(prepared_run.wide, export, export_table) if export is not None else None
-    final_path = wide_path if not wide_needs_write(prepared_run.validation) else f"{wide_path}_final"
-    return EtlResult(prepared_run, final_path, report_path, exported)
+    return EtlResult(prepared_run, wide_path, report_path, exported)
 
 
 _PREPARED: dict[tuple, Prepared] = {}
@@ -396,14 +394,10 @@ _PREPARED_LOCK = threading.Lock()
 
 
 def _input_signature(input_dir: str, fmt: str) -> str:
-    parts = [os.path.abspath(input_dir) if "://" not in input_dir else input_dir, fmt]
+    """Changes whenever a file of an input table changes, wherever the tables are stored."""
+    spark, parts = SparkSession.active(), [input_dir, fmt]
     for name in RAW_SCHEMAS:
-        path = f"{input_dir.rstrip('/')}/{name}.{fmt}"
-        try:
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(name)
+        parts.append(f"{name}:{list_files(spark, table_path(input_dir, name, fmt))}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

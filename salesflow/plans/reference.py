@@ -30,11 +30,11 @@ FROM holiday_events
 
 # Exact sum and mean as the Spark side computes them: in decimal, then to double.
 def dsum(expr: str) -> str:
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,6))) AS DOUBLE)"
+    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,12))) AS DOUBLE)"
 
 
 def dmean(expr: str) -> str:
-    return f"(CAST(SUM(CAST({expr} AS DECIMAL(38,6))) AS DOUBLE) / NULLIF(COUNT({expr}), 0))"
+    return f"(CAST(SUM(CAST({expr} AS DECIMAL(38,12))) AS DOUBLE) / NULLIF(COUNT({expr}), 0))"
 
 
 def round2(expr: str) -> str:

@@ -53,9 +53,16 @@ def row_counts(results: dict[str, DataFrame], name_col: str = "analysis") -> Dat
     ])
 
 
-def analysis_suite(wide: DataFrame, holiday_dates: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Every analysis result by name, with a frame of (analysis, n_rows)."""
-    results = analysis_results(wide, holiday_dates)
+def analysis_suite(
+    wide: DataFrame, holiday_dates: DataFrame, folder: str
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every analysis result by name, computed and written to ``folder``, and a frame of (analysis, n_rows)."""
+    from salesflow.plans.etl import run_concurrently
+
+    results = run_concurrently({
+        name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}"))
+        for name, df in analysis_results(wide, holiday_dates).items()
+    })
     return results, row_counts(results)
 
 

@@ -137,7 +137,7 @@ SELECT DISTINCT id, {_parse()} AS date, store_nbr, family, sales, onpromotion FR
 
 STORE_TOTALS_STREAM_SQL = """
 SELECT store_nbr,
-       CASE WHEN count(sales) > 0 THEN CAST(SUM(CAST(sales AS DECIMAL(38,6))) AS DOUBLE) END AS total_sales,
+       CASE WHEN count(sales) > 0 THEN CAST(SUM(CAST(sales AS DECIMAL(38,12))) AS DOUBLE) END AS total_sales,
        count(*) AS n_rows
 FROM (SELECT DISTINCT * FROM daily_sales) GROUP BY store_nbr
 """

@@ -52,6 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]] | None:
+    """(name, size, modification time) of a file or of a folder's entries, on any file system; None if absent."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        return None
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(at))
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work root (next to the session's checkpoints)."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,20 +35,12 @@ def report_document(report: DataFrame, tables: dict[str, DataFrame] | None = Non
 
 
 def write_json_document(spark: SparkSession, doc: dict, path: str) -> str:
-    """Save ``doc`` as indented UTF-8 JSON at ``path`` (a local file or a one-file folder).
-
-    Local paths get a plain file; other file systems get a folder holding one text part, written
-    through Spark so any Hadoop file system works.
-    """
+    """Save ``doc`` as one indented UTF-8 JSON file at ``path``, on whatever file system the path names."""
     text = json.dumps(doc, indent=4, ensure_ascii=False, default=str)
-    scheme = urlparse(path).scheme
-    if scheme in ("", "file"):
-        local = urlparse(path).path if scheme == "file" else path
-        os.makedirs(os.path.dirname(os.path.abspath(local)), exist_ok=True)
-        tmp = f"{local}.partial"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, local)
-        return local
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(at, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
     return path

@@ -23,16 +23,17 @@ class JdbcTarget:
 def replace_jdbc_table(df: DataFrame, target: JdbcTarget, table: str) -> int:
     """Replace ``table`` with the rows of ``df``; returns the number of rows written.
 
-    The frame is written with at most ``max_connections`` partitions; the count is read back
-    from the database, so it reflects what was stored.
+    At most ``max_connections`` tasks write at a time.  It is an error if the database
+    then holds another number of rows than the frame.
     """
     props = dict(target.properties)
     props.setdefault("batchsize", str(target.batch_size))
     props.setdefault("numPartitions", str(target.max_connections))
-    parts = df.rdd.getNumPartitions()
-    out = df.coalesce(target.max_connections) if parts > target.max_connections else df
-    out.write.jdbc(target.url, table, mode="overwrite", properties=props)
-    return count_jdbc_rows(df.sparkSession, target, table)
+    df.write.jdbc(target.url, table, mode="overwrite", properties=props)
+    stored, expected = count_jdbc_rows(df.sparkSession, target, table), df.count()
+    if stored != expected:
+        raise RuntimeError(f"{table}: {expected} rows were written, but {stored} are stored")
+    return stored
 
 
 def count_jdbc_rows(spark: SparkSession, target: JdbcTarget, table: str) -> int:

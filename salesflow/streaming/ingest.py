@@ -30,6 +30,8 @@ from salesflow.operators.cleaning import standardize_dates
 from pyspark.sql import types as T
 
 from salesflow.schemas import DAILY_SALES, RAW_SCHEMAS
+from salesflow.session import list_files
+from salesflow.sources.catalog import table_path
 
 EPOCH = "_epoch"
 MONTH = "_month"
@@ -47,13 +49,17 @@ def _month(date_col: str = "date"):
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """Folder layout of a streaming target."""
+    """Folder layout of a streaming target.
+
+    Each stream numbers its own batches, so each has a sales table of its own.
+    """
 
     root: str
+    sales_table: str = "sales"
 
     @property
     def sales(self) -> str:
-        return f"{self.root.rstrip('/')}/sales"
+        return f"{self.root.rstrip('/')}/{self.sales_table}"
 
     @property
     def totals(self) -> str:
@@ -80,6 +86,16 @@ def sales_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.pa
     return reader.parquet(source_dir)
 
 
+def stored_sales(spark: SparkSession, input_dir: str) -> tuple[str, str]:
+    """(folder, file pattern) by which a stream reads a folder's sales table: one file, or a folder of part files."""
+    path = table_path(input_dir, DAILY_SALES, "parquet")
+    entries = list_files(spark, path)
+    if entries is None:
+        raise FileNotFoundError(path)
+    folder, name = path.rsplit("/", 1)
+    return (folder, name) if [e[0] for e in entries] == [name] else (path, "*")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

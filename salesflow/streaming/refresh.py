@@ -115,7 +115,7 @@ def refresh_wide(
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Ingest arriving sales files and keep ``target_dir/wide`` equal to the ETL's wide table."""
-    target = StreamTarget(target_dir)
+    target = StreamTarget(target_dir, "wide_sales")
     lookups = clean_lookups(spark, lookups_dir, f"{target_dir.rstrip('/')}/lookups", fmt)
 
     def handle(batch: DataFrame, epoch: int) -> None:
