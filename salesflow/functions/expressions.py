@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 # Scale used when summing doubles exactly, so that sums do not depend on how rows are split into
 # partitions.  Amounts carry at most three decimals; interpolated prices keep all digits that matter.
 SUM_SCALE = 12
-_SUM_TYPE = T.DecimalType(38, SUM_SCALE)
+SUM_TYPE = T.DecimalType(38, SUM_SCALE)
 
 # Year-month-day text with optional zero padding: four-digit year, one or two digit month and day.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -47,7 +47,7 @@ def round_half_away(c: str | Column, digits: int = 2) -> Column:
 
 def decimal_sum(c: str | Column) -> Column:
     """Exact decimal sum of a numeric column (null if it has no values)."""
-    return F.sum(col_of(c).cast(_SUM_TYPE))
+    return F.sum(col_of(c).cast(SUM_TYPE))
 
 
 def exact_sum(c: str | Column) -> Column:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from salesflow.functions.stats import exact_medians, modes
 from salesflow.operators import cleaning, quality, timeseries
 from salesflow.operators.encoding import encode_categoricals as _encode
-from salesflow.plans import etl
-from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales
+from salesflow.plans import etl, upsert
+from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales, stores
+from salesflow.plans.checks import cross_table_check as _cross_table_check
+from salesflow.plans.forecast import backtest_and_forecast
 from salesflow.plans.suite import analysis_suite as _suite
 from salesflow.plans.suite import publish_marts as _publish
 from salesflow.schemas import (
@@ -31,7 +33,8 @@ from salesflow.schemas import (
     TABLE_NAMES,
 )
 from salesflow.session import work_dir
-from salesflow.sinks.files import report_document, write_json_document
+from salesflow.sinks.files import replace_table, report_document, write_json_document
+from salesflow.sources import exports
 from salesflow.sources.catalog import catalog_sizes, load_raw_catalog, read_table, table_path
 
 
@@ -106,6 +109,30 @@ def encode_categoricals(spark: SparkSession, input_dir: str) -> DataFrame:
     return _encode(load_raw_catalog(spark, input_dir))
 
 
+def cross_table_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether the raw tables fit together; what fails is listed in a table under the work folder."""
+    failures = work_dir(spark, "checks", uuid.uuid4().hex[:12])
+    return _cross_table_check(load_raw_catalog(spark, input_dir), failures)
+
+
+def _export_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(input_dir, "csv_exports"))
+
+
+def csv_catalog_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Files, columns, good and malformed rows of each table delivered as CSV; malformed lines are kept apart."""
+    lines = _export_lines(spark, input_dir)
+    replace_table(exports.bad_lines(lines), work_dir(spark, "exports", uuid.uuid4().hex[:12], "bad_lines"))
+    return exports.export_sizes(lines)
+
+
+def etl_from_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The wide table made of the CSV exports alone; malformed lines are stored beside it."""
+    lines, out = _export_lines(spark, input_dir), output_dir or work_dir(spark, "exports", uuid.uuid4().hex[:12])
+    replace_table(exports.bad_lines(lines), f"{out}/bad_lines")
+    return etl.run_etl(spark, input_dir, out, raw=exports.export_catalog(lines)).prepared.wide
+
+
 # --- cleaning ----------------------------------------------------------------------------------
 
 def standardize_dates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -429,6 +456,34 @@ def publish_marts(spark, input_dir, folder: str | None = None):
     return _publish(_wide(spark, input_dir), _holiday_dates(spark, input_dir), folder=target)
 
 
+def holiday_scope_effects(spark, input_dir):
+    """Sales on national, regional and local holidays where they apply, against ordinary days."""
+    return holidays.holiday_scope_effects(_wide(spark, input_dir), etl.prepared(spark, input_dir).cleaned[HOLIDAY_EVENTS])
+
+
+def store_peer_benchmark(spark, input_dir):
+    """Per store and family, mean sales against the other stores of the cluster."""
+    return stores.store_peer_benchmark(_wide(spark, input_dir))
+
+
+def sales_dashboard_cube(spark, input_dir, folder: str | None = None):
+    """Sales totals at every level of time, place and family, as written for dashboards."""
+    target = folder or work_dir(spark, "cube", etl._input_signature(input_dir, "parquet"))
+    return replace_table(stores.sales_cube(_wide(spark, input_dir)), target)
+
+
+def restatement_impact(spark, input_dir):
+    """Per month, recorded sales that a later restatement replaces."""
+    return upsert.restatement_impact(_raw(spark, input_dir, DAILY_SALES))
+
+
+def sales_forecast(spark, input_dir, folder: str | None = None):
+    """Forecasts for the last sixteen known days beside the actual sales; the days ahead are written to the folder."""
+    keyed = upsert.latest_per_key(upsert.complete_sales(_raw(spark, input_dir, DAILY_SALES)))
+    target = folder or work_dir(spark, "forecast", uuid.uuid4().hex[:12])
+    return backtest_and_forecast(replace_table(keyed, f"{target}/sales"), target)
+
+
 # --- incremental loads ---------------------------------------------------------------------------
 
 def sales_stream_ingest(spark, input_dir):
@@ -464,7 +519,16 @@ def wide_stream_refresh(spark, input_dir):
 
 def sales_upsert_by_key(spark, input_dir):
     """Merge the whole sales table into a fresh keyed table (latest restatement per key)."""
-    from salesflow.plans.upsert import upsert_sales
-
     target = work_dir(spark, "merge", uuid.uuid4().hex[:12])
-    return upsert_sales(_raw(spark, input_dir, DAILY_SALES), f"{target}/sales_by_key", f"{target}/quarantine")
+    return upsert.upsert_sales(_raw(spark, input_dir, DAILY_SALES), f"{target}/sales_by_key", f"{target}/quarantine")
+
+
+def csv_delivery_ledger(spark, input_dir):
+    """Per delivered CSV file the new, already delivered and malformed rows, kept by a stream of lines."""
+    from salesflow.streaming.deliveries import follow_deliveries, read_ledger
+    from salesflow.streaming.ingest import stored_sales
+
+    target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
+    folder, files = stored_sales(spark, input_dir, "csv_exports")
+    follow_deliveries(spark, folder, target, files)
+    return read_ledger(spark, target)

@@ -3,17 +3,25 @@
 A national holiday date is a date on which the event calendar has a row with type 'Holiday'
 and locale 'National'; transferred holidays still count on their own date, and the other event
 types do not.  The whole calendar counts, not just the first event joined into the wide table.
-The calendar is bounded by the number of days it covers, so its date list is broadcast (after a
-size check) and the sales never shuffle for it.
+The calendar is bounded by the number of days it covers, so its date list is broadcast and the
+sales never shuffle for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import change_pct, decimal_sum, exact_mean, exact_sum, round_half_away, safe_div
-from salesflow.operators.joins import event_dates, event_window_join, flag_event_dates
+from salesflow.functions.expressions import (
+    change_pct,
+    decimal_sum,
+    exact_mean,
+    exact_sum,
+    pct_change_expr,
+    round_half_away,
+    safe_div,
+)
+from salesflow.operators.joins import event_dates, event_window_join, flag_event_dates, join_calendar_lookup
 from salesflow.plans.reference import PARSED_HOLIDAYS_SQL, dmean, dsum, over_wide, round2
 
 
@@ -170,3 +178,55 @@ HOLIDAY_FAMILY_MEANS_SQL = over_wide(f"""
 SELECT family, h.date IS NOT NULL AS is_holiday, {dmean("sales")} AS avg_sales
 FROM wide w LEFT JOIN holidays h ON w.date = h.date GROUP BY 1, 2
 """, holidays=True)
+
+
+def holiday_scope_effects(wide: DataFrame, events: DataFrame) -> DataFrame:
+    """Sales under national, regional and local holidays, each only where it applies, against ordinary days.
+
+    Returns scope, n_rows, total_sales, avg_sales and change_pct over the mean of scope 'None', the
+    rows that no holiday covers.  A row under several scopes counts in each.  Sales are first summed
+    per day and place, so the calendar meets that small table and not the sales.
+    """
+    public = events.where(F.col("type") == "Holiday")
+    per_place = wide.groupBy("date", "state", "city").agg(
+        decimal_sum("sales").alias("_sum"), F.count("sales").alias("_known"), F.count(F.lit(1)).alias("_rows")
+    )
+    scopes = {"National": ["date"], "Regional": ["date", "state"], "Local": ["date", "city"]}
+    for scope, keys in scopes.items():
+        place = [F.col("locale_name").alias(k) for k in keys[1:]]
+        days = public.where(F.col("locale") == scope).select("date", *place).distinct()
+        per_place = join_calendar_lookup(per_place, days.withColumn(scope, F.lit(scope)), keys)
+    found = F.array_compact(F.array(*scopes))
+    named = per_place.withColumn("scope", F.explode(F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("None")))))
+    totals = named.groupBy("scope").agg(
+        F.sum("_rows").alias("n_rows"), F.sum("_sum").cast("double").alias("total_sales"),
+        safe_div(F.sum("_sum").cast("double"), F.sum("_known")).alias("avg_sales"),
+    )
+    normal = F.max(F.when(F.col("scope") == "None", F.col("avg_sales"))).over(Window.partitionBy())
+    change = F.when(F.col("scope") != "None", pct_change_expr("avg_sales", F.col("_normal")) * 100)
+    return totals.withColumn("_normal", normal).select("scope", "n_rows", "total_sales", "avg_sales", change.alias("change_pct"))
+
+
+# The holiday rows of the cleaned calendar, with the place each applies to.
+_SCOPES = """
+e AS (SELECT DISTINCT coalesce(date, (SELECT date FROM (
+              SELECT date, count(*) AS n FROM (SELECT DISTINCT * FROM parsed) WHERE date IS NOT NULL GROUP BY date)
+          ORDER BY n DESC, date LIMIT 1)) AS date, locale, locale_name
+      FROM (SELECT DISTINCT * FROM parsed) WHERE type = 'Holiday'),
+s AS (SELECT 'National' AS scope, sales FROM wide w WHERE EXISTS (
+          SELECT 1 FROM e WHERE e.date = w.date AND locale = 'National')
+      UNION ALL SELECT 'Regional', sales FROM wide w WHERE EXISTS (
+          SELECT 1 FROM e WHERE e.date = w.date AND locale = 'Regional' AND e.locale_name = w.state)
+      UNION ALL SELECT 'Local', sales FROM wide w WHERE EXISTS (
+          SELECT 1 FROM e WHERE e.date = w.date AND locale = 'Local' AND e.locale_name = w.city)
+      UNION ALL SELECT 'None', sales FROM wide w WHERE NOT EXISTS (
+          SELECT 1 FROM e WHERE e.date = w.date AND (locale = 'National'
+              OR (locale = 'Regional' AND e.locale_name = w.state) OR (locale = 'Local' AND e.locale_name = w.city)))),
+g AS (SELECT scope, count(*) AS n_rows, {total} AS total_sales, {mean} AS avg_sales FROM s GROUP BY scope)
+""".format(total=dsum("sales"), mean=dmean("sales"))
+
+HOLIDAY_SCOPE_EFFECTS_SQL = over_wide("""
+SELECT scope, n_rows, total_sales, avg_sales, CASE WHEN scope <> 'None' THEN
+       (avg_sales - (SELECT avg_sales FROM g WHERE scope = 'None')) / NULLIF((SELECT avg_sales FROM g WHERE scope = 'None'), 0) * 100 END AS change_pct
+FROM g
+""", holidays=True, ctes=_SCOPES)

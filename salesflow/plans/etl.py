@@ -360,12 +360,14 @@ def run_etl(
     fmt: str = "parquet",
     approximate: bool = False,
     export_table: str = "ventas_limpia",
+    raw: dict[str, DataFrame] | None = None,
 ) -> EtlResult:
     """The whole ETL job: clean, join, validate, finish, then publish.
 
     Writes ``output_dir/wide`` (Parquet) and ``output_dir/quality_report.json`` (the cleaned
     tables' profile), replacing earlier output, and replaces the database table when a JDBC
-    target is given.  A rerun after a failure starts over and replaces everything.
+    target is given.  A rerun after a failure starts over and replaces everything.  ``raw`` gives the
+    five raw tables where they are not read from ``input_dir``.
     """
     from salesflow.operators.quality import quality_report
     from salesflow.sinks.files import report_document, write_json_document
@@ -373,7 +375,7 @@ def run_etl(
 
     out = output_dir.rstrip("/")
     wide_path = f"{out}/wide"
-    raw = load_raw_catalog(spark, input_dir, fmt)
+    raw = raw or load_raw_catalog(spark, input_dir, fmt)
     stages = clean_stages(raw, f"{out}/_stages/stages", approximate)
     joined = unify_star(stages.cleaned)
     done = run_concurrently({

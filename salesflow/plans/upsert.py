@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import parse_date_text
+from salesflow.functions.expressions import SUM_TYPE, parse_date_text
 from salesflow.operators.cleaning import standardize_dates
+from salesflow.plans.reference import dsum
 from salesflow.streaming.ingest import SALES_COLUMNS, _exists
 
 KEY = ["date", "store_nbr", "family"]
@@ -56,15 +57,19 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def complete_sales(raw: DataFrame) -> DataFrame:
+    """Raw sales with parsed dates, without rows that lack a date, store or family."""
+    parsed = standardize_dates(raw.select(*SALES_COLUMNS))
+    return parsed.where(F.col("date").isNotNull() & F.col("store_nbr").isNotNull() & F.col("family").isNotNull())
+
+
 def upsert_sales(updates: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge ``updates`` (raw daily sales) into the keyed table; returns the new table."""
     spark = updates.sparkSession
     raw = updates.select(*SALES_COLUMNS)
-    parsed = standardize_dates(raw)
-    complete = F.col("date").isNotNull() & F.col("store_nbr").isNotNull() & F.col("family").isNotNull()
     raw_complete = parse_date_text("date").isNotNull() & F.col("store_nbr").isNotNull() & F.col("family").isNotNull()
     current = read_snapshot(spark, table_path)
-    merged = parsed.where(complete)
+    merged = complete_sales(raw)
     if current is not None:
         merged = current.unionByName(merged)
     result = latest_per_key(merged)
@@ -76,3 +81,35 @@ def upsert_sales(updates: DataFrame, table_path: str, quarantine_path: str) -> D
     qsnap = (_snapshots(spark, quarantine_path) or [0])[-1] + 1
     q.dropDuplicates().write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/snapshot={qsnap}")
     return read_snapshot(spark, table_path)
+
+
+def restatement_impact(raw: DataFrame) -> DataFrame:
+    """How much of each month's recorded sales comes from rows that a later restatement replaces.
+
+    Rows of one date, store and family are versions of one sale, the one with the highest id being
+    the latest.  Returns year, month, n_sales, n_restated, latest_sales and superseded_sales.
+    """
+    amount = F.coalesce(F.col("sales").cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))
+    versions = complete_sales(raw).dropDuplicates().withColumn("amount", amount).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.max_by("amount", F.struct("id", "amount")).alias("latest")
+    )
+    return versions.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_sales"), F.count_if(F.col("n") > 1).alias("n_restated"),
+        F.sum("latest").cast("double").alias("latest_sales"),
+        F.sum(F.col("total") - F.col("latest")).cast("double").alias("superseded_sales"),
+    )
+
+
+RESTATEMENT_IMPACT_SQL = f"""
+WITH s AS (SELECT DISTINCT * REPLACE (CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                                      THEN try_strptime(date, '%Y-%m-%d')::DATE END AS date) FROM daily_sales),
+v AS (SELECT date, coalesce(sales, 0) AS sales, count(*) OVER k AS n,
+             row_number() OVER (k ORDER BY id DESC, coalesce(sales, 0) DESC) AS r
+      FROM s WHERE date IS NOT NULL AND store_nbr IS NOT NULL AND family IS NOT NULL
+      WINDOW k AS (PARTITION BY date, store_nbr, family))
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) FILTER (WHERE r = 1) AS n_sales, count(*) FILTER (WHERE r = 1 AND n > 1) AS n_restated,
+       {dsum("CASE WHEN r = 1 THEN sales ELSE 0 END")} AS latest_sales,
+       {dsum("CASE WHEN r > 1 THEN sales ELSE 0 END")} AS superseded_sales
+FROM v GROUP BY 1, 2
+"""

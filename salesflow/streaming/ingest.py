@@ -86,9 +86,9 @@ def sales_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.pa
     return reader.parquet(source_dir)
 
 
-def stored_sales(spark: SparkSession, input_dir: str) -> tuple[str, str]:
-    """(folder, file pattern) by which a stream reads a folder's sales table: one file, or a folder of part files."""
-    path = table_path(input_dir, DAILY_SALES, "parquet")
+def stored_sales(spark: SparkSession, input_dir: str, table: str = DAILY_SALES) -> tuple[str, str]:
+    """(folder, file pattern) by which a stream reads a stored table: one file, or a folder of part files."""
+    path = table_path(input_dir, table, "parquet")
     entries = list_files(spark, path)
     if entries is None:
         raise FileNotFoundError(path)

@@ -3,8 +3,8 @@
 import pytest
 
 from salesflow import jobs, reference_sql
-from salesflow.plans import reference, suite
-from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales
+from salesflow.plans import checks, reference, suite, upsert
+from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales, stores
 
 from .helpers import assert_rows_match, data_dir, duck
 
@@ -68,6 +68,11 @@ CASES = {
     "publish_marts": (jobs.publish_marts, suite.PUBLISH_MARTS_SQL),
     "sales_stream_ingest": (jobs.sales_stream_ingest, reference_sql.SALES_STREAM_INGEST_SQL),
     "store_totals_stream": (jobs.store_totals_stream, reference_sql.STORE_TOTALS_STREAM_SQL),
+    "holiday_scope_effects": (jobs.holiday_scope_effects, holidays.HOLIDAY_SCOPE_EFFECTS_SQL),
+    "store_peer_benchmark": (jobs.store_peer_benchmark, stores.STORE_PEER_BENCHMARK_SQL),
+    "sales_dashboard_cube": (jobs.sales_dashboard_cube, stores.SALES_CUBE_SQL),
+    "restatement_impact": (jobs.restatement_impact, upsert.RESTATEMENT_IMPACT_SQL),
+    "cross_table_check": (jobs.cross_table_check, checks.CROSS_TABLE_CHECK_SQL),
     "sales_upsert_by_key": (jobs.sales_upsert_by_key, reference_sql.SALES_UPSERT_BY_KEY_SQL),
 }
 
