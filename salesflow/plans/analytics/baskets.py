@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import decimal_sum, exact_sum, pearson, round_half_away, safe_div
+from salesflow.functions.expressions import decimal_sum, pearson, round_half_away, safe_div
+from salesflow.functions.measures import total
 from salesflow.operators.ranking import extremes
 from salesflow.plans.reference import dsum, over_wide, round2
 
@@ -17,7 +18,8 @@ def store_sales_transactions(wide: DataFrame) -> DataFrame:
     repeats it; :func:`store_avg_ticket_once` counts each store-day once instead.
     """
     return wide.groupBy("store_nbr").agg(
-        exact_sum("sales").alias("total_sales"), exact_sum("transactions").alias("total_transactions")
+        total(wide, "sales").cast("double").alias("total_sales"),
+        total(wide, "transactions").cast("double").alias("total_transactions"),
     )
 
 

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from salesflow.functions.expressions import (
     change_pct,
     decimal_sum,
-    exact_mean,
-    exact_sum,
     pct_change_expr,
     round_half_away,
     safe_div,
 )
+from salesflow.functions.measures import mean, n_rows, total
 from salesflow.operators.joins import event_dates, event_window_join, flag_event_dates, join_calendar_lookup
 from salesflow.plans.reference import PARSED_HOLIDAYS_SQL, dmean, dsum, over_wide, round2
 
@@ -52,11 +51,11 @@ SELECT id, w.date, sales, h.date IS NOT NULL AS is_holiday FROM wide w LEFT JOIN
 
 def holiday_vs_normal(wide: DataFrame, holidays: DataFrame) -> DataFrame:
     """is_holiday, total_sales and avg_sales (2 dp) and n_rows on national holidays and other days."""
-    flagged = flag_event_dates(wide.select("date", "sales"), holidays, "is_holiday")
+    flagged = flag_event_dates(wide, holidays, "is_holiday")
     return flagged.groupBy("is_holiday").agg(
-        round_half_away(exact_sum("sales")).alias("total_sales"),
-        round_half_away(exact_mean("sales")).alias("avg_sales"),
-        F.count(F.lit(1)).alias("n_rows"),
+        round_half_away(total(wide, "sales").cast("double")).alias("total_sales"),
+        round_half_away(mean(wide, "sales")).alias("avg_sales"),
+        n_rows(wide).alias("n_rows"),
     )
 
 
@@ -87,7 +86,7 @@ def holiday_window_profile(wide: DataFrame, holidays: DataFrame, days: int = 3)
     join multiplies that small table rather than the fact; a sale near two holidays counts once
     per holiday.
     """
-    per_day = wide.groupBy("date", "family").agg(decimal_sum("sales").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    per_day = wide.groupBy("date", "family").agg(total(wide, "sales").alias("_sum"), n_rows(wide).alias("_n"))
     pairs = event_window_join(per_day, holidays, days)
     return (
         pairs.groupBy("family", "day_offset")
@@ -104,19 +103,11 @@ GROUP BY 1, 2 ORDER BY 1, 2
 
 
 def _family_sides(wide: DataFrame, holidays: DataFrame) -> DataFrame:
-    flagged = flag_event_dates(wide.select("date", "family", "sales"), holidays, "is_holiday")
+    flagged = flag_event_dates(wide, holidays, "is_holiday")
     on, off = F.col("is_holiday"), ~F.col("is_holiday")
     return flagged.groupBy("family").agg(
-        decimal_sum(F.when(on, F.col("sales"))).alias("_hs"),
-        F.count(F.when(on, F.col("sales"))).alias("_hn"),
-        F.count_if(on).alias("_hr"),
-        decimal_sum(F.when(off, F.col("sales"))).alias("_ns"),
-        F.count(F.when(off, F.col("sales"))).alias("_nn"),
-        F.count_if(off).alias("_nr"),
-    ).select(
-        "family", "_hr", "_nr",
-        safe_div(F.col("_hs").cast("double"), F.col("_hn")).alias("_hm"),
-        safe_div(F.col("_ns").cast("double"), F.col("_nn")).alias("_nm"),
+        n_rows(wide, on).alias("_hr"), n_rows(wide, off).alias("_nr"),
+        mean(wide, "sales", on).alias("_hm"), mean(wide, "sales", off).alias("_nm"),
     )
 
 
@@ -170,8 +161,8 @@ WHERE hr > 0 AND nr > 0 ORDER BY change_pct DESC NULLS LAST, family
 
 def holiday_family_means(wide: DataFrame, holidays: DataFrame) -> DataFrame:
     """family, is_holiday and the unrounded mean of sales on each side that occurs."""
-    flagged = flag_event_dates(wide.select("date", "family", "sales"), holidays, "is_holiday")
-    return flagged.groupBy("family", "is_holiday").agg(exact_mean("sales").alias("avg_sales"))
+    flagged = flag_event_dates(wide, holidays, "is_holiday")
+    return flagged.groupBy("family", "is_holiday").agg(mean(wide, "sales").alias("avg_sales"))
 
 
 HOLIDAY_FAMILY_MEANS_SQL = over_wide(f"""

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import exact_mean, exact_sum, pct_change_expr, pearson
+from salesflow.functions.expressions import pct_change_expr, pearson
+from salesflow.functions.measures import mean, total
 from salesflow.plans.reference import dmean, dsum, over_wide
 
 ANALYSIS_YEARS = (2015, 2016)
@@ -27,7 +28,7 @@ def monthly_sales_oil(wide: DataFrame) -> DataFrame:
     """year, month, total_sales and avg_oil_price over the month's fact rows, unrounded."""
     return (
         wide.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(exact_sum("sales").alias("total_sales"), exact_mean("dcoilwtico").alias("avg_oil_price"))
+        .agg(total(wide, "sales").cast("double").alias("total_sales"), mean(wide, "dcoilwtico").alias("avg_oil_price"))
         .orderBy("year", "month")
     )
 
@@ -112,7 +113,7 @@ def city_monthly_oil(wide: DataFrame, years: tuple[int, int] = ANALYSIS_YEARS) -
     return (
         _years(wide, years)
         .groupBy("city", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(exact_sum("sales").alias("total_sales"), exact_mean("dcoilwtico").alias("avg_oil_price"))
+        .agg(total(wide, "sales").cast("double").alias("total_sales"), mean(wide, "dcoilwtico").alias("avg_oil_price"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.expressions import change_pct, exact_mean, promo_label, round_half_away
+from salesflow.functions.measures import mean
 from salesflow.operators.ranking import top_k
 from salesflow.plans.reference import dmean, over_wide, round2
 
@@ -16,10 +17,10 @@ WITHOUT_PROMO = "Sin promoción"
 
 def promo_comparison(wide: DataFrame, with_label: str = WITH_PROMO, without_label: str = WITHOUT_PROMO) -> DataFrame:
     """family, promo_status and avg_sales (2 dp), sorted by family then status."""
-    labelled = wide.select("family", "sales", promo_label("onpromotion", with_label, without_label).alias("promo_status"))
+    labelled = wide.withColumn("promo_status", promo_label("onpromotion", with_label, without_label))
     return (
         labelled.groupBy("family", "promo_status")
-        .agg(round_half_away(exact_mean("sales")).alias("avg_sales"))
+        .agg(round_half_away(mean(wide, "sales")).alias("avg_sales"))
         .orderBy(F.col("family").asc_nulls_last(), "promo_status")
     )
 

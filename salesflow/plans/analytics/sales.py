@@ -1,6 +1,7 @@
 """Sales mix, store rankings, regional averages and the calendar trend.
 
-All take the finished wide table (one row per sale) and group it; means are per fact row.
+All take the finished wide table (one row per sale) and group it; means are per fact row.  The
+published ones also take a rollup of it (:mod:`salesflow.functions.measures`).
 Totals are exact decimal sums, so they do not change with partitioning.
 """
 
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import decimal_sum, exact_mean, exact_sum, round_half_away, safe_div
+from salesflow.functions.expressions import exact_mean, exact_sum, round_half_away, safe_div
+from salesflow.functions.measures import mean, total
 from salesflow.operators.ranking import extremes
 from salesflow.plans.reference import dmean, dsum, over_wide, round2
 
@@ -20,7 +22,7 @@ def family_sales_share(wide: DataFrame) -> DataFrame:
     The grand total is a window over the per-family result, one row per family, so the single
     partition it uses holds the family list, not the sales.
     """
-    per_family = wide.groupBy("family").agg(decimal_sum("sales").alias("_total"))
+    per_family = wide.groupBy("family").agg(total(wide, "sales").alias("_total"))
     grand = F.sum("_total").over(Window.partitionBy())
     return per_family.select(
         "family",
@@ -42,7 +44,7 @@ def store_sales_ranking(wide: DataFrame) -> DataFrame:
     """Every store_nbr with its total_sales, highest first, ties by store number."""
     return (
         wide.groupBy("store_nbr")
-        .agg(exact_sum("sales").alias("total_sales"))
+        .agg(total(wide, "sales").cast("double").alias("total_sales"))
         .orderBy(F.col("total_sales").desc_nulls_last(), F.col("store_nbr").asc_nulls_last())
     )
 
@@ -69,7 +71,7 @@ def city_state_avg_sales(wide: DataFrame) -> DataFrame:
     """state, city and avg_sales per fact row (2 dp), highest first; unknown stores form one group."""
     return (
         wide.groupBy("state", "city")
-        .agg(round_half_away(exact_mean("sales")).alias("avg_sales"))
+        .agg(round_half_away(mean(wide, "sales")).alias("avg_sales"))
         .orderBy(F.col("avg_sales").desc_nulls_last(), F.col("state").asc_nulls_last(), F.col("city").asc_nulls_last())
     )
 
@@ -84,7 +86,7 @@ def monthly_sales(wide: DataFrame) -> DataFrame:
     """year, month and total_sales per calendar month that has sales, in time order."""
     return (
         wide.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(exact_sum("sales").alias("total_sales"))
+        .agg(total(wide, "sales").cast("double").alias("total_sales"))
         .orderBy("year", "month")
     )
 
@@ -97,7 +99,7 @@ FROM wide GROUP BY 1, 2 ORDER BY 1, 2
 
 def annual_sales(wide: DataFrame) -> DataFrame:
     """year and total_sales, in time order."""
-    return wide.groupBy(F.year("date").alias("year")).agg(exact_sum("sales").alias("total_sales")).orderBy("year")
+    return wide.groupBy(F.year("date").alias("year")).agg(total(wide, "sales").cast("double").alias("total_sales")).orderBy("year")
 
 
 ANNUAL_SALES_SQL = over_wide(f"""

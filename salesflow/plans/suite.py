@@ -2,31 +2,67 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.measures import rollup
 from salesflow.operators.quality import union_all
 from salesflow.plans import reference
 from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales
+from salesflow.plans.etl import run_concurrently
+from salesflow.session import remove_own_folder, work_dir
 from salesflow.sinks.files import replace_table
 from salesflow.sinks.jdbc import JdbcTarget, replace_jdbc_table
 
 
-def analysis_results(wide: DataFrame, holiday_dates: DataFrame) -> dict[str, DataFrame]:
-    """The eighteen analyses by name, as lazy frames over the same wide table.
+@dataclass
+class Rollups:
+    """Sales reduced to one row per day, family and promotion status, and per day and store."""
+
+    by_family: DataFrame
+    by_store: DataFrame
+
+
+@contextmanager
+def written_rollups(wide: DataFrame) -> Iterator[Rollups]:
+    """Both rollups of ``wide`` as written tables, removed again once the results made of them are written.
+
+    Every published analysis follows from one of the two, so the wide table is read twice and not
+    once per analysis.
+    """
+    spark, promoted = wide.sparkSession, F.when(F.col("onpromotion") > 0, 1).otherwise(0).alias("onpromotion")
+    folder = work_dir(spark, "rollups", uuid.uuid4().hex)
+    tables = run_concurrently({
+        "by_family": lambda: replace_table(rollup(wide, ["date", "family", promoted]), f"{folder}/by_family"),
+        "by_store": lambda: replace_table(rollup(wide, ["date", "store_nbr", "state", "city"]), f"{folder}/by_store"),
+    })
+    try:
+        yield Rollups(**tables)
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def analysis_results(rollups: Rollups, holiday_dates: DataFrame) -> dict[str, DataFrame]:
+    """The eighteen analyses by name, as lazy frames over the two rollups.
 
     Results built on another result (uplift on the comparison, ticket on the store totals, the
     lagged correlation on the monthly changes) reuse that frame instead of restating it.
     """
+    wide, by_store = rollups.by_family, rollups.by_store
     comparison = promotions.promo_comparison(wide)
     uplift = promotions.promo_uplift(comparison)
     monthly = indicators.monthly_sales_oil(wide)
-    city_monthly = indicators.city_monthly_oil(wide)
-    totals = baskets.store_sales_transactions(wide)
+    city_monthly = indicators.city_monthly_oil(by_store)
+    totals = baskets.store_sales_transactions(by_store)
     return {
         "family_sales_share": sales.family_sales_share(wide),
-        "store_sales_ranking": sales.store_sales_ranking(wide),
-        "city_state_avg_sales": sales.city_state_avg_sales(wide),
+        "store_sales_ranking": sales.store_sales_ranking(by_store),
+        "city_state_avg_sales": sales.city_state_avg_sales(by_store),
         "monthly_sales": sales.monthly_sales(wide),
         "annual_sales": sales.annual_sales(wide),
         "holiday_vs_normal": holidays.holiday_vs_normal(wide, holiday_dates),
@@ -57,23 +93,23 @@ def analysis_suite(
     wide: DataFrame, holiday_dates: DataFrame, folder: str
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Every analysis result by name, computed and written to ``folder``, and a frame of (analysis, n_rows)."""
-    from salesflow.plans.etl import run_concurrently
-
-    results = run_concurrently({
-        name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}"))
-        for name, df in analysis_results(wide, holiday_dates).items()
-    })
+    with written_rollups(wide) as rollups:
+        results = run_concurrently({
+            name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}"))
+            for name, df in analysis_results(rollups, holiday_dates).items()
+        })
     return results, row_counts(results)
 
 
-def mart_tables(wide: DataFrame, holiday_dates: DataFrame) -> dict[str, DataFrame]:
+def mart_tables(rollups: Rollups, holiday_dates: DataFrame) -> dict[str, DataFrame]:
     """The sixteen published tables under their published names."""
+    wide, by_store = rollups.by_family, rollups.by_store
     means = holidays.holiday_family_means(wide, holiday_dates)
-    totals = baskets.store_sales_transactions(wide)
+    totals = baskets.store_sales_transactions(by_store)
     return {
         "ventas_por_familia": sales.family_sales_share(wide),
-        "ventas_por_tienda": sales.store_sales_ranking(wide),
-        "ventas_por_ciudad_provincia": sales.city_state_avg_sales(wide),
+        "ventas_por_tienda": sales.store_sales_ranking(by_store),
+        "ventas_por_ciudad_provincia": sales.city_state_avg_sales(by_store),
         "ventas_mensual": sales.monthly_sales(wide),
         "ventas_anual": sales.annual_sales(wide),
         "comparacion_feriados": holidays.holiday_vs_normal(wide, holiday_dates),
@@ -84,7 +120,7 @@ def mart_tables(wide: DataFrame, holiday_dates: DataFrame) -> dict[str, DataFram
         "ventas_promocion": promotions.promo_comparison(wide),
         "ventas_petroleo_mensual": indicators.monthly_sales_oil(wide),
         "periodo_analisis": indicators.monthly_changes(wide),
-        "ventas_ciudad_petroleo": indicators.city_monthly_oil(wide),
+        "ventas_ciudad_petroleo": indicators.city_monthly_oil(by_store),
         "ventas_transacciones_tienda": totals,
         "ticket_promedio": baskets.store_avg_ticket(totals),
     }
@@ -102,17 +138,16 @@ def publish_marts(
     """
     if (folder is None) == (jdbc is None):
         raise ValueError("give exactly one of folder or jdbc")
-    from salesflow.plans.etl import run_concurrently
-
-    tables = mart_tables(wide, holiday_dates)
-    if jdbc is not None:
-        # One table at a time: each write already uses up to ``max_connections`` connections.
-        rows = [(name, replace_jdbc_table(df, jdbc, name)) for name, df in tables.items()]
-        return wide.sparkSession.createDataFrame(rows, "table_name string, n_rows bigint")
-    # The tables are independent; their writes are submitted side by side.
-    written = run_concurrently({
-        name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}")) for name, df in tables.items()
-    })
+    with written_rollups(wide) as rollups:
+        tables = mart_tables(rollups, holiday_dates)
+        if jdbc is not None:
+            # One table at a time: each write already uses up to ``max_connections`` connections.
+            rows = [(name, replace_jdbc_table(df, jdbc, name)) for name, df in tables.items()]
+            return wide.sparkSession.createDataFrame(rows, "table_name string, n_rows bigint")
+        # The tables are independent; their writes are submitted side by side.
+        written = run_concurrently({
+            name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}")) for name, df in tables.items()
+        })
     return row_counts(written, "table_name")
 
 

@@ -67,3 +67,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         root = os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
     return "/".join([root.rstrip("/"), "salesflow", *parts])
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run and no longer needs."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
