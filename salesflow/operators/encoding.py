@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.operators.joins import join_lookup
 from salesflow.operators.quality import union_all
 
 # The categorical columns of the raw tables, as (table, column).
@@ -33,11 +32,3 @@ def encode_categoricals(tables: dict[str, DataFrame], columns=CATEGORICAL_COLUMN
     ])
     w = Window.partitionBy("column_name").orderBy("value")
     return distinct.select("column_name", "value", (F.dense_rank().over(w) - 1).cast("int").alias("code"))
-
-
-def decode_join(df: DataFrame, codes: DataFrame, table: str, column: str) -> DataFrame:
-    """Add ``<column>_code`` to ``df`` from a code table (broadcast after a size check)."""
-    lookup = codes.where(F.col("column_name") == F.lit(f"{table}.{column}")).select(
-        F.col("value").alias(column), F.col("code").alias(f"{column}_code")
-    )
-    return join_lookup(df, lookup, [column], "left")

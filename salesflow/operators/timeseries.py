@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import pct_change_expr
 
 
 def _window(keys: list[str], *order):
@@ -85,14 +84,3 @@ def repair_daily_series(
     series = interpolate_linear(series, value, date_col, keys)
     series = backward_fill(series, value, date_col, keys)
     return forward_fill(series, value, date_col, keys)
-
-
-def pct_change(df: DataFrame, value: str, order: list[str], out: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """``(x - previous) / previous`` as a fraction; the first row and zero previous give null."""
-    prev = F.lag(F.col(value)).over(_window(list(keys), *order))
-    return df.withColumn(out, pct_change_expr(F.col(value), prev))
-
-
-def lag_shift(df: DataFrame, value: str, n: int, order: list[str], out: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """The value ``n`` rows earlier in the series order (rows, not calendar steps)."""
-    return df.withColumn(out, F.lag(F.col(value), n).over(_window(list(keys), *order)))

@@ -100,10 +100,6 @@ def parse_dates_stage(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: standardize_dates(df) for name, df in tables.items()}
 
 
-def duplicates_stage(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: drop_duplicate_rows(df) for name, df in tables.items()}
-
-
 def clean_oil(df: DataFrame) -> DataFrame:
     """Oil prices as a complete daily series (calendar, interpolation, end fills)."""
     return repair_daily_series(df.select("date", "dcoilwtico"), "dcoilwtico")
@@ -120,18 +116,6 @@ def impute_table(
     )
 
 
-def nulls_stage(
-    tables: dict[str, DataFrame], approximate: bool = False, report: dict | None = None, known_nulls: dict | None = None
-) -> dict[str, DataFrame]:
-    out = {}
-    for name, df in tables.items():
-        fills: list = []
-        out[name] = impute_table(name, df, approximate, fills, (known_nulls or {}).get(name))
-        if report is not None:
-            report[name] = fills
-    return out
-
-
 @dataclass
 class CleanStages:
     """The output of each cleaning stage, table by table, and what the fill step used."""
@@ -186,13 +170,6 @@ def clean_stages(
     return CleanStages(parsed, deduped, cleaned, fills)
 
 
-def clean_catalog(
-    raw: dict[str, DataFrame], stage_dir: str | None = None, approximate: bool = False
-) -> dict[str, DataFrame]:
-    """The five cleaned tables (see :func:`clean_stages`)."""
-    return clean_stages(raw, stage_dir, approximate).cleaned
-
-
 def unify_star(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Cleaned sales left-joined to their lookups; unmatched columns stay null.
 

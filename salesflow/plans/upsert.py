@@ -3,44 +3,58 @@
 The table keeps, per key, the row with the highest id (the latest restatement).  Rows whose key
 is incomplete or whose date does not parse are not merged; they go, as received, to a
 quarantine table.
-Both tables are copy-on-write: a merge writes a new numbered snapshot next to the previous
-ones, and readers take the newest complete snapshot, so a failed merge leaves the previous
-state readable and a repeated merge writes an identical snapshot.
+The table is kept by month.  A merge rewrites only the months that its rows touch, beside their
+earlier versions, and then lists the version of every month under its own number.  Readers follow the
+newest complete list, so a failed merge leaves the previous state readable and runs again under the
+same number.  The quarantine gets one folder per merge.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow.functions.expressions import SUM_TYPE, parse_date_text
 from salesflow.operators.cleaning import standardize_dates
 from salesflow.plans.reference import dsum
-from salesflow.streaming.ingest import SALES_COLUMNS, _exists
+from salesflow.schemas import DAILY_SALES, RAW_SCHEMAS
+from salesflow.session import list_files
+from salesflow.streaming.ingest import SALES_COLUMNS
 
 KEY = ["date", "store_nbr", "family"]
+KEYED_SCHEMA = T.StructType([
+    T.StructField(f.name, T.DateType() if f.name == "date" else f.dataType) for f in RAW_SCHEMAS[DAILY_SALES]
+])
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _versions(spark: SparkSession, path: str) -> tuple[int, dict[str, int]]:
+    """Number of the newest complete merge and, for every month, the merge that wrote it last."""
+    merges = f"{path.rstrip('/')}/merges"
+    done = [
+        int(name.split("=")[1]) for name, _, _ in list_files(spark, merges) or []
+        if list_files(spark, f"{merges}/{name}/_SUCCESS") is not None
+    ]
+    if not done:
+        return 0, {}
+    # One row per month, so the list is bounded by the calendar.
+    return max(done), {r.month: r.version for r in spark.read.parquet(f"{merges}/merge={max(done)}").collect()}
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete snapshot of a copy-on-write table, or None if there is none."""
-    snaps = _snapshots(spark, path)
-    if not snaps:
-        return None
-    return spark.read.parquet(f"{path.rstrip('/')}/snapshot={snaps[-1]}")
+def _read_months(spark: SparkSession, path: str, months: dict[str, int]) -> DataFrame:
+    if not months:
+        return spark.createDataFrame([], KEYED_SCHEMA)
+    return spark.read.schema(KEYED_SCHEMA).parquet(*[f"{path.rstrip('/')}/data/version={v}/month={m}" for m, v in sorted(months.items())])
+
+
+def read_keyed_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table as the newest complete merge left it."""
+    return _read_months(spark, path, _versions(spark, path)[1])
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Every distinct row that was set aside, as received."""
+    return spark.read.schema(RAW_SCHEMAS[DAILY_SALES]).parquet(path).select(*SALES_COLUMNS).dropDuplicates()
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -65,22 +79,24 @@ def complete_sales(raw: DataFrame) -> DataFrame:
 
 def upsert_sales(updates: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge ``updates`` (raw daily sales) into the keyed table; returns the new table."""
-    spark = updates.sparkSession
-    raw = updates.select(*SALES_COLUMNS)
-    raw_complete = parse_date_text("date").isNotNull() & F.col("store_nbr").isNotNull() & F.col("family").isNotNull()
-    current = read_snapshot(spark, table_path)
-    merged = complete_sales(raw)
-    if current is not None:
-        merged = current.unionByName(merged)
-    result = latest_per_key(merged)
-    snap = (_snapshots(spark, table_path) or [0])[-1] + 1
-    result.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/snapshot={snap}")
-    quarantined = raw.where(~raw_complete)
-    old_q = read_snapshot(spark, quarantine_path)
-    q = quarantined if old_q is None else old_q.unionByName(quarantined)
-    qsnap = (_snapshots(spark, quarantine_path) or [0])[-1] + 1
-    q.dropDuplicates().write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/snapshot={qsnap}")
-    return read_snapshot(spark, table_path)
+    spark, raw = updates.sparkSession, updates.select(*SALES_COLUMNS)
+    last, versions = _versions(spark, table_path)
+    merge = last + 1
+    aside = parse_date_text("date").isNull() | F.col("store_nbr").isNull() | F.col("family").isNull()
+    raw.where(aside).dropDuplicates().write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/merge={merge}")
+    month = F.date_format("date", "yyyy-MM").alias("month")
+    rows = complete_sales(raw)
+    touched = [r.month for r in rows.select(month).distinct().collect()]
+    before = _read_months(spark, table_path, {m: v for m, v in versions.items() if m in touched})
+    merged = latest_per_key(before.unionByName(rows)).select("*", month)
+    # Rebalancing gives each month a few files of even size.
+    merged.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
+        f"{table_path.rstrip('/')}/data/version={merge}"
+    )
+    versions |= {m: merge for m in touched}
+    written = spark.createDataFrame(sorted(versions.items()), "month string, version long")
+    written.coalesce(1).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/merges/merge={merge}")
+    return read_keyed_sales(spark, table_path)
 
 
 def restatement_impact(raw: DataFrame) -> DataFrame:

@@ -66,31 +66,6 @@ WIDE_COLUMNS = (
     "holiday_type", "locale", "locale_name", "description", "transferred",
 )
 
-WIDE_SCHEMA = T.StructType([
-    _field("id", T.LongType()),
-    _field("date", T.DateType()),
-    _field("store_nbr", T.DoubleType()),
-    _field("family", T.StringType()),
-    _field("sales", T.DoubleType()),
-    _field("onpromotion", T.DoubleType()),
-    _field("city", T.StringType()),
-    _field("state", T.StringType()),
-    _field("store_type", T.StringType()),
-    _field("cluster", T.LongType()),
-    _field("transactions", T.DoubleType()),
-    _field("dcoilwtico", T.DoubleType()),
-    _field("holiday_type", T.StringType()),
-    _field("locale", T.StringType()),
-    _field("locale_name", T.StringType()),
-    _field("description", T.StringType()),
-    _field("transferred", T.BooleanType()),
-])
-
 # Column holding each row's position in its source file; used where "first in file order"
 # matters and excluded from every profile and duplicate check.
 ROW_ORDER = "_row_order"
-
-
-def nullable_columns(table: str) -> list[str]:
-    """Columns of a raw table that the source may leave empty."""
-    return [f.name for f in RAW_SCHEMAS[table].fields if f.nullable]

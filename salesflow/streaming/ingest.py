@@ -69,10 +69,6 @@ class StreamTarget:
     def wide(self) -> str:
         return f"{self.root.rstrip('/')}/wide"
 
-    @property
-    def state(self) -> str:
-        return f"{self.root.rstrip('/')}/fill_state"
-
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 

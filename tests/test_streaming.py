@@ -6,7 +6,7 @@ import tempfile
 import pandas as pd
 
 from salesflow.plans.etl import run_etl
-from salesflow.plans.upsert import latest_per_key, read_snapshot, upsert_sales
+from salesflow.plans.upsert import latest_per_key, read_quarantine, upsert_sales
 from salesflow.sources.catalog import read_table
 from salesflow.streaming.ingest import StreamTarget, ingest_sales, read_ingested_sales, read_store_totals
 from salesflow.streaming.refresh import read_wide, refresh_wide
@@ -102,5 +102,19 @@ def test_upsert_keeps_latest_restatement_and_is_repeatable(spark):
     assert_rows_match(again, once)
     keys = {(r.date.isoformat(), r.store_nbr, r.family): r.id for r in again}
     assert keys[("2020-01-01", 1, "A")] == 7 and ("2020-01-02", 1, "b") in keys
-    bad = sorted(r.id for r in read_snapshot(spark, quarantine).collect())
+    bad = sorted(r.id for r in read_quarantine(spark, quarantine).collect())
     assert bad == [4, 5]
+
+
+def test_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
+    schema = "id long, date string, store_nbr long, family string, sales double, onpromotion long"
+    table, aside = tmp_path / "table", str(tmp_path / "aside")
+    first = [(1, "2017-01-05", 1, "A", 1.0, 0), (2, "2017-02-05", 1, "A", 2.0, 0), (3, "n/a", 1, "A", 3.0, 0)]
+    upsert_sales(spark.createDataFrame(first, schema), str(table), aside)
+    before = {p: p.stat().st_mtime_ns for p in table.rglob("*.parquet")}
+    restated = [(4, "2017-02-05", 1, "A", 5.0, 0), (3, "n/a", 1, "A", 3.0, 0)]
+    merged = upsert_sales(spark.createDataFrame(restated, schema), str(table), aside)
+    assert {(r.id, r.sales) for r in merged.collect()} == {(1, 1.0), (4, 5.0)}
+    assert {p: p.stat().st_mtime_ns for p in before} == before
+    assert {p.name for p in (table / "data" / "version=2").glob("month=*")} == {"month=2017-02"}
+    assert read_quarantine(spark, aside).count() == 1
