@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import bpe, decontamination, exact_dedup, language, licenses, paragraphs, quality, sharding, simhash
+from salesflow.llm import bpe, decontamination, exact_dedup, language, licenses, paragraphs, quality, sharding, simhash, stretches
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: A document is kept if its quality score is at least this.
@@ -87,8 +87,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that occur in several places of the corpus, and which of them to remove."""
-    return paragraphs.repeated_paragraphs(table(spark, folder, "documents"))
+    """Passages that occur in several places of the corpus, and which of them to remove.
+
+    Rows with a ``paragraph`` are whole paragraphs that repeat in the same or similar words; rows with a
+    ``first_word`` are runs of words that documents share whatever paragraphs they stand in.
+    """
+    docs = table(spark, folder, "documents")
+    return paragraphs.repeated_paragraphs(docs).unionByName(stretches.repeated_stretches(docs), allowMissingColumns=True)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import xxhash
 
-from salesflow.llm import exact_dedup, paragraphs, simhash
+from salesflow.llm import exact_dedup, paragraphs, simhash, stretches
 from salesflow.llm.components import connected_components
 from tests.llm.corpus import components, documents, edited, odd_texts, sentence
 
@@ -131,8 +131,48 @@ def test_repeated_paragraphs(spark):
         assert left[i] == (None if text is None else "\n".join(kept))
 
 
+def test_stretches_shared_inside_other_lines(spark):
+    draw = random.Random(6)
+    passages = [sentence(draw, n) for n in (50, 51, 60, 200)]
+    texts = odd_texts() + ["word " * 40_000, sentence(draw, 34)]
+    for i in range(40):
+        words = sentence(draw, 150).split(" ")
+        if i % 5:
+            shared = passages[i % 5 - 1].split(" ")
+            shared[20] += draw.choice([" ", "\n", ", "]) + shared.pop(21)
+            at = draw.randrange(150)
+            words[at:at] = shared
+        texts.append(" ".join(words))
+    ids = [None if i == 30 else i for i in range(len(texts))]
+    words = [re.findall(r"\w+", (t or "").lower()) for t in texts]
+
+    def runs(i, n):
+        return {tuple(words[i][k : k + n]) for k in range(len(words[i]) - n + 1)}
+
+    long, short = ([runs(i, n) for i in range(len(texts))] for n in (50, stretches.WINDOW))
+    found = stretches.repeated_stretches(documents(spark, texts, ids)).collect()
+    reported = {r.doc_id for r in found}
+    for i, own in enumerate(ids):
+        others = [j for j in range(len(texts)) if j != i]
+        if any(long[i] & long[j] for j in others):
+            assert own in reported
+        if own is not None and not any(short[i] & short[j] for j in others):
+            assert own not in reported
+    for r in found:
+        assert r.copies > 1 and r.removed == (r.doc_id != r.keep_id)
+        if r.doc_id is not None:
+            inside = tuple(words[r.doc_id][r.first_word : r.first_word + stretches.WINDOW])
+            assert inside in short[r.keep_id] and r.n_words >= stretches.WINDOW
+
+
+def test_a_repeated_row_shares_nothing_with_itself(spark):
+    text = sentence(random.Random(7), 90)
+    assert stretches.repeated_stretches(documents(spark, [text, text], [1, 1])).count() == 0
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert simhash.near_duplicates(none).count() == 0
     assert exact_dedup.exact_duplicates(none).count() == 0
     assert paragraphs.repeated_paragraphs(none).count() == 0
+    assert stretches.repeated_stretches(none).count() == 0
