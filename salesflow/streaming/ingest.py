@@ -69,6 +69,11 @@ class StreamTarget:
     def wide(self) -> str:
         return f"{self.root.rstrip('/')}/wide"
 
+    @property
+    def to_fill(self) -> str:
+        """Sales whose wide rows depend on fill values."""
+        return f"{self.root.rstrip('/')}/wide_to_fill"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 

@@ -7,12 +7,13 @@ a price derived from the dates of all sales.  The stored wide table keeps the tw
 one partition column ``_part``:
 
 * ``e<epoch>``: rows of that batch that needed no fill value; final once written;
-* ``filled``: every row that used a fill value, rebuilt from the ingested sales each batch with
-  the current fill values, so no row keeps a stale fill.
+* ``filled``: every row that used a fill value, rebuilt each batch with the current fill values, so
+  no row keeps a stale fill.
 
-Each batch overwrites only its own partitions, so re-running it after a stop repeats nothing.
-The fill values are recomputed over all ingested sales each batch (an exact median needs them);
-only rows that use them are rewritten.
+The sales behind the ``filled`` rows are kept by themselves, so rebuilding these rows does not search
+all ingested sales.  Each batch overwrites only its own partitions, so re-running it after a stop
+repeats nothing.  The fill values are recomputed over the columns of all ingested sales each batch (an
+exact median needs them).
 """
 
 from __future__ import annotations
@@ -78,30 +79,32 @@ def _wide_rows(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     return fill_constants(unify_star({DAILY_SALES: sales, **lookups}))
 
 
+def _replace_part(rows: DataFrame, part: str, path: str) -> None:
+    (
+        rows.withColumn(PART, F.lit(part))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
+    )
+
+
 def refresh_batch(new_rows: DataFrame, epoch: int, target: StreamTarget, lookups: dict[str, DataFrame]) -> None:
     """Write this batch's plain wide rows and rebuild the filled ones with current fill values."""
     spark = new_rows.sparkSession
     all_sales = read_sales_table(spark, target).select(*SALES_COLUMNS)
     oil_dates = lookups[OIL_PRICES].select("date")
-    plain = new_rows.where(~_needs_fill()).join(F.broadcast(oil_dates), ["date"], "left_semi")
-    (
-        _wide_rows(plain, lookups).withColumn(PART, F.lit(f"e{epoch:012d}"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(target.wide)
-    )
+    complete, own_part = new_rows.where(~_needs_fill()), f"e{epoch:012d}"
+    plain = complete.join(F.broadcast(oil_dates), ["date"], "left_semi")
+    _replace_part(_wide_rows(plain, lookups), own_part, target.wide)
+    outside = complete.join(F.broadcast(oil_dates), ["date"], "left_anti")
+    _replace_part(new_rows.where(_needs_fill()).unionByName(outside), own_part, target.to_fill)
+    candidates = spark.read.schema(new_rows.schema).parquet(target.to_fill).select(*SALES_COLUMNS)
     values = fill_values(all_sales)
-    candidates = all_sales.where(_needs_fill()).unionByName(
-        all_sales.where(~_needs_fill()).join(F.broadcast(oil_dates), ["date"], "left_anti")
-    )
     filled = _wide_rows(fill_with(candidates, values, widen_to_double=WIDENED), lookups)
     dates = fill_with(all_sales.select("date"), {"date": values.get("date")})
     prices = oil_by_date(dates, lookups[OIL_PRICES])
     filled = join_calendar_lookup(filled, prices, ["date"]).withColumn(
         "dcoilwtico", F.coalesce(F.col("dcoilwtico"), F.col("_oil"))
     ).select(*WIDE_COLUMNS)
-    (
-        filled.withColumn(PART, F.lit(FILLED))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(target.wide)
-    )
+    _replace_part(filled, FILLED, target.wide)
 
 
 def refresh_wide(

@@ -86,6 +86,21 @@ def test_wide_refresh_equals_the_batch_job(spark):
     assert_rows_match(read_wide(spark, target).collect(), expected)
 
 
+def test_refresh_keeps_sales_that_a_longer_oil_series_reaches_later(spark):
+    root, source, lookups, batch_in = _setup()
+    target = os.path.join(root, "target")
+    _sales_file(source, "sales-0.parquet", FILES[2])
+    refresh_wide(spark, source, lookups, target)
+    prices = [("2020-01-01", 50.0), ("2020-01-02", None), ("2020-01-03", 52.0), ("2020-01-05", 60.0)]
+    for folder in (lookups, batch_in):
+        _write(folder, "oil_prices.parquet", prices, ["date", "dcoilwtico"], {"dcoilwtico": "float64"})
+    for i, rows in enumerate(FILES[:2], start=1):
+        _sales_file(source, f"sales-{i}.parquet", rows)
+    refresh_wide(spark, source, lookups, target)
+    expected = run_etl(spark, batch_in, os.path.join(root, "etl")).prepared.wide.collect()
+    assert_rows_match(read_wide(spark, target).collect(), expected)
+
+
 def test_upsert_keeps_latest_restatement_and_is_repeatable(spark):
     root, source, _, batch_in = _setup()
     table, quarantine = os.path.join(root, "t"), os.path.join(root, "q")
