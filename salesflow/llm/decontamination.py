@@ -2,7 +2,8 @@
 
 A mask slides over the words of a text and hashes those under its ones; words under its zeros may
 differ.  Hashes of documents and benchmark items are joined, each hit proposes a place where the
-item could lie, and there the words are compared one by one.
+item could lie, and there the words are compared one by one.  A word that stands one place off counts
+too, so a word that was added, left out or split does not part the rest of the passage from its place.
 
 The two masks are chosen so that in any passage of six words or more with at most a fifth of its words
 replaced, at least one of them still finds four of its original words in place.
@@ -10,6 +11,8 @@ replaced, at least one of them still finds four of its original words in place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from salesflow.llm.shared import drop_rows, row_key
 MASKS = ("1111", "110011")
 MIN_WORDS = 6
 SIMILARITY = 0.8
+#: An excerpt of an item counts as a leak from this many words on.
+EXCERPT_WORDS = 13
 #: Benchmark hashes are sent to all tasks if there are no more than this many (40 bytes each).
 BROADCAST_HASHES = 1_000_000
 
@@ -57,10 +62,14 @@ def benchmark_overlaps(
     item_text_col: str = "text",
     similarity: float = SIMILARITY,
 ) -> DataFrame:
-    """Places where a document holds a benchmark item with at least ``similarity`` of its words in place.
-
-    Returns (``id_col``, ``item_col``, first_word, n_words, similarity, key), one row for each row of
-    ``docs``, item and place; ``key`` names the document's row (see ``shared.row_key``).  Items of
+    """Places where a document holds a benchmark item, or EXCERPT_WORDS words of it in a row.
+
+    At least ``similarity`` of the item's or the excerpt's words must be in place.  Returns (``id_col``,
+    ``item_col``, first_word, n_words, similarity, key), one row for each row of ``docs``, item and
+    place; ``key`` names the document's row (see ``shared.row_key``).  The last columns but that
+    describe the whole item also where only an excerpt was found: where it begins or would begin, its
+    length, and the share of its words in place.  An item with words added or left out can be
+    reported at neighbouring places.  Items of
     fewer than six words are too short to be told from chance and match nothing, null and empty
     texts neither.  Ids may be null.  Repeated rows are reported once.
     """
@@ -81,16 +90,17 @@ def benchmark_overlaps(
         .distinct()
     )
     found = texts.join(places.join(items, "version"), "key").withColumn("words", word_hashes(F.col("text")))
-    before = F.greatest(-F.col("start"), F.lit(0))  # words of the item that would lie before the text
-    n_words = F.size("item_words")
-    pairs = F.zip_with(
-        F.slice("item_words", before + 1, n_words),
-        F.slice("words", F.greatest("start", F.lit(0)) + 1, n_words - before),
-        lambda sought_word, word: sought_word.eqNullSafe(word),
+    n_words, enough = F.size("item_words"), math.ceil(similarity * EXCERPT_WORDS)
+    stands = lambda i, off: F.get("item_words", i) == F.get("words", F.col("start") + i + off)
+    in_place = F.filter(F.sequence(F.lit(0), n_words - 1), lambda i: stands(i, 0) | stands(i, -1) | stands(i, 1))
+    excerpt = lambda at: F.exists(
+        F.zip_with(at, F.slice(at, enough, F.size(at)), lambda first, last: last - first < EXCERPT_WORDS), lambda near: near
     )
+    # The places go through an array of one element, so that they are computed once for all conditions.
+    held = F.filter(F.array(in_place), lambda at: (F.size(at) >= similarity * n_words) | excerpt(at))
     return (
-        found.select("id", "item", "start", n_words.alias("n_words"), F.size(F.filter(pairs, lambda same: same)).alias("same"), "key")
-        .filter(F.col("same") >= similarity * F.col("n_words"))
+        found.select("id", "item", "start", n_words.alias("n_words"), F.explode(held).alias("at"), "key")
+        .withColumn("same", F.size("at"))
         .select(
             F.col("id").alias(id_col),
             F.col("item").alias(item_col),

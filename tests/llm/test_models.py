@@ -56,11 +56,23 @@ def test_portions_do_not_change_the_score(monkeypatch):
 
 
 def plain_overlaps(text, item):
+    """Places of whole items whose words stand exactly in place, and all places where an item or an excerpt is."""
     words, sought = ("".join(c if c.isalnum() else " " for c in (t or "").lower()).split() for t in (text, item))
-    if len(sought) < 6:
-        return set()
-    same = lambda at: sum(0 <= at + i < len(words) and words[at + i] == w for i, w in enumerate(sought))
-    return {(at, same(at)) for at in range(-len(sought), len(words)) if same(at) >= 0.8 * len(sought)}
+    whole, held = set(), set()
+    for at in range(-len(sought), len(words)) if len(sought) >= 6 else ():
+        stands = lambda i, off=0: 0 <= at + i + off < len(words) and words[at + i + off] == sought[i]
+        same = [stands(i) for i in range(len(sought))]
+        near = [stands(i) or stands(i, -1) or stands(i, 1) for i in range(len(sought))]
+        seeded = any(
+            all(same[i + k] for k, one in enumerate(mask) if one == "1")
+            for mask in decontamination.MASKS
+            for i in range(len(sought) - len(mask) + 1)
+        )
+        if sum(same) >= 0.8 * len(sought):
+            whole.add(at)
+        if seeded and (sum(near) >= 0.8 * len(sought) or any(sum(near[i : i + 13]) >= 0.8 * 13 for i in range(len(sought)))):
+            held.add(at)
+    return whole, held
 
 
 def test_benchmark_overlaps(spark):
@@ -75,14 +87,37 @@ def test_benchmark_overlaps(spark):
     docs = documents(spark, texts)
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
-    expected = {(d, i, at) for d, t in enumerate(texts) for i, item in enumerate(items) for at, _ in plain_overlaps(t, item)}
-    assert found == expected and len(expected) > 60
+    whole, expected = (
+        {(d, i, at) for d, t in enumerate(texts) for i, item in enumerate(items) for at in plain_overlaps(t, item)[kind]}
+        for kind in (0, 1)
+    )
+    assert found == expected and whole <= expected and len(whole) > 60
     clean = decontamination.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _, _ in expected}
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_and_shifted_words_are_leaks(spark):
+    draw = random.Random(6)
+    new = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    long, short = new(59), new(20)
+    held = [
+        long[7:52],  # an excerpt
+        long[:13],
+        long[:30] + ["added"] + long[30:],
+        short[:10] + ["added"] + short[10:],
+        short[:10] + short[11:],
+        short[:10] + [short[10][:3] + "-" + short[10][3:]] + short[11:],
+    ]
+    clean = [long[:9], short[:10], long[:5] + new(20) + long[30:36]]
+    docs = documents(spark, [" ".join(new(30) + passage + new(30)) for passage in held + clean])
+    benchmark = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (2, 0), (3, 1), (4, 1), (5, 1)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {6, 7, 8}
+
+
 def test_a_mask_survives_any_fifth_of_substitutions():
     """Fewest substitutions that silence all masks, for every length of passage."""
     width = max(map(len, decontamination.MASKS))
