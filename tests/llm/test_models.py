@@ -147,3 +147,42 @@ def test_licenses_anywhere_in_a_text(spark):
     assert {(r.doc_id, r.template) for r in found} == expected
     assert all(r.license == licenses.TEMPLATES[r.template][0] and r.containment == 1 for r in found)
     assert licenses.find_licenses(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_licenses_that_begin_alike_are_told_apart(spark):
+    gnu = (
+        "{} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+        "# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n#\n"
+        "# It is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:\n{} Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.\n{} Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.\n{}\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR "
+        "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED."
+    )
+    names = (
+        "{} Neither the name of the {} nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission."
+    )
+    commons = "This work is licensed under a Creative Commons {} {} License."
+    notices = [
+        ("GPL-2.0", gnu.format("This program", "General Public License", "2")),
+        ("GPL-3.0", gnu.format("This program", "General Public License", "3")),
+        ("AGPL-3.0", gnu.format("This program", "Affero General Public License", "3")),
+        ("LGPL-2.1", gnu.format("This library", "Lesser General Public License", "2.1")),
+        ("LGPL-3.0", gnu.format("This library", "Lesser General Public License", "3")),
+        ("BSD-2-Clause", bsd.format("1.", "2.", "")),
+        ("BSD-2-Clause", bsd.format("*", "*", "")),
+        ("BSD-3-Clause", bsd.format("1.", "2.", names.format("3.", "copyright holder"))),
+        ("BSD-3-Clause", bsd.format("*", "*", names.format("*", "Example Widget Company"))),
+        ("CC-BY-SA-4.0", commons.format("Attribution-ShareAlike", "4.0 International")),
+        ("CC-BY-NC-4.0", commons.format("Attribution-NonCommercial", "4.0 International")),
+        ("CC-BY-SA-3.0", commons.format("Attribution-ShareAlike", "3.0 Unported")),
+    ]
+    draw = random.Random(7)
+    texts = [f"{sentence(draw, 40)}\n{notice}\n{sentence(draw, 40)}" for _, notice in notices]
+    found = licenses.find_licenses(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
