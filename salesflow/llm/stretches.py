@@ -3,7 +3,8 @@
 A shared passage can begin in the middle of one line and end in another, so no paragraph equals it.
 Here every text gets windows of WINDOW words at places that its own words choose: of each REACH
 windows in a row, the one with the smallest hash.  Two texts choose alike wherever they agree, so a
-common run of ``WINDOW + REACH - 1`` words (50) always has a window in common.
+common run of ``WINDOW + REACH - 1`` words (25) always has a window in common.  A passage of 50 words
+in which one word was changed, added or left out keeps such a run on one side of that word.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from salesflow.llm.shared import bound_batches
 from salesflow.llm.shingles import NONE, SHINGLE_WORDS, mixed, shingles
 
 #: Words of a window, a multiple of the shingle length; shorter common runs are never reported.
-WINDOW = 35
+WINDOW = 15
 #: Windows in a row of which one is chosen.
-REACH = 16
+REACH = 11
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -30,7 +31,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Where a document shares a run of words with another one.
 
     Returns (``id_col``, first_word, n_words, cluster, copies, keep_id, removed).  Words are runs of
-    letters and digits, counted from 0.  Every common run of 50 words is found, none of fewer than
+    letters and digits, counted from 0.  Every common run of 25 words is found, none of fewer than
     WINDOW; the stretch covers the windows found in the run, so it can begin later and end earlier.
     Windows that overlap form one stretch.  ``copies`` is the largest number of rows that share one of
     its windows, ``keep_id`` the smallest id among them; that document's own stretch is not removed.
@@ -50,11 +51,10 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     windows = texts.mapInArrow(choose, f"id {id_type}, word int, node long")
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id")).alias("first")
     shared = windows.groupBy("node").agg(
-        F.count("*").alias("copies"), first, ((F.min("id") != F.max("id")) | (F.count("id") < F.count("*"))).alias("apart")
+        F.count("*").alias("copies"), F.min("id").alias("first"), ((F.min("id") != F.max("id")) | (F.count("id") < F.count("*"))).alias("apart")
     ).filter("copies > 1 AND apart").drop("apart")
-    places = windows.join(shared, "node").withColumn("removed", ~F.col("id").eqNullSafe(F.col("first.id")))
+    places = windows.join(shared, "node").withColumn("removed", ~F.col("id").eqNullSafe(F.col("first")))
     text = ["id", "removed", F.when(F.col("id").isNull(), F.col("node"))]
     in_order = Window.partitionBy(*text).orderBy("word")
     begins = F.coalesce(F.col("word") > F.lag("word").over(in_order) + WINDOW, F.lit(True)).cast("int")
@@ -62,7 +62,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return numbered.groupBy(*text, "stretch").agg(
         F.min("word").alias("first_word"), (F.max("word") - F.min("word") + WINDOW).alias("n_words"),
         F.min("node").alias("cluster"), F.max("copies").alias("copies"), F.min("first").alias("first"),
-    ).select(F.col("id").alias(id_col), "first_word", "n_words", "cluster", "copies", F.col("first.id").alias("keep_id"), "removed")
+    ).select(F.col("id").alias(id_col), "first_word", "n_words", "cluster", "copies", F.col("first").alias("keep_id"), "removed")
 
 
 def chosen_windows(texts: list[str | None]) -> pd.DataFrame:
@@ -84,7 +84,8 @@ def chosen_windows(texts: list[str | None]) -> pd.DataFrame:
 
 def _over_reach(values: np.ndarray, pick: Callable) -> np.ndarray:
     """The smallest or largest of the REACH values from each place on."""
-    step = 1
-    while step < REACH:
-        values, step = pick(values[:-step], values[step:]), 2 * step
+    reached = 1
+    while reached < REACH:
+        step = min(reached, REACH - reached)
+        values, reached = pick(values[:-step], values[step:]), reached + step
     return values

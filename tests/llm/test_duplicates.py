@@ -165,6 +165,20 @@ def test_stretches_shared_inside_other_lines(spark):
             assert inside in short[r.keep_id] and r.n_words >= stretches.WINDOW
 
 
+def test_passages_with_a_changed_word_inside_other_lines(spark):
+    draw, texts = random.Random(8), []
+    new = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    for n in (50, 51, 60, 60, 75):
+        for at in (n // 2 - 1, n // 2):
+            passage = new(n)
+            for change in (passage[at : at + 1], new(1)):
+                words = new(40) + passage[:at] + change + passage[at + 1 :] + new(40)
+                texts.append("".join(w + ("\n" if i % 12 == 11 else " ") for i, w in enumerate(words)))
+    texts.append(" ".join(new(200)))
+    found = stretches.repeated_stretches(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.keep_id) for r in found} == {(i, i - i % 2) for i in range(len(texts) - 1)}
+
+
 def test_a_repeated_row_shares_nothing_with_itself(spark):
     text = sentence(random.Random(7), 90)
     assert stretches.repeated_stretches(documents(spark, [text, text], [1, 1])).count() == 0
