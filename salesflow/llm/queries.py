@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import bpe, decontamination, exact_dedup, language, licenses, paragraphs, quality, sharding, simhash, stretches
+from salesflow.llm import bpe, decontamination, exact_dedup, language, licenses, paragraphs, personal_data, quality, sharding, simhash, stretches
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: A document is kept if its quality score is at least this.
@@ -101,6 +101,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_licenses(table(spark, folder, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the plain cases, and all spans as text."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: s["plain"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in a uniform shuffle with even row counts."""
     text = F.coalesce("text", F.lit(""))
