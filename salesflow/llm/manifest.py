@@ -64,13 +64,14 @@ def read_proofs(spark: SparkSession, path: str) -> DataFrame:
     ``siblings`` has one digest for each level from the leaf up to the root, empty where a node was hashed
     alone; bit i of ``place`` tells whether the node of level i is the right one of its pair.
     """
-    root = _roots(spark, f"{path}/groups").select("tree", F.col("digest").alias("root"))
-    groups = _with_siblings(spark, f"{path}/groups").join(F.broadcast(root), "tree").select(  # one row
-        "row.*", "root", F.col("digest").alias("subroot"), F.col("place").alias("group"), F.col("siblings").alias("upper")
-    )
-    place = F.col("place") + F.call_function("shiftleft", "group", "height")
-    return _with_siblings(spark, f"{path}/rows").join(groups, "tree").select(
-        "row", "subroot", "root", place.alias("place"), F.concat("siblings", "upper").alias("siblings")
+    start = lambda siblings, *carried: (F.lit(0).cast("long").alias("place"), siblings.alias("siblings"), F.struct(*carried).alias("carried"))
+    root = _roots(spark, f"{path}/groups").select("tree", *start(F.array().cast("array<string>"), F.col("digest").alias("root")))
+    groups = _with_siblings(spark, f"{path}/groups", root)
+    whole = groups.select("row.tree", *start(
+        F.col("siblings"), "carried.root", F.col("digest").alias("subroot"), F.call_function("shiftleft", "place", "row.height").alias("group")
+    ))
+    return _with_siblings(spark, f"{path}/rows", whole).select(
+        "row", "carried.subroot", "carried.root", (F.col("place") + F.col("carried.group")).alias("place"), "siblings"
     )
 
 
@@ -124,18 +125,19 @@ def _top(log: DataFrame) -> int:
     return log.agg(F.max("tier")).first()[0] or 0
 
 
-def _with_siblings(spark: SparkSession, path: str) -> DataFrame:
-    """Every leaf (tree, place, digest, row) with the siblings on its way to its tree's root."""
-    log, found = spark.read.parquet(path), None
+def _with_siblings(spark: SparkSession, path: str, roots: DataFrame) -> DataFrame:
+    """Every leaf (tree, place, digest, row) with the siblings on its way up, those of its tree's root included.
+
+    ``roots`` has a row (tree, place 0, siblings, carried) for every tree.  What it carries goes down from tier to tier,
+    each joined by segments, so that the leaves themselves are never shuffled.
+    """
+    log, found = spark.read.parquet(path), roots
     for tier in range(_top(log), -1, -1):
-        segments = log.filter(F.col("tier") == tier)
-        if found is None:
-            segments = segments.withColumn("above", F.array().cast("array<string>"))
-        else:
-            segments = segments.join(found.select("tree", F.col("place").alias("segment"), F.col("siblings").alias("above")), ["tree", "segment"])
+        above = found.select("tree", F.col("place").alias("segment"), F.col("siblings").alias("above"), "carried")
+        segments = log.filter(F.col("tier") == tier).join(above, ["tree", "segment"])
         own = segments.withColumn("own", _siblings_in(F.col("nodes"), F.size("members"), F.col("height")))
-        each = own.select("tree", "above", F.explode(F.arrays_zip("members", "own")).alias("leaf"))
-        found = each.select("tree", "leaf.members.*", F.concat("leaf.own", "above").alias("siblings"))
+        each = own.select("tree", "above", "carried", F.explode(F.arrays_zip("members", "own")).alias("leaf"))
+        found = each.select("tree", "carried", "leaf.members.*", F.concat("leaf.own", "above").alias("siblings"))
     return found
 
 
