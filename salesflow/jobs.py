@@ -443,11 +443,19 @@ def store_avg_ticket_once(spark, input_dir):
     return baskets.store_avg_ticket_once(_wide(spark, input_dir))
 
 
-def analysis_suite(spark, input_dir):
-    """(analysis, n_rows) for the eighteen analyses, whose results are written under the work folder."""
-    folder = work_dir(spark, "analyses", uuid.uuid4().hex[:12])
-    _, counts = _suite(_wide(spark, input_dir), _holiday_dates(spark, input_dir), folder)
-    return counts
+def analysis_folder(spark, input_dir) -> str:
+    """Where ``analysis_suite`` publishes its results if no folder is given; the same for the same input."""
+    return work_dir(spark, "analyses", etl._input_signature(input_dir, "parquet"))
+
+
+def analysis_suite(spark, input_dir, folder: str | None = None):
+    """(analysis, n_rows) for the eighteen analyses.
+
+    The results themselves are published under ``folder`` (see ``analysis_folder``); read one with
+    ``read_published(spark, folder, analysis)``.
+    """
+    target = folder or analysis_folder(spark, input_dir)
+    return _suite(_wide(spark, input_dir), _holiday_dates(spark, input_dir), target)[1]
 
 
 def publish_marts(spark, input_dir, folder: str | None = None):

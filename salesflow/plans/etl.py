@@ -14,8 +14,10 @@ Stages, each a DataFrame transformation:
 
 The tables that grow with the sales (daily sales and store-day transactions) are written once
 after repeat removal, because the fill statistics read them several times; the small lookups
-stay lazy.  The wide table is written once, with the joined rows validated during that write,
-and every analysis reads it back with column pruning.  Writing to shared storage also cuts the
+stay lazy.  The wide table is written once, with the joined rows validated during that write: the
+date range of the sales and the few filled rows tell beforehand whether prices outside the oil series
+or repeats need care.  Readers get the new outputs in one step, once all are complete, and every
+analysis reads the wide table back with column pruning.  Writing to shared storage also cuts the
 lineage, so a lost executor costs one stage, not the whole job.  Independent steps (the five
 tables' cleaning; the wide table and the quality report) are submitted side by side.
 """
@@ -27,9 +29,10 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +86,10 @@ def materialize_observed(df: DataFrame, path: str, metrics: list) -> tuple[DataF
     return df.sparkSession.read.parquet(path), obs.get
 
 
+#: Names of the observed bounds of a table's dates.
+FIRST_DATE, LAST_DATE = "_first_date", "_last_date"
+
+
 def null_count_metrics(df: DataFrame) -> list:
     return [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns if c != ROW_ORDER]
 
@@ -124,6 +131,7 @@ class CleanStages:
     deduped: dict[str, DataFrame]
     cleaned: dict[str, DataFrame]
     fills: dict[str, list]
+    observed: dict[str, dict]
 
 
 def run_concurrently(tasks: dict) -> dict:
@@ -143,12 +151,13 @@ def _clean_table(name: str, parsed: DataFrame, stage_dir: str | None, approximat
     deduped = drop_duplicate_rows(parsed)
     known = None
     if stage_dir and name in GROWING_TABLES:
-        deduped, known = materialize_observed(deduped, f"{stage_dir}/deduped/{name}", null_count_metrics(deduped))
+        bounds = [F.min("date").alias(FIRST_DATE), F.max("date").alias(LAST_DATE)]
+        deduped, known = materialize_observed(deduped, f"{stage_dir}/deduped/{name}", null_count_metrics(deduped) + bounds)
     fills: list = []
     # Filling is a projection over the written deduplicated table (fill values are literals),
     # so the cleaned table stays lazy and costs nothing to recompute.
     cleaned = impute_table(name, deduped, approximate, fills, known)
-    return deduped, cleaned, fills
+    return deduped, cleaned, fills, known
 
 
 def clean_stages(
@@ -167,7 +176,7 @@ def clean_stages(
     deduped = {n: done[n][0] for n in parsed}
     cleaned = {n: done[n][1] for n in parsed}
     fills = {n: done[n][2] for n in parsed}
-    return CleanStages(parsed, deduped, cleaned, fills)
+    return CleanStages(parsed, deduped, cleaned, fills, {n: done[n][3] for n in parsed if done[n][3]})
 
 
 def unify_star(cleaned: dict[str, DataFrame]) -> DataFrame:
@@ -239,7 +248,6 @@ class Prepared:
     joined: DataFrame
     validation: Row
     wide: DataFrame
-    root: str
     _holiday_dates: DataFrame | None = None
 
     @property
@@ -259,40 +267,70 @@ class Prepared:
         return self._holiday_dates
 
 
-def write_validated_wide(joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
-    """Write the finished wide table, validating the joined rows on the way.
+def oil_by_date(dates: DataFrame, oil: DataFrame) -> DataFrame:
+    """Per date of ``dates`` the oil price, repaired over these dates as :func:`repair_oil_by_date` does."""
+    per_date = join_calendar_lookup(dates.distinct(), oil, ["date"]).groupBy("date").agg(F.min("dcoilwtico").alias("_oil"))
+    per_date = interpolate_linear(per_date, "_oil")
+    return forward_fill(backward_fill(per_date, "_oil"), "_oil")
+
+
+def repeats_by_filling(deduped: DataFrame, cleaned: DataFrame, fills: list[dict]) -> bool:
+    """Whether filling nulls made rows of a table equal that were distinct before.
 
-    Row count, date range and null counts of the joined (not yet filled) rows are observed
-    during the write of ``fill_constants(joined)``, so validation costs no pass of its own.
-    Rows can only be equal if their ids are, so exact repeats are looked for only among rows
-    sharing an id (usually none).  Only if validation finds oil or sales gaps or repeats is the
-    table written again with those steps, to the same path.  Returns the written table and the validation row,
-    equal to :func:`validate_table` of ``joined``.
+    Only rows that had a null can have become equal to another one, so these few are looked for
+    among all rows; the table itself is not grouped.
     """
-    cols = list(joined.columns)
+    if not fills:
+        return False
+    had_null = reduce(Column.__or__, [F.col(f["column_name"]).isNull() for f in fills])
+    widened = tuple(c for c, kind in cleaned.dtypes if kind == "double" and dict(deduped.dtypes)[c] != "double")
+    filled = fill_with(deduped.where(had_null), {f["column_name"]: f["fill_value"] for f in fills}, widened)
+    columns = [c for c in cleaned.columns if c != ROW_ORDER]
+    distinct = filled.select(*columns).distinct()
+    wanted = distinct.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+    return cleaned.join(checked_broadcast(wanted), same, "left_semi").count() > distinct.count()
+
+
+def write_wide(stages: CleanStages, joined: DataFrame, path: str) -> tuple[DataFrame, Row]:
+    """Write the finished wide table in one go, validating the joined rows on the way.
+
+    Row count, date range and null counts of the joined (not yet filled) rows are observed during the
+    write.  The cleaned tables' rows and the keys of the calendars are distinct, so the joined table can
+    only repeat a row if filling made rows of a table equal; only then are its repeats counted and dropped.
+    Returns the written table, equal to :func:`finalize_wide` of ``joined``, and the validation row,
+    equal to :func:`validate_table` of it.
+    """
+    cols, cleaned = list(joined.columns), stages.cleaned
+    checked = (DAILY_SALES, STORES, DAILY_TRANSACTIONS)
+    found = run_concurrently({
+        "oil": lambda: cleaned[OIL_PRICES].where("dcoilwtico IS NOT NULL").agg(F.min("date"), F.max("date")).first(),
+        **{n: (lambda n=n: repeats_by_filling(stages.deduped[n], cleaned[n], stages.fills[n])) for n in checked},
+    })
+    n_dup = 0
+    if any(found[n] for n in checked):
+        grouped = joined.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+        n_dup = int(grouped.agg(F.sum(F.col("_c") - 1)).first()[0] or 0)
     metrics = [F.count(F.lit(1)).alias("_rows"), F.min("date").alias("_min"), F.max("date").alias("_max")]
-    metrics += null_count_metrics(joined)
     obs = Observation(f"v{uuid.uuid4().hex[:8]}")
-    fill_constants(joined.observe(obs, *metrics)).select(*WIDE_COLUMNS).write.mode("overwrite").parquet(path)
+    wide = fill_constants(joined.observe(obs, *metrics, *null_count_metrics(joined)))
+    (first, last), dates = found["oil"], stages.observed.get(DAILY_SALES) or cleaned[DAILY_SALES].agg(
+        F.min("date").alias(FIRST_DATE), F.max("date").alias(LAST_DATE)
+    ).first()
+    if dates[FIRST_DATE] is not None and first is not None and (dates[FIRST_DATE] < first or dates[LAST_DATE] > last):
+        prices = oil_by_date(cleaned[DAILY_SALES].select("date"), cleaned[OIL_PRICES])
+        wide = join_calendar_lookup(wide, prices, ["date"]).withColumn("dcoilwtico", F.coalesce("dcoilwtico", "_oil"))
+    wide = wide.select(*WIDE_COLUMNS)
+    wide = materialize(wide.dropDuplicates() if n_dup else wide, path)
     m = obs.get
-    wide = joined.sparkSession.read.parquet(path)
-    shared_ids = wide.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-    n_dup = 0
-    if shared_ids.limit(1).count():
-        candidates = joined.join(checked_broadcast(shared_ids), ["id"], "left_semi")
-        grouped = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-        n_dup = int(grouped.agg(F.sum(F.col("_c") - 1)).first()[0] or 0)
     n_rows = int(m["_rows"])
     nulls = sorted(((c, int(m[c])) for c in cols if int(m[c]) > 0), key=lambda e: (-e[1], e[0]))
     entries = [
         Row(column_name=c, n_nulls=n, null_pct=_round2(n * 100.0 / n_rows) if n_rows else None) for c, n in nulls
     ]
-    validation = Row(
+    return wide, Row(
         n_rows=n_rows, n_columns=len(cols), n_duplicates=n_dup, min_date=m["_min"], max_date=m["_max"], nulls=entries,
     )
-    if wide_needs_write(validation):
-        wide = materialize(finalize_wide(joined, validation), path)
-    return wide, validation
 
 
 def _round2(x: float) -> float:
@@ -303,24 +341,6 @@ def _round2(x: float) -> float:
     return float(scaled) / 100.0
 
 
-def build(
-    spark: SparkSession, input_dir: str, root: str, fmt: str = "parquet", approximate: bool = False,
-    wide_path: str | None = None,
-) -> Prepared:
-    """Run stages 1 to 6: intermediate tables under ``root``, the wide table at ``wide_path``."""
-    raw = load_raw_catalog(spark, input_dir, fmt)
-    stages = clean_stages(raw, f"{root}/stages", approximate)
-    joined = unify_star(stages.cleaned)
-    wide, validation = write_validated_wide(joined, wide_path or f"{root}/wide")
-    return Prepared(raw, stages, joined, validation, wide, root)
-
-
-def wide_needs_write(validation: Row) -> bool:
-    """Whether finishing does more than fill constants (oil repair, sales fill or repeats)."""
-    null_columns = {e["column_name"] for e in (validation["nulls"] or [])}
-    return bool(validation["n_duplicates"]) or bool(null_columns & {"dcoilwtico", "sales"})
-
-
 @dataclass
 class EtlResult:
     prepared: Prepared
@@ -341,31 +361,31 @@ def run_etl(
 ) -> EtlResult:
     """The whole ETL job: clean, join, validate, finish, then publish.
 
-    Writes ``output_dir/wide`` (Parquet) and ``output_dir/quality_report.json`` (the cleaned
-    tables' profile), replacing earlier output, and replaces the database table when a JDBC
-    target is given.  A rerun after a failure starts over and replaces everything.  ``raw`` gives the
-    five raw tables where they are not read from ``input_dir``.
+    Publishes the outputs ``wide`` (Parquet) and ``quality_report.json`` (the cleaned tables' profile) of
+    ``output_dir`` in one step (see :mod:`salesflow.sinks.releases`), then replaces the database table when a
+    JDBC target is given.  A job that stops leaves the earlier outputs current, and its next run starts
+    over.  ``raw`` gives the five raw tables where they are not read from ``input_dir``.
     """
     from salesflow.operators.quality import quality_report
     from salesflow.sinks.files import report_document, write_json_document
     from salesflow.sinks.jdbc import replace_jdbc_table
+    from salesflow.sinks.releases import next_release
 
-    out = output_dir.rstrip("/")
-    wide_path = f"{out}/wide"
+    release = next_release(spark, output_dir)
+    wide_path, report_path = f"{release.folder}/wide", f"{release.folder}/quality_report.json"
     raw = raw or load_raw_catalog(spark, input_dir, fmt)
-    stages = clean_stages(raw, f"{out}/_stages/stages", approximate)
+    stages = clean_stages(raw, f"{release.folder}/stages", approximate)
     joined = unify_star(stages.cleaned)
     done = run_concurrently({
-        "wide": lambda: write_validated_wide(joined, wide_path),
+        "wide": lambda: write_wide(stages, joined, wide_path),
         "report": lambda: write_json_document(
-            spark, report_document(quality_report(stages.cleaned), stages.cleaned), f"{out}/quality_report.json"
+            spark, report_document(quality_report(stages.cleaned), stages.cleaned), report_path
         ),
     })
     wide, validation = done["wide"]
-    report_path = done["report"]
-    prepared_run = Prepared(raw, stages, joined, validation, wide, f"{out}/_stages")
-    exported = replace_jdbc_table(prepared_run.wide, export, export_table) if export is not None else None
-    return EtlResult(prepared_run, wide_path, report_path, exported)
+    release.publish(spark, ["wide", "quality_report.json"])
+    exported = replace_jdbc_table(wide, export, export_table) if export is not None else None
+    return EtlResult(Prepared(raw, stages, joined, validation, wide), wide_path, report_path, exported)
 
 
 _PREPARED: dict[tuple, Prepared] = {}

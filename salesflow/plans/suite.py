@@ -18,6 +18,7 @@ from salesflow.plans.etl import run_concurrently
 from salesflow.session import remove_own_folder, work_dir
 from salesflow.sinks.files import replace_table
 from salesflow.sinks.jdbc import JdbcTarget, replace_jdbc_table
+from salesflow.sinks.releases import next_release
 
 
 @dataclass
@@ -92,15 +93,26 @@ def row_counts(results: dict[str, DataFrame], name_col: str = "analysis") -> Dat
 def analysis_suite(
     wide: DataFrame, holiday_dates: DataFrame, folder: str
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Every analysis result by name, computed and written to ``folder``, and a frame of (analysis, n_rows)."""
+    """Every analysis result by name, published in ``folder`` in one step, and a frame of (analysis, n_rows).
+
+    Later readers get a result with ``read_published(spark, folder, name)``.
+    """
     with written_rollups(wide) as rollups:
-        results = run_concurrently({
-            name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}"))
-            for name, df in analysis_results(rollups, holiday_dates).items()
-        })
+        results = _released(analysis_results(rollups, holiday_dates), folder)
     return results, row_counts(results)
 
 
+def _released(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write independent tables side by side and publish them together."""
+    spark = next(iter(tables.values())).sparkSession
+    release = next_release(spark, folder)
+    written = run_concurrently({
+        name: (lambda df=df, name=name: replace_table(df, f"{release.folder}/{name}")) for name, df in tables.items()
+    })
+    release.publish(spark, list(written))
+    return written
+
+
 def mart_tables(rollups: Rollups, holiday_dates: DataFrame) -> dict[str, DataFrame]:
     """The sixteen published tables under their published names."""
     wide, by_store = rollups.by_family, rollups.by_store
@@ -129,12 +141,11 @@ def mart_tables(rollups: Rollups, holiday_dates: DataFrame) -> dict[str, DataFra
 def publish_marts(
     wide: DataFrame, holiday_dates: DataFrame, folder: str | None = None, jdbc: JdbcTarget | None = None
 ) -> DataFrame:
-    """Write each mart table (to Parquet folders under ``folder`` or to a database), replacing
-    earlier copies, and return (table_name, n_rows) as written.
+    """Publish the mart tables (in ``folder`` or in a database), replacing earlier copies, and
+    return (table_name, n_rows) as written.
 
-    Each table is replaced whole, so rerunning after a failure leaves each table complete once.
-    Folder targets are written concurrently; a database target one table at a time, so the
-    number of open connections stays bounded.
+    In a folder, readers see all tables change in one step (``read_published``).  In a database each table
+    is replaced whole, one after the other, so the number of open connections stays bounded.
     """
     if (folder is None) == (jdbc is None):
         raise ValueError("give exactly one of folder or jdbc")
@@ -144,10 +155,7 @@ def publish_marts(
             # One table at a time: each write already uses up to ``max_connections`` connections.
             rows = [(name, replace_jdbc_table(df, jdbc, name)) for name, df in tables.items()]
             return wide.sparkSession.createDataFrame(rows, "table_name string, n_rows bigint")
-        # The tables are independent; their writes are submitted side by side.
-        written = run_concurrently({
-            name: (lambda df=df, name=name: replace_table(df, f"{folder.rstrip('/')}/{name}")) for name, df in tables.items()
-        })
+        written = _released(tables, folder)
     return row_counts(written, "table_name")
 
 

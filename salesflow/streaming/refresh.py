@@ -25,8 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesflow.functions.stats import exact_medians, modes
 from salesflow.operators.cleaning import fill_constants, fill_with
 from salesflow.operators.joins import join_calendar_lookup
-from salesflow.operators.timeseries import backward_fill, forward_fill, interpolate_linear
-from salesflow.plans.etl import clean_stages, unify_star
+from salesflow.plans.etl import clean_stages, oil_by_date, unify_star
 from salesflow.schemas import DAILY_SALES, DAILY_TRANSACTIONS, HOLIDAY_EVENTS, OIL_PRICES, STORES, WIDE_COLUMNS
 from salesflow.sources.catalog import read_table, table_path
 from salesflow.streaming.ingest import (
@@ -66,15 +65,6 @@ def fill_values(sales: DataFrame) -> dict[str, object]:
     return values
 
 
-def oil_by_date(dates: DataFrame, oil: DataFrame) -> DataFrame:
-    """Per sales date, the oil price repaired over all sales dates (as the ETL's final step)."""
-    per_date = join_calendar_lookup(dates.distinct(), oil, ["date"]).groupBy("date").agg(
-        F.min("dcoilwtico").alias("_oil")
-    )
-    per_date = interpolate_linear(per_date, "_oil")
-    return forward_fill(backward_fill(per_date, "_oil"), "_oil")
-
-
 def _wide_rows(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     return fill_constants(unify_star({DAILY_SALES: sales, **lookups}))
 

@@ -10,6 +10,7 @@ from salesflow import jobs
 from salesflow.functions.expressions import exact_mean, parse_date_text
 from salesflow.plans.etl import run_etl
 from salesflow.schemas import RAW_SCHEMAS
+from salesflow.sinks.releases import read_published
 from salesflow.streaming.ingest import ingest_sales, stored_sales
 from salesflow.streaming.refresh import read_wide, refresh_wide
 from tests.helpers import data_dir
@@ -42,11 +43,10 @@ def test_ingest_and_refresh_share_a_target(spark, tables):
     assert read_wide(spark, target).count() == jobs.etl_build_wide(spark, tables).count()
 
 
-def test_finished_table_is_at_its_path(spark, tables):
+def test_published_table_is_finished(spark, tables):
     out = tempfile.mkdtemp(prefix="salesflow-test-")
     result = run_etl(spark, tables, out)
-    stored = spark.read.parquet(f"{out}/wide")
-    assert result.wide_path == f"{out}/wide"
+    stored = read_published(spark, out, "wide")
     assert stored.where("dcoilwtico is null").count() == 0 and stored.count() == result.prepared.wide.count()
 
 

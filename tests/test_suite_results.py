@@ -3,6 +3,7 @@
 from salesflow import jobs
 from salesflow.plans import etl
 from salesflow.plans.suite import analysis_suite, publish_marts
+from salesflow.sinks.releases import published, read_published
 
 from .helpers import assert_rows_match, data_dir
 
@@ -26,6 +27,7 @@ def test_every_suite_result_equals_its_own_job(spark, tmp_path):
     found = {name: df.collect() for name, df in results.items()}
     assert len(found) == 18 and {r.analysis: r.n_rows for r in counts.collect()} == {n: len(r) for n, r in found.items()}
     for name, rows in found.items():
+        assert_rows_match(read_published(spark, str(tmp_path), name).collect(), rows)
         assert_rows_match(rows, getattr(jobs, name)(spark, folder).collect())
 
 
@@ -33,6 +35,6 @@ def test_every_published_table_equals_its_own_job(spark, tmp_path):
     folder = data_dir("sf0.001")
     done = etl.prepared(spark, folder)
     publish_marts(done.wide, done.holiday_dates(), folder=str(tmp_path))
-    assert {p.name for p in tmp_path.iterdir()} == set(MARTS)
+    assert set(published(spark, str(tmp_path))) == set(MARTS)
     for name, job in MARTS.items():
-        assert_rows_match(spark.read.parquet(f"{tmp_path}/{name}").collect(), job(spark, folder).collect())
+        assert_rows_match(read_published(spark, str(tmp_path), name).collect(), job(spark, folder).collect())
