@@ -274,15 +274,19 @@ def oil_by_date(dates: DataFrame, oil: DataFrame) -> DataFrame:
     return forward_fill(backward_fill(per_date, "_oil"), "_oil")
 
 
-def repeats_by_filling(deduped: DataFrame, cleaned: DataFrame, fills: list[dict]) -> bool:
+def repeats_by_filling(deduped: DataFrame, cleaned: DataFrame, fills: list[dict], key: list[str]) -> bool:
     """Whether filling nulls made rows of a table equal that were distinct before.
 
     Only rows that had a null can have become equal to another one, so these few are looked for
-    among all rows; the table itself is not grouped.
+    among all rows, first by the columns ``key``, which hold no nulls; the table itself is not grouped.
     """
     if not fills:
         return False
     had_null = reduce(Column.__or__, [F.col(f["column_name"]).isNull() for f in fills])
+    if key:
+        keys = deduped.where(had_null).select(*key)
+        if deduped.select(*key).join(checked_broadcast(keys.distinct()), key, "left_semi").count() == keys.count():
+            return False
     widened = tuple(c for c, kind in cleaned.dtypes if kind == "double" and dict(deduped.dtypes)[c] != "double")
     filled = fill_with(deduped.where(had_null), {f["column_name"]: f["fill_value"] for f in fills}, widened)
     columns = [c for c in cleaned.columns if c != ROW_ORDER]
@@ -303,9 +307,15 @@ def write_wide(stages: CleanStages, joined: DataFrame, path: str) -> tuple[DataF
     """
     cols, cleaned = list(joined.columns), stages.cleaned
     checked = (DAILY_SALES, STORES, DAILY_TRANSACTIONS)
+
+    def repeats(name: str) -> bool:
+        fills = stages.fills[name]
+        key = [f.name for f in RAW_SCHEMAS[name] if not f.nullable and f.name not in {e["column_name"] for e in fills}]
+        return repeats_by_filling(stages.deduped[name], cleaned[name], fills, key)
+
     found = run_concurrently({
         "oil": lambda: cleaned[OIL_PRICES].where("dcoilwtico IS NOT NULL").agg(F.min("date"), F.max("date")).first(),
-        **{n: (lambda n=n: repeats_by_filling(stages.deduped[n], cleaned[n], stages.fills[n])) for n in checked},
+        **{n: (lambda n=n: repeats(n)) for n in checked},
     })
     n_dup = 0
     if any(found[n] for n in checked):
