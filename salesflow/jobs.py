@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.stats import exact_medians, modes
 from salesflow.operators import cleaning, quality, timeseries
 from salesflow.operators.encoding import encode_categoricals as _encode
-from salesflow.plans import etl, upsert
-from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales, stores
+from salesflow.plans import etl, history, upsert
+from salesflow.plans.analytics import baskets, holidays, indicators, levels, overlaps, promotions, sales, stores
 from salesflow.plans.checks import cross_table_check as _cross_table_check
 from salesflow.plans.forecast import backtest_and_forecast
 from salesflow.plans.suite import analysis_suite as _suite
@@ -485,11 +485,36 @@ def restatement_impact(spark, input_dir):
     return upsert.restatement_impact(_raw(spark, input_dir, DAILY_SALES))
 
 
+def _keyed_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The latest restatement of every sale with a whole key."""
+    return upsert.latest_per_key(upsert.complete_sales(_raw(spark, input_dir, DAILY_SALES)))
+
+
+def sales_as_known(spark, input_dir, folder: str | None = None):
+    """The history of delivered sales; ``history.sales_known_at`` reads a day's state from it."""
+    target = folder or work_dir(spark, "history", uuid.uuid4().hex[:12])
+    return replace_table(history.sales_history(_export_lines(spark, input_dir)), target)
+
+
+def promo_holiday_overlap(spark, input_dir):
+    """Promotions that ran into a national holiday period, with the days and sales they share."""
+    return overlaps.promo_holiday_overlap(_keyed_sales(spark, input_dir), national_holiday_dates(spark, input_dir))
+
+
+def sales_level_shifts(spark, input_dir):
+    """Stretches of days on which each store's sales kept one level."""
+    return levels.sales_level_shifts(_keyed_sales(spark, input_dir))
+
+
+def similar_stores(spark, input_dir):
+    """For each store the five others whose weekly sales rise and fall most alike."""
+    return levels.similar_stores(_keyed_sales(spark, input_dir))
+
+
 def sales_forecast(spark, input_dir, folder: str | None = None):
     """Forecasts for the last sixteen known days beside the actual sales; the days ahead are written to the folder."""
-    keyed = upsert.latest_per_key(upsert.complete_sales(_raw(spark, input_dir, DAILY_SALES)))
     target = folder or work_dir(spark, "forecast", uuid.uuid4().hex[:12])
-    return backtest_and_forecast(replace_table(keyed, f"{target}/sales"), target)
+    return backtest_and_forecast(replace_table(_keyed_sales(spark, input_dir), f"{target}/sales"), target)
 
 
 # --- incremental loads ---------------------------------------------------------------------------
@@ -540,3 +565,14 @@ def csv_delivery_ledger(spark, input_dir):
     folder, files = stored_sales(spark, input_dir, "csv_exports")
     follow_deliveries(spark, folder, target, files)
     return read_ledger(spark, target)
+
+
+def silent_stores(spark, input_dir):
+    """Runs of days on which a store sent nothing, as the alerts of a stream of sales files stand at its end."""
+    from salesflow.streaming.ingest import stored_sales
+    from salesflow.streaming.silence import read_silent_stores, watch_stores
+
+    target = work_dir(spark, "streams", uuid.uuid4().hex[:12])
+    folder, files = stored_sales(spark, input_dir)
+    watch_stores(spark, folder, target, files)
+    return read_silent_stores(spark, target)

@@ -71,9 +71,9 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def complete_sales(raw: DataFrame) -> DataFrame:
-    """Raw sales with parsed dates, without rows that lack a date, store or family."""
-    parsed = standardize_dates(raw.select(*SALES_COLUMNS))
+def complete_sales(raw: DataFrame, also: list[str] = ()) -> DataFrame:
+    """Raw sales with parsed dates, without rows that lack a date, store or family; ``also`` names further columns to keep."""
+    parsed = standardize_dates(raw.select(*SALES_COLUMNS, *also))
     return parsed.where(F.col("date").isNotNull() & F.col("store_nbr").isNotNull() & F.col("family").isNotNull())
 
 

@@ -58,17 +58,18 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_header", header).withColumn("cells", split_cells(F.col("line"))).withColumn("good", good)
 
 
-def export_table(lines: DataFrame, name: str) -> DataFrame:
+def export_table(lines: DataFrame, name: str, also: list[str] = ()) -> DataFrame:
     """The good records of one table with its declared columns; dates stay text.
 
-    Where the order of rows carries meaning, the number of the line gives it.
+    Where the order of rows carries meaning, the number of the line gives it.  ``also`` names columns of
+    ``lines`` to keep, such as the time of arrival.
     """
     schema = RAW_SCHEMAS[name]
     found = parsed_lines(lines.where(F.col("table_name") == name)).where("good AND NOT is_header")
     columns = [F.get("cells", F.lit(i)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
     if name == HOLIDAY_EVENTS:
         columns.append(F.struct("line_id").alias(ROW_ORDER))
-    return found.select(*columns)
+    return found.select(*columns, *also)
 
 
 def export_catalog(lines: DataFrame) -> dict[str, DataFrame]:

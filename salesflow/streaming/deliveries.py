@@ -17,7 +17,7 @@ from salesflow.session import list_files
 from salesflow.sources.exports import parsed_lines
 from salesflow.streaming.ingest import EPOCH, run_stream
 
-_RECORDS = f"table_name string, record binary, {EPOCH} long"
+_RECORDS = f"table_name string, record binary, file_name string, {EPOCH} long"
 _FILE = ["table_name", "file_name"]
 
 
@@ -33,7 +33,7 @@ def record_batch(batch: DataFrame, epoch: int, target: str) -> None:
         known = spark.read.schema(_RECORDS).parquet(f"{target}/records").where(F.col(EPOCH) < epoch)
         first = first.join(known, ["table_name", "record"], "left_anti")
     _replace_epoch(first, epoch, f"{target}/records")
-    added = spark.read.parquet(f"{target}/records").where(F.col(EPOCH) == epoch)
+    added = spark.read.schema(_RECORDS).parquet(f"{target}/records").where(F.col(EPOCH) == epoch)
     new = added.groupBy(*_FILE).agg(F.count("*").alias("n_new"))
     seen = lines.groupBy(*_FILE).agg(F.count_if(good).alias("n_good"), F.count_if(data & ~F.col("good")).alias("n_bad"))
     counted = seen.join(new, _FILE, "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))

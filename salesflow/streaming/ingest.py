@@ -74,6 +74,11 @@ class StreamTarget:
         """Sales whose wide rows depend on fill values."""
         return f"{self.root.rstrip('/')}/wide_to_fill"
 
+    @property
+    def value_counts(self) -> str:
+        """How often each value of the columns with fill values occurs."""
+        return f"{self.root.rstrip('/')}/value_counts"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
@@ -119,13 +124,13 @@ def ingest_batch(batch: DataFrame, epoch: int, target: StreamTarget) -> DataFram
     spark = batch.sparkSession
     rows = standardize_dates(batch).select(*SALES_COLUMNS).dropDuplicates()
     existing = read_sales_table(spark, target)
+    # The batch's months (bounded by the calendar) select the partitions to compare with.
+    months = [r[0] for r in rows.select(_month().alias(MONTH)).distinct().collect()]
+    known = [m for m in months if m is not None]
+    touched = F.col(MONTH).isin(known) if known else F.lit(False)
+    if len(known) < len(months):
+        touched = touched | F.col(MONTH).isNull()
     if existing is not None:
-        # The batch's months (bounded by the calendar) select the partitions to compare with.
-        months = [r[0] for r in rows.select(_month().alias(MONTH)).distinct().collect()]
-        known = [m for m in months if m is not None]
-        touched = F.col(MONTH).isin(known) if known else F.lit(False)
-        if len(known) < len(months):
-            touched = touched | F.col(MONTH).isNull()
         existing = existing.where(touched).select(*SALES_COLUMNS)
         cond = None
         for c in SALES_COLUMNS:
@@ -136,7 +141,7 @@ def ingest_batch(batch: DataFrame, epoch: int, target: StreamTarget) -> DataFram
         rows.withColumn(EPOCH, F.lit(epoch).cast("long")).withColumn(MONTH, _month())
         .write.mode("append").partitionBy(MONTH).parquet(target.sales)
     )
-    return read_sales_table(spark, target).where(F.col(EPOCH) == epoch).select(*SALES_COLUMNS)
+    return read_sales_table(spark, target).where(touched & (F.col(EPOCH) == epoch)).select(*SALES_COLUMNS)
 
 
 def update_store_totals(new_rows: DataFrame, epoch: int, target: StreamTarget) -> None:

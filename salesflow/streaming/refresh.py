@@ -10,10 +10,9 @@ one partition column ``_part``:
 * ``filled``: every row that used a fill value, rebuilt each batch with the current fill values, so
   no row keeps a stale fill.
 
-The sales behind the ``filled`` rows are kept by themselves, so rebuilding these rows does not search
-all ingested sales.  Each batch overwrites only its own partitions, so re-running it after a stop
-repeats nothing.  The fill values are recomputed over the columns of all ingested sales each batch (an
-exact median needs them).
+The sales behind the ``filled`` rows are kept by themselves, and so is how often each value occurs
+(:mod:`salesflow.streaming.value_counts`).  A batch therefore reads its own sales and these two tables, not all
+ingested sales.  It overwrites only its own partitions, so re-running it after a stop repeats nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.functions.stats import exact_medians, modes
 from salesflow.operators.cleaning import fill_constants, fill_with
 from salesflow.operators.joins import join_calendar_lookup
 from salesflow.plans.etl import clean_stages, oil_by_date, unify_star
@@ -32,10 +30,10 @@ from salesflow.streaming.ingest import (
     SALES_COLUMNS,
     StreamTarget,
     ingest_batch,
-    read_sales_table,
     run_stream,
     sales_stream,
 )
+from salesflow.streaming.value_counts import add_batch, count_values, medians, most_frequent, read_counts
 
 PART = "_part"
 FILLED = "filled"
@@ -58,11 +56,9 @@ def _needs_fill() -> F.Column:
     return cond
 
 
-def fill_values(sales: DataFrame) -> dict[str, object]:
-    """Most frequent date and family and exact medians of the numeric columns, over all sales."""
-    values = dict(modes(sales, MODE_COLUMNS))
-    values.update(exact_medians(sales, MEDIAN_COLUMNS))
-    return values
+def fill_values(counts: DataFrame) -> dict[str, object]:
+    """Most frequent date and family and exact medians of the numeric columns, from the counts of all values."""
+    return {**most_frequent(counts), **medians(counts)}
 
 
 def _wide_rows(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
@@ -79,7 +75,7 @@ def _replace_part(rows: DataFrame, part: str, path: str) -> None:
 def refresh_batch(new_rows: DataFrame, epoch: int, target: StreamTarget, lookups: dict[str, DataFrame]) -> None:
     """Write this batch's plain wide rows and rebuild the filled ones with current fill values."""
     spark = new_rows.sparkSession
-    all_sales = read_sales_table(spark, target).select(*SALES_COLUMNS)
+    add_batch(count_values(new_rows, MEDIAN_COLUMNS, MODE_COLUMNS), epoch, target.value_counts)
     oil_dates = lookups[OIL_PRICES].select("date")
     complete, own_part = new_rows.where(~_needs_fill()), f"e{epoch:012d}"
     plain = complete.join(F.broadcast(oil_dates), ["date"], "left_semi")
@@ -87,9 +83,10 @@ def refresh_batch(new_rows: DataFrame, epoch: int, target: StreamTarget, lookups
     outside = complete.join(F.broadcast(oil_dates), ["date"], "left_anti")
     _replace_part(new_rows.where(_needs_fill()).unionByName(outside), own_part, target.to_fill)
     candidates = spark.read.schema(new_rows.schema).parquet(target.to_fill).select(*SALES_COLUMNS)
-    values = fill_values(all_sales)
+    counts = read_counts(spark, target.value_counts, epoch)
+    values = fill_values(counts)
     filled = _wide_rows(fill_with(candidates, values, widen_to_double=WIDENED), lookups)
-    dates = fill_with(all_sales.select("date"), {"date": values.get("date")})
+    dates = counts.where("column = 'date'").select(F.col("text").cast("date").alias("date"))
     prices = oil_by_date(dates, lookups[OIL_PRICES])
     filled = join_calendar_lookup(filled, prices, ["date"]).withColumn(
         "dcoilwtico", F.coalesce(F.col("dcoilwtico"), F.col("_oil"))

@@ -55,6 +55,17 @@ def test_ledger_is_the_same_in_any_batches(spark, tmp_path):
         assert {tuple(r)[1:] for r in read_ledger(spark, target).collect()} == expected
 
 
+def test_ledger_starts_with_any_batch(spark, tmp_path):
+    """A first batch without a good row, and a restart after it; the bad lines are made up for the test."""
+    for name, first, expected in (("header", SALES_HEADER, (1, 0, 0)), ("bad", "not a record", (1, 0, 1)), ("good", "2,,3,A,5,0", (2, 0, 0))):
+        source, target = str(tmp_path / name), str(tmp_path / f"{name}-ledger")
+        for i, text in enumerate((first, "1,2017-01-01,3,A,5,0")):
+            lines(spark, [("daily_sales", "f", text)], i).coalesce(1).write.mode("append").parquet(source)
+            follow_deliveries(spark, source, target)
+            follow_deliveries(spark, source, target)
+        assert [tuple(r)[2:] for r in read_ledger(spark, target).collect()] == [expected]
+
+
 def test_tables_from_lines_give_the_same_wide_table(spark, tmp_path):
     folder = data_dir("sf0.001")
     table = spark.read.parquet(f"{folder}/csv_exports.parquet")

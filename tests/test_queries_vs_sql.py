@@ -4,7 +4,7 @@ import pytest
 
 from salesflow import jobs, reference_sql
 from salesflow.plans import checks, reference, suite, upsert
-from salesflow.plans.analytics import baskets, holidays, indicators, promotions, sales, stores
+from salesflow.plans.analytics import baskets, holidays, indicators, overlaps, promotions, sales, stores
 
 from .helpers import assert_rows_match, data_dir, duck
 
@@ -72,6 +72,7 @@ CASES = {
     "store_peer_benchmark": (jobs.store_peer_benchmark, stores.STORE_PEER_BENCHMARK_SQL),
     "sales_dashboard_cube": (jobs.sales_dashboard_cube, stores.SALES_CUBE_SQL),
     "restatement_impact": (jobs.restatement_impact, upsert.RESTATEMENT_IMPACT_SQL),
+    "promo_holiday_overlap": (jobs.promo_holiday_overlap, overlaps.PROMO_HOLIDAY_OVERLAP_SQL),
     "cross_table_check": (jobs.cross_table_check, checks.CROSS_TABLE_CHECK_SQL),
     "sales_upsert_by_key": (jobs.sales_upsert_by_key, reference_sql.SALES_UPSERT_BY_KEY_SQL),
 }
