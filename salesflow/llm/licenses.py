@@ -9,6 +9,7 @@ then compared with the template's exactly.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -99,8 +100,8 @@ def find_licenses(
 ) -> DataFrame:
     """Notices in documents: (``id_col``, license, template, first_word, containment).
 
-    One row for each document and template whose shingles occur together to at least CONTAINMENT,
-    at the place where most of them do, the first such place if several tie.  Of notices that differ
+    One row for each place in a document where a template's shingles occur together to at least
+    CONTAINMENT; a notice that stands there several times has as many rows.  Of notices that differ
     in a few words, or of which one begins another, only the best match at a place counts: the one with
     the most shingles there.  Null and empty texts hold none.  Templates need five words.  Repeated rows are reported again.
     """
@@ -163,26 +164,37 @@ class Scanner:
         return np.flatnonzero(two == lowest) * stride
 
     def _verified(self, found, number: int, own: np.ndarray, windows: np.ndarray) -> list[tuple]:
-        size, best = self._window(self.spans[number])[0], {}
+        size, matches = self._window(self.spans[number])[0], defaultdict(set)
         for at in windows:
             inside = np.flatnonzero(np.isin(found.hashes[at : at + size], own)) + at
             for text in np.unique(found.text[inside]):
                 here = inside[found.text[inside] == text]
                 share = len(np.unique(found.hashes[here])) / len(own)
-                if share >= CONTAINMENT and share > best.get(text, (0, 0))[0]:
-                    best[text] = share, found.word[here[0]]
-        return [(text, number, word, share) for text, (share, word) in best.items()]
+                if share >= CONTAINMENT:
+                    matches[text].add((-share, int(found.word[here[0]])))
+        return [(text, number, word, share) for text, found_here in matches.items() for share, word in self._apart(found_here, self.spans[number])]
 
+    @staticmethod
+    def _apart(matches: set[tuple[float, int]], span: int) -> list[tuple[float, int]]:
+        """The best matches that don't overlap each other: windows around one notice all find it."""
+        taken, kept = [], []
+        for share, word in sorted(matches):
+            at = bisect_left(taken, word)
+            if all(abs(word - other) >= span for other in taken[max(0, at - 1) : at + 1]):
+                taken.insert(at, word)
+                kept.append((-share, word))
+        return kept
 
     def _best_at_their_place(self, rows: list[tuple]) -> list[tuple]:
         """Matches that no better match in the same text overlaps."""
-        by_text, kept = defaultdict(list), []
-        for row in rows:
-            by_text[row[0]].append(row)
-        overlap = lambda a, b: a[2] < b[2] + self.spans[b[1]] and b[2] < a[2] + self.spans[a[1]]
         rank = lambda row: (round(row[3] * len(self.sets[row[1]])), row[3], -row[1])
-        for matches in by_text.values():
-            kept += [row for row in matches if not any(rank(other) > rank(row) and overlap(row, other) for other in matches)]
+        overlap = lambda a, b: a[2] < b[2] + self.spans[b[1]] and b[2] < a[2] + self.spans[a[1]]
+        ordered, kept, longest = sorted(rows, key=lambda row: (row[0], row[2])), [], max(self.spans)
+        places = [(row[0], row[2]) for row in ordered]
+        for row in ordered:
+            near = ordered[bisect_left(places, (row[0], row[2] - longest)) : bisect_left(places, (row[0], row[2] + longest))]
+            if not any(rank(other) > rank(row) and overlap(row, other) for other in near):
+                kept.append(row)
         return kept
 
 

@@ -9,6 +9,8 @@ has one row per block, however long the blocks are.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from salesflow.llm.shared import materialised
 
 BLOCK_ROWS = 1_000_000
 MIN_BLOCKS = 64
+#: Numpy's own sampler refuses totals from here on.
+NUMPY_LIMIT = 10**9
+#: Standard deviations from the most likely value within which our own sampler draws.
+REACH = 12
 
 
 def communication_matrix(block_rows: list[int], shards: int, seed: int) -> np.ndarray:
@@ -26,11 +32,34 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> np.nd
     room[: total % shards] += 1
     matrix = np.zeros((len(block_rows), shards), np.int64)
     for i, rows in enumerate(block_rows):
-        matrix[i] = draw.multivariate_hypergeometric(room, rows, method="marginals")
+        left, others = rows, int(room.sum())
+        for shard, free in enumerate(room.tolist()):
+            others -= free
+            matrix[i, shard] = hypergeometric(draw, free, others, left)
+            left -= int(matrix[i, shard])
         room -= matrix[i]
     return matrix
 
 
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` rows, drawn without repetition from good + bad ones, are good; for tables of any size.
+
+    Numpy draws this for totals below 10^9.  Above, the chances of the values around the most likely one follow
+    from each other by their ratios; those more than REACH standard deviations away are too small to count.
+    """
+    total = good + bad
+    if total < NUMPY_LIMIT:
+        return int(draw.hypergeometric(good, bad, taken)) if taken else 0
+    low, high = max(0, taken - bad), min(taken, good)
+    mode = min(high, max(low, (taken + 1) * (good + 1) // (total + 2)))
+    reach = REACH * math.sqrt(taken / total * good / total * bad * (total - taken) / max(1, total - 1)) + REACH
+    up, down = np.arange(mode, min(high, mode + int(reach)), dtype=float), np.arange(mode, max(low, mode - int(reach)), -1.0)
+    above = np.cumprod((good - up) * (taken - up) / ((up + 1) * (bad - taken + up + 1)))
+    below = np.cumprod(down * (bad - taken + down) / ((good - down + 1) * (taken - down + 1)))
+    chances = np.cumsum(np.concatenate([below[::-1], [1.0], above]))
+    return mode - len(below) + int(np.searchsorted(chances, draw.random() * chances[-1], side="right"))
+
+
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard).
 
