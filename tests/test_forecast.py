@@ -14,8 +14,10 @@ def test_forecast_beats_the_mean(spark, tmp_path):
     assert errors.model_error < errors.mean_error
     assert tested.where("predicted_sales IS NULL OR predicted_sales < 0").count() == 0
     ahead = spark.read.parquet(f"{tmp_path}/forecast")
-    series = spark.read.parquet(f"{tmp_path}/sales").where("sales IS NOT NULL").select("store_nbr", "family").distinct().count()
-    assert ahead.count() == HORIZON * series
+    known = spark.read.parquet(f"{tmp_path}/sales").where("sales IS NOT NULL")
+    stores, families = (known.select(c).distinct().count() for c in ("store_nbr", "family"))
+    assert ahead.count() == ahead.select("date", "store_nbr", "family").distinct().count() == HORIZON * stores * families
+    assert ahead.where("predicted_sales IS NULL").count() == 0
     assert ahead.agg(F.min("date")).first()[0] > tested.agg(F.max("date")).first()[0]
 
 
