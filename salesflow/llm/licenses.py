@@ -9,7 +9,7 @@ then compared with the template's exactly.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -171,9 +171,18 @@ class Scanner:
                 here = inside[found.text[inside] == text]
                 share = len(np.unique(found.hashes[here])) / len(own)
                 if share >= CONTAINMENT:
-                    matches[text].add((-share, int(found.word[here[0]])))
+                    matches[text].add((-share, int(found.word[self._first(found.hashes, here)])))
         return [(text, number, word, share) for text, found_here in matches.items() for share, word in self._apart(found_here, self.spans[number])]
 
+    @staticmethod
+    def _first(hashes: np.ndarray, here: np.ndarray) -> int:
+        """Where a notice begins: shingles before it that are part of another notice all come again in it."""
+        _, from_end = np.unique(hashes[here][::-1], return_index=True)
+        first = len(here) - 1 - from_end.max()
+        while first and here[first - 1] == here[first] - 1:
+            first -= 1
+        return here[first]
+
     @staticmethod
     def _apart(matches: set[tuple[float, int]], span: int) -> list[tuple[float, int]]:
         """The best matches that don't overlap each other: windows around one notice all find it."""
@@ -186,14 +195,14 @@ class Scanner:
         return kept
 
     def _best_at_their_place(self, rows: list[tuple]) -> list[tuple]:
-        """Matches that no better match in the same text overlaps."""
+        """The best matches first, without those that overlap a better one in the same text."""
         rank = lambda row: (round(row[3] * len(self.sets[row[1]])), row[3], -row[1])
-        overlap = lambda a, b: a[2] < b[2] + self.spans[b[1]] and b[2] < a[2] + self.spans[a[1]]
-        ordered, kept, longest = sorted(rows, key=lambda row: (row[0], row[2])), [], max(self.spans)
-        places = [(row[0], row[2]) for row in ordered]
-        for row in ordered:
-            near = ordered[bisect_left(places, (row[0], row[2] - longest)) : bisect_left(places, (row[0], row[2] + longest))]
-            if not any(rank(other) > rank(row) and overlap(row, other) for other in near):
+        kept, places, longest = [], defaultdict(list), max(self.spans)
+        for row in sorted(rows, key=rank, reverse=True):
+            (text, template, word, _), taken = row, places[row[0]]
+            near = taken[bisect_left(taken, (word - longest, 0)) : bisect_left(taken, (word + self.spans[template], 0))]
+            if all(word >= other + self.spans[number] for other, number in near):
+                insort(taken, (word, template))
                 kept.append(row)
         return kept
 
