@@ -59,7 +59,7 @@ from salesflow.schemas import (
     WIDE_COLUMNS,
 )
 from salesflow.session import list_files, work_dir
-from salesflow.sources.catalog import load_raw_catalog, table_path
+from salesflow.sources.catalog import load_raw_catalog, malformed_csv_lines, table_path
 
 if TYPE_CHECKING:
     from salesflow.sinks.jdbc import JdbcTarget
@@ -373,7 +373,7 @@ def run_etl(
 
     Publishes the outputs ``wide`` (Parquet) and ``quality_report.json`` (the cleaned tables' profile) of
     ``output_dir`` in one step (see :mod:`salesflow.sinks.releases`), then replaces the database table when a
-    JDBC target is given.  A job that stops leaves the earlier outputs current, and its next run starts
+    JDBC target is given.  Malformed lines of CSV input are left out and published as ``malformed_lines``.  A job that stops leaves the earlier outputs current, and its next run starts
     over.  ``raw`` gives the five raw tables where they are not read from ``input_dir``.
     """
     from salesflow.operators.quality import quality_report
@@ -383,6 +383,10 @@ def run_etl(
 
     release = next_release(spark, output_dir)
     wide_path, report_path = f"{release.folder}/wide", f"{release.folder}/quality_report.json"
+    outputs = ["wide", "quality_report.json"]
+    if raw is None and fmt == "csv":
+        materialize(malformed_csv_lines(spark, input_dir), f"{release.folder}/malformed_lines")
+        outputs.append("malformed_lines")
     raw = raw or load_raw_catalog(spark, input_dir, fmt)
     stages = clean_stages(raw, f"{release.folder}/stages", approximate)
     joined = unify_star(stages.cleaned)
@@ -393,7 +397,7 @@ def run_etl(
         ),
     })
     wide, validation = done["wide"]
-    release.publish(spark, ["wide", "quality_report.json"])
+    release.publish(spark, outputs)
     exported = replace_jdbc_table(wide, export, export_table) if export is not None else None
     return EtlResult(Prepared(raw, stages, joined, validation, wide), wide_path, report_path, exported)
 

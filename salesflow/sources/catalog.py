@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.schemas import HOLIDAY_EVENTS, RAW_SCHEMAS, ROW_ORDER, TABLE_NAMES
+from salesflow.sources.exports import bad_lines, export_table
 
 # Tables whose row order carries meaning ("the first event listed for a date").
 ORDERED_TABLES = (HOLIDAY_EVENTS,)
@@ -23,7 +26,8 @@ def read_table(
     With ``with_row_order`` the table gains ``_row_order``, the row's position in its source
     (file path, then row number within the file), so "first in file order" survives any
     partitioning.  CSV files carry no row number, so there the position is the split's start
-    offset plus an id that rises within each split.
+    offset plus an id that rises within each split.  Malformed CSV lines are left out whole (see
+    ``malformed_csv_lines``), so a bad cell never becomes a null that a later step would fill.
     """
     schema = RAW_SCHEMAS[name]
     if with_row_order is None:
@@ -36,23 +40,31 @@ def read_table(
             F.col("_metadata.row_index").alias("row"),
         )
     elif fmt == "csv":
-        df = (
-            spark.read.schema(schema)
-            .option("header", "true")
-            .option("encoding", "UTF-8")
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-        order = F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+        df = export_table(csv_lines(spark, path, name), name, ["place"]).drop(ROW_ORDER)
+        order = F.col("place")
     else:
         raise ValueError(f"unsupported input format: {fmt}")
-    if with_row_order:
-        df = df.select(*[F.col(f.name) for f in schema.fields], order.alias(ROW_ORDER))
-    return df
+    own = [F.col(f.name) for f in schema.fields]
+    return df.select(*own, order.alias(ROW_ORDER)) if with_row_order else df.select(*own)
+
+
+def csv_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The lines of a table's CSV files in the shape of :mod:`salesflow.sources.exports`, with their ``place``."""
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    )
+    return spark.read.text(path).select(
+        F.lit(name).alias("table_name"), F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"), place.alias("place"),
+    )
+
+
+def malformed_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the five tables' CSV files that are no records of their table; reading a table leaves them out."""
+    parts = [bad_lines(csv_lines(spark, table_path(base_dir, name, "csv"), name)) for name in TABLE_NAMES]
+    return reduce(DataFrame.unionByName, parts).drop("line_id")
+
+
 
 
 def load_raw_catalog(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

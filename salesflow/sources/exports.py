@@ -67,7 +67,7 @@ def export_table(lines: DataFrame, name: str, also: list[str] = ()) -> DataFrame
     schema = RAW_SCHEMAS[name]
     found = parsed_lines(lines.where(F.col("table_name") == name)).where("good AND NOT is_header")
     columns = [F.get("cells", F.lit(i)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
-    if name == HOLIDAY_EVENTS:
+    if name == HOLIDAY_EVENTS:  # read in the order of their lines
         columns.append(F.struct("line_id").alias(ROW_ORDER))
     return found.select(*columns, *also)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from salesflow import jobs
 from salesflow.plans.etl import run_etl
 from salesflow.schemas import RAW_SCHEMAS
+from salesflow.sinks.releases import read_published
 from salesflow.sources import exports
 from salesflow.streaming.deliveries import follow_deliveries, read_ledger
 
@@ -78,3 +79,16 @@ def test_tables_from_lines_give_the_same_wide_table(spark, tmp_path):
     assert len(expected) > 0
     assert_rows_match(got.collect(), expected)
     assert spark.read.parquet(f"{tmp_path}/csv/bad_lines").count() == exports.bad_lines(table).count() > 0
+
+
+def test_csv_files_leave_malformed_lines_out(spark, tmp_path):
+    """CSV files of all tables, two of them with lines damaged for the test."""
+    folder, damaged = data_dir("sf0.001"), {"daily_sales": ["7,2017-01-01,3,A,ERR,0", "8,2017-01-01,3,A"], "oil_prices": ["2017-01-02,-"]}
+    for name, schema in RAW_SCHEMAS.items():
+        rows = spark.read.parquet(f"{folder}/{name}.parquet").toPandas().astype({f.name: "Int64" for f in schema if f.dataType.typeName() == "long"})
+        text = rows.to_csv(index=False) + "".join(f"{line}\n" for line in damaged.get(name, []))
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    result = run_etl(spark, str(tmp_path), f"{tmp_path}/out", fmt="csv")
+    bad = read_published(spark, f"{tmp_path}/out", "malformed_lines").collect()
+    assert sorted((r.table_name, r.line) for r in bad) == sorted((name, line) for name, lines in damaged.items() for line in lines)
+    assert_rows_match(result.prepared.wide.collect(), jobs.etl_build_wide(spark, folder).collect())
