@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.stats import exact_medians, modes
 from salesflow.operators import cleaning, quality, timeseries
 from salesflow.operators.encoding import encode_categoricals as _encode
-from salesflow.plans import etl, history, upsert
-from salesflow.plans.analytics import baskets, holidays, indicators, levels, overlaps, promotions, sales, stores
+from salesflow.plans import coherent, etl, history, upsert
+from salesflow.plans.analytics import baskets, drivers, holidays, indicators, levels, overlaps, promotions, sales, stores
 from salesflow.plans.checks import cross_table_check as _cross_table_check
 from salesflow.plans.forecast import backtest_and_forecast
 from salesflow.plans.suite import analysis_suite as _suite
@@ -501,6 +501,18 @@ def promo_holiday_overlap(spark, input_dir):
     return overlaps.promo_holiday_overlap(_keyed_sales(spark, input_dir), national_holiday_dates(spark, input_dir))
 
 
+def coherent_forecast(spark, input_dir, folder: str | None = None):
+    """Forecasts that add up at every level, for the last sixteen known days; the days ahead are written to the folder."""
+    target = folder or work_dir(spark, "forecast", uuid.uuid4().hex[:12])
+    sales_rows = replace_table(_keyed_sales(spark, input_dir), f"{target}/sales")
+    return coherent.coherent_forecast(sales_rows, _raw(spark, input_dir, STORES), target)
+
+
+def sales_driver_effects(spark, input_dir):
+    """What promotions, holidays and the oil price each do to every family's sales."""
+    return drivers.sales_driver_effects(_wide(spark, input_dir), _holiday_dates(spark, input_dir))
+
+
 def sales_level_shifts(spark, input_dir):
     """Stretches of days on which each store's sales kept one level."""
     return levels.sales_level_shifts(_keyed_sales(spark, input_dir))
