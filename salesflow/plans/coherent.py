@@ -21,8 +21,8 @@ from salesflow.functions.expressions import SUM_TYPE
 from salesflow.plans.forecast import HORIZON
 from salesflow.sinks.files import replace_table
 
-#: Weeks of the same weekday that a forecast is made of; the highest and the lowest are left out.
-WEEKS = 8
+#: A forecast is the mean of the same weekday in so many weeks, without the highest and the lowest; single days vary widely.
+WEEKS = 104
 #: Stores whose equations one task sets up at a time, on average.
 STORES = 1000
 GROUP = ["level", "city", "store_nbr", "family"]
