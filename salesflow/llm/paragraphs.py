@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.buckets import Forest, link_groups, shared_buckets
 from salesflow.llm.components import connected_components
-from salesflow.llm.shared import materialised
+from salesflow.llm.shared import materialised, unused_name
 from salesflow.llm.shingles import mixed, ranked, shingles
 
 BANDS, ROWS = 12, 4
@@ -78,9 +78,10 @@ def similar_paragraphs(distinct: DataFrame) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the paragraphs that ``repeats`` marks as removed; rows without an id stay as they are."""
-    gone = repeats.filter("removed").groupBy(id_col).agg(F.collect_set("paragraph").alias("_gone"))
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    name = unused_name(docs, "gone")
+    gone = repeats.filter("removed").groupBy(id_col).agg(F.collect_set("paragraph").alias(name))
+    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(name, i))
+    text = F.when(F.col(name).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     return docs.join(gone, id_col, "left").withColumn(text_col, text).select(*docs.columns)
 
 

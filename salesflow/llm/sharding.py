@@ -64,10 +64,12 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: int =
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard).
 
     Every order of the rows is equally likely.  The values of the rows play no part, so nulls,
-    repeated rows and very long texts need no care; an empty table gives an empty result.  ``rows``
+    repeated rows and very long texts need no care; an empty table gives an empty result.  Earlier columns
+    ``shard`` and ``slot`` are replaced.  ``rows``
     is written to the checkpoint folder once, so pass only the columns that are needed.
     """
-    numbered = materialised(rows.withColumn("_row", F.monotonically_increasing_id()))
+    values = F.struct(*rows.columns).alias("_values")  # so that no column can clash with those used here
+    numbered = materialised(rows.select(values, F.monotonically_increasing_id().alias("_row")))
     blocks = max(MIN_BLOCKS, -(-numbered.count() // block_rows))
     dealt = numbered.withColumn("_block", F.pmod(_random("_row", seed), F.lit(blocks)).cast("int"))
     counts = {r["_block"]: r["count"] for r in dealt.groupBy("_block").count().collect()}  # one row per block
@@ -83,7 +85,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: int =
         .withColumn("shard", F.size(F.filter("_cuts", lambda cut: cut < F.col("_place"))))
         .withColumn("_part", F.pmod(_random("_row", seed + 2), F.lit(blocks)).cast("int"))
     )
-    return _slots(sent, seed + 3).select(*rows.columns, "shard", "slot")
+    kept = [F.col("_values")[c].alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")]
+    return _slots(sent, seed + 3).select(*kept, "shard", "slot")
 
 
 def _slots(sent: DataFrame, seed: int) -> DataFrame:
