@@ -444,8 +444,8 @@ def store_avg_ticket_once(spark, input_dir):
 
 
 def analysis_folder(spark, input_dir) -> str:
-    """Where ``analysis_suite`` publishes its results if no folder is given; the same for the same input."""
-    return work_dir(spark, "analyses", etl._input_signature(input_dir, "parquet"))
+    """Where ``analysis_suite`` publishes its results if no folder is given; the same for an input while the application runs."""
+    return work_dir(spark, "analyses", f"{etl._input_signature(input_dir, 'parquet')}-{spark.sparkContext.applicationId}")
 
 
 def analysis_suite(spark, input_dir, folder: str | None = None):
@@ -460,7 +460,7 @@ def analysis_suite(spark, input_dir, folder: str | None = None):
 
 def publish_marts(spark, input_dir, folder: str | None = None):
     """Publish the sixteen mart tables as Parquet folders; (table_name, n_rows) as written."""
-    target = folder or work_dir(spark, "marts", etl._input_signature(input_dir, "parquet"))
+    target = folder or work_dir(spark, "marts", f"{etl._input_signature(input_dir, 'parquet')}-{spark.sparkContext.applicationId}")
     return _publish(_wide(spark, input_dir), _holiday_dates(spark, input_dir), folder=target)
 
 

@@ -83,11 +83,15 @@ def analysis_results(rollups: Rollups, holiday_dates: DataFrame) -> dict[str, Da
 
 
 def row_counts(results: dict[str, DataFrame], name_col: str = "analysis") -> DataFrame:
-    """One row per result: its name and row count, computed in a single job."""
-    return union_all([
+    """One row per result: its name and row count, computed in a single job.
+
+    The counts are read at once, so they still hold when a later run replaces the results.
+    """
+    counts = union_all([
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias(name_col), F.col("n_rows"))
         for name, df in results.items()
     ])
+    return counts.sparkSession.createDataFrame(counts.collect(), counts.schema)
 
 
 def analysis_suite(
