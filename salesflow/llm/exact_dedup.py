@@ -3,7 +3,7 @@
 Texts are equal if they are identical once ASCII white space is deleted.  The fingerprint of a text
 is a polynomial in its UTF-8 bytes, modulo two primes.  A part's hash, multiplied by the base to
 the power of the part's offset, is its share of the sum, so the parts of a huge text are hashed by
-different tasks.  Texts with equal fingerprints are then compared part by part: the smallest and the
+different tasks.  Only texts that share a fingerprint are then compared, part by part: the smallest and the
 largest part at each place must be the same.  Should fingerprints ever collide, SHA-256 digests
 tell the texts apart.
 """
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.shared import keep_rows, materialised, row_key
+from salesflow.llm.shared import bound_batches, keep_rows, materialised, row_key, unused_name
+from salesflow.llm.sieve import with_suspicion
 
 #: Bytes of a text that are hashed and compared at a time.
 PART_BYTES = 1 << 16
@@ -97,10 +98,11 @@ def exact_duplicates(
     is kept, also among rows that repeat id and text.  Null texts count as empty, and empty texts
     are equal.  ``key`` names the row (see ``shared.row_key``).
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.select("id", row_key("id", "text").alias("key"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), "text")
     rows = materialised(with_fingerprints(texts, part_bytes).withColumn("row", F.monotonically_increasing_id()))
-    collided = collisions(with_fingerprints(texts.select("key", "text"), part_bytes, keep_bytes=True), part_bytes)
+    collided = collisions(with_fingerprints(_with_partners(texts, rows), part_bytes, keep_bytes=True), part_bytes)
     collided = materialised(collided).withColumn("collided", F.lit(True))
     rows = rows.join(collided, PRINT, "left").withColumn("apart", F.when(F.col("collided"), F.col("text_sha256")).otherwise(""))
     best = F.max(F.struct("n_chars", F.col("id").isNotNull().alias("named"), (-F.col("id")).alias("lowest"), "row"))
@@ -115,6 +117,13 @@ def exact_duplicates(
     )
 
 
+def _with_partners(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """(key, text) of the texts whose fingerprint occurs several times in ``rows``, and of few others."""
+    shared = rows.groupBy(*PRINT).agg(F.count("*").alias("n")).filter("n > 1").select(F.xxhash64(*PRINT))
+    partners = with_suspicion(rows, F.xxhash64(*PRINT), shared, "partner").filter("partner").select("key.a").distinct()
+    return with_suspicion(texts.select("key", "text"), F.col("key.a"), partners, "partner").filter("partner").drop("partner")
+
+
 def collisions(printed: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Fingerprints that texts with different bytes share, found part by part."""
     parts = printed.select(*PRINT, F.explode(_parts("bytes", part_bytes)).alias("part"))
@@ -126,7 +135,11 @@ def collisions(printed: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The row that stays of each group of equal texts, with all its columns."""
-    return keep_rows(docs, exact_duplicates(docs, id_col, text_col).filter("kept"), id_col, text_col)
+    found = materialised(exact_duplicates(docs, id_col, text_col).select("key", "kept", "group_size"))
+    name = unused_name(docs, "copied")
+    marked = with_suspicion(docs, row_key(id_col, text_col)["a"], found.filter("group_size > 1").select("key.a"), name)
+    chosen = keep_rows(marked.filter(name), found.filter("kept"), id_col, text_col)
+    return marked.filter(~F.col(name)).unionByName(chosen).select(*docs.columns)
 
 
 def _parts(column: str, part_bytes: int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.session import ensure_checkpoint_dir
@@ -24,6 +24,22 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sample_of_groups(rows: DataFrame, group: str, id_col: str, most: int) -> DataFrame:
+    """Of each group the ``most`` rows whose ids have the smallest hashes; all rows of smaller groups.
+
+    Rows are counted first, and only those with a hash below a limit worked out from the count are
+    ranked, so no task gets many more rows than it keeps.  The limit leaves room for about twice as
+    many.  Ids that many rows repeat can make a sample smaller, never larger.
+    """
+    size, place, limit = (unused_name(rows, name) for name in ("size", "place", "limit"))
+    order = F.xxhash64(id_col)
+    sizes = rows.groupBy(F.col(group).alias(limit)).agg(F.count("*").alias(size))
+    low = order.cast("double") / 2.0**64 + 0.5 <= (2.0 * most + 50) / F.col(size)
+    first = Window.partitionBy(group).orderBy(order, id_col)
+    near = rows.join(sizes, F.col(group) == F.col(limit)).filter(low)
+    return near.withColumn(place, F.row_number().over(first)).filter(F.col(place) <= most).select(*rows.columns)
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """128 bits that name a row by its id and text; never null, so rows without an id or text join too."""
     text = F.coalesce(F.col(text_col), F.lit(""))
