@@ -59,7 +59,10 @@ def plain_overlaps(text, item):
     """Places of whole items whose words stand exactly in place, and all places where an item or an excerpt is."""
     words, sought = ("".join(c if c.isalnum() else " " for c in (t or "").lower()).split() for t in (text, item))
     whole, held = set(), set()
-    for at in range(-len(sought), len(words)) if len(sought) >= 6 else ():
+    if 0 < len(sought) < 6:
+        whole = {at for at in range(len(words)) if words[at : at + len(sought)] == sought}
+        return whole, whole
+    for at in range(-len(sought), len(words)) if sought else ():
         stands = lambda i, off=0: 0 <= at + i + off < len(words) and words[at + i + off] == sought[i]
         same = [stands(i) for i in range(len(sought))]
         near = [stands(i) or stands(i, -1) or stands(i, 1) for i in range(len(sought))]
@@ -77,13 +80,14 @@ def plain_overlaps(text, item):
 
 def test_benchmark_overlaps(spark):
     draw = random.Random(4)
-    items = [sentence(draw, n) for n in (6, 7, 10, 15, 20, 33)] + [None, "", "ba ke lo", sentence(draw, 12)]
+    items = [sentence(draw, n) for n in (6, 7, 10, 15, 20, 33)] + [None, "", "ba ke lo", sentence(draw, 12), "Lo", "ra se, ra se ra"]
     texts = odd_texts()[:5]
     for i in range(120):
         item = items[i % 6]
         planted = edited(draw, item, draw.randrange(len(item.split()) // 4 + 1))
         texts.append(f"{sentence(draw, i % 9)} {planted}, {sentence(draw, i % 7)}")
     texts.append(items[5].split(" ", 4)[4])  # the item's first words are missing
+    texts += ["ba ke lo", "x ba KE lo", "ba x ke lo", "ra se ra se ra se ra"]
     docs = documents(spark, texts)
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
@@ -94,7 +98,10 @@ def test_benchmark_overlaps(spark):
     assert found == expected and whole <= expected and len(whole) > 60
     clean = decontamination.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _, _ in expected}
+    long = lambda i: len((items[i] or "").split()) >= 6
+    assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, i, _ in expected if long(i)}
+    every = decontamination.drop_contaminated(docs, benchmark, min_words=1)
+    assert {r.doc_id for r in every.collect()} == set(range(len(texts))) - {d for d, _, _ in expected}
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
