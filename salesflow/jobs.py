@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.stats import exact_medians, modes
 from salesflow.operators import cleaning, quality, timeseries
 from salesflow.operators.encoding import encode_categoricals as _encode
-from salesflow.plans import coherent, etl, history, upsert
+from salesflow.plans import coherent, etl, history, sketches, upsert
 from salesflow.plans.analytics import baskets, drivers, holidays, indicators, levels, overlaps, promotions, sales, stores
 from salesflow.plans.checks import cross_table_check as _cross_table_check
 from salesflow.plans.forecast import backtest_and_forecast
@@ -496,6 +496,16 @@ def sales_as_known(spark, input_dir, folder: str | None = None):
     return replace_table(history.sales_history(_export_lines(spark, input_dir)), target)
 
 
+def quarterly_sales_profile(spark, input_dir, folder: str | None = None):
+    """Quantiles and distinct families of each store's sales per quarter, from sketches written to the folder."""
+    target = folder or work_dir(spark, "sketches", uuid.uuid4().hex[:12])
+    quarter = F.trunc("date", "quarter").alias("quarter")
+    sales_rows = replace_table(_keyed_sales(spark, input_dir), f"{target}/sales")
+    stored = replace_table(sketches.daily_sketches(sales_rows), f"{target}/days")
+    profile = sketches.sales_profile(stored, "store_nbr", quarter)
+    return sketches.with_rank_error(profile, sales_rows.select("*", quarter), "store_nbr", "quarter")
+
+
 def promo_holiday_overlap(spark, input_dir):
     """Promotions that ran into a national holiday period, with the days and sales they share."""
     return overlaps.promo_holiday_overlap(_keyed_sales(spark, input_dir), national_holiday_dates(spark, input_dir))
