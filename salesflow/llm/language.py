@@ -18,8 +18,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of each language that a model is fitted on, at most.
-FIT_ROWS = 400
+from salesflow.llm.shared import bound_batches, sample_of_groups, unused_name
+
+#: Labelled documents of each language that a model is fitted on at most, and their greatest length.
+FIT_ROWS, FIT_CHARS = 400, 50_000
 FIT_PASSES = 2
 VOCABULARY_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
@@ -121,19 +123,12 @@ def fit_models(
     """Models of all languages in ``labelled``; None if no row has a text and a language.
 
     Word counts come from at most ``fit_rows`` documents of each language, chosen by a hash of their
-    ids, so the driver gets a bounded number of words however large the table is.
+    ids and none longer than FIT_CHARS characters, so the driver gets a bounded number of words however
+    large the table is.  Predictions read whole texts of any length.
     """
-    from pyspark.sql import Window
-
-    known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        known.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"))
-        .withColumn("place", F.row_number().over(first))
-        .filter(F.col("place") <= fit_rows)
-        .select(F.col("id").alias(id_col))
-        .distinct()
-    )
+    known = labelled.filter((F.length(text_col) <= FIT_CHARS) & F.col(lang_col).isNotNull())
+    chosen = sample_of_groups(known.select(F.col(lang_col).alias("lang"), id_col), "lang", id_col, fit_rows)
+    chosen = chosen.select(id_col).distinct()
 
     @F.udf("array<string>")
     def words_of(text):
@@ -178,8 +173,10 @@ def predict_language(docs: DataFrame, models: PieceModels | None, text_col: str
     """``docs`` with lang_pred and score.
 
     ``lang_pred`` is ``und`` with score 0 for null texts, texts without a letter and if nothing was
-    learned.  Of languages with equal scores the first in alphabetical order wins.
+    learned.  Of languages with equal scores the first in alphabetical order wins.  Earlier columns of the
+    names lang_pred and score are replaced.
     """
+    bound_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -187,5 +184,5 @@ def predict_language(docs: DataFrame, models: PieceModels | None, text_col: str
         languages, scores = identify(list(texts), shipped.value)
         return pd.DataFrame({"lang_pred": languages, "score": scores})
 
-    found = predict(F.col(text_col))
-    return docs.withColumn("_language", found).select(*docs.columns, "_language.lang_pred", "_language.score")
+    found, others = unused_name(docs, "language"), [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    return docs.withColumn(found, predict(F.col(text_col))).select(*others, f"{found}.lang_pred", f"{found}.score")

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.llm.shared import bound_batches, sample_of_groups
+
 WIDTH, FILTERS, HIDDEN = 4, 24, 16
 CHUNK = 256
 #: Labelled documents of each class that the network is fitted on at most, and their greatest length.
@@ -120,9 +122,7 @@ def fit_network(
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label")).distinct()
     usable = docs.filter(F.length(text_col) <= FIT_CHARS).select(id_col)
-    first = Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col)
-    chosen = known.join(usable, id_col, "left_semi").withColumn("place", F.row_number().over(first))
-    chosen = chosen.filter(F.col("place") <= fit_rows).drop("place")
+    chosen = sample_of_groups(known.join(usable, id_col, "left_semi"), "label", id_col, fit_rows)
     sample = (
         docs.filter(F.length(text_col) <= FIT_CHARS)
         .select(id_col, F.col(text_col).alias("text"))
@@ -139,7 +139,11 @@ def fit_network(
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``score``, the probability that a text is of good quality."""
+    """``docs`` with a column ``score``, the probability that a text is of good quality.
+
+    An earlier column of that name is replaced.
+    """
+    bound_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")

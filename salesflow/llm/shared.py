@@ -29,14 +29,15 @@ def sample_of_groups(rows: DataFrame, group: str, id_col: str, most: int) -> Dat
 
     Rows are counted first, and only those with a hash below a limit worked out from the count are
     ranked, so no task gets many more rows than it keeps.  The limit leaves room for about twice as
-    many.  Ids that many rows repeat can make a sample smaller, never larger.
+    many.  Ids that many rows repeat can make a sample smaller, never larger.  The counts are sent to all
+    tasks: groups are the classes of a model, which the driver holds anyway.
     """
     size, place, limit = (unused_name(rows, name) for name in ("size", "place", "limit"))
     order = F.xxhash64(id_col)
     sizes = rows.groupBy(F.col(group).alias(limit)).agg(F.count("*").alias(size))
     low = order.cast("double") / 2.0**64 + 0.5 <= (2.0 * most + 50) / F.col(size)
     first = Window.partitionBy(group).orderBy(order, id_col)
-    near = rows.join(sizes, F.col(group) == F.col(limit)).filter(low)
+    near = rows.join(F.broadcast(sizes), F.col(group) == F.col(limit)).filter(low)
     return near.withColumn(place, F.row_number().over(first)).filter(F.col(place) <= most).select(*rows.columns)
 
 
