@@ -14,8 +14,8 @@ from salesflow.session import ensure_checkpoint_dir
 SHORTEST, PENALTY = 28, 3.0
 #: Weeks by which two curves may be apart where they are matched, and neighbours per store.
 BAND, NEIGHBOURS = 4, 5
-#: Stores compared in one group.
-BLOCK = 500
+#: Stores compared in one group, and pairs whose paths are followed together.
+BLOCK, TOGETHER = 500, 2048
 
 
 def store_days(sales: DataFrame) -> DataFrame:
@@ -102,60 +102,90 @@ def store_curves(sales: DataFrame) -> DataFrame:
     return curves.withColumn("spread", spread).select("store_nbr", F.transform("curve", lambda x: x / F.col("spread")).alias("curve"))
 
 
-def warped_distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distance of a curve to each of the others along the best path that keeps weeks at most BAND apart."""
-    weeks = len(one)
-    before = np.full((len(others), weeks + 1), np.inf)
-    before[:, 0] = 0.0
-    for i in range(weeks):
-        row = np.full((len(others), weeks + 1), np.inf)
-        for j in range(max(0, i - BAND), min(weeks, i + BAND + 1)):
-            row[:, j + 1] = (one[i] - others[:, j]) ** 2 + np.minimum(np.minimum(before[:, j], before[:, j + 1]), row[:, j])
-        before = row
-    return before[:, -1]
+def warped_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared distance of each curve to the other one in its place, along the best path that keeps weeks at most BAND apart.
 
-
-def lower_bounds(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """A distance that the best path can't fall below: how far a curve leaves the band around each of the others."""
-    padded = np.pad(others, ((0, 0), (BAND, BAND)), mode="edge")
+    Many pairs advance together, a week at a time; of the paths' costs only the last two weeks are kept.
+    """
+    found = []
+    for k in range(0, len(ones), TOGETHER):
+        a, b = (np.ascontiguousarray(c[k : k + TOGETHER].T) for c in (ones, others))
+        weeks = len(a)
+        before, row = (np.full((weeks + 1, a.shape[1]), np.inf) for _ in range(2))
+        before[0] = 0.0
+        for i in range(weeks):
+            first = max(0, i - BAND)
+            row[first] = np.inf
+            for j in range(first, min(weeks, i + BAND + 1)):
+                row[j + 1] = (a[i] - b[j]) ** 2 + np.minimum(np.minimum(before[j], before[j + 1]), row[j])
+            before, row = row, before
+        found.append(before[-1])
+    return np.concatenate(found) if found else np.zeros(0)
+
+
+def surroundings(curves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest and highest value of each curve within BAND weeks of every week."""
+    padded = np.pad(curves, ((0, 0), (BAND, BAND)), mode="edge")
     around = np.lib.stride_tricks.sliding_window_view(padded, 2 * BAND + 1, axis=1)
-    over, under = one - around.max(axis=2), around.min(axis=2) - one
-    return (np.maximum(np.maximum(over, under), 0.0) ** 2).sum(axis=1)
+    return around.min(axis=2), around.max(axis=2)
+
+
+def lower_bounds(one: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """A distance that the best path can't fall below: how far a curve leaves the surroundings of each of the others."""
+    outside = one - np.clip(one, lowest, highest)
+    return np.einsum("ij,ij->i", outside, outside)
 
 
 def similar_stores(sales: DataFrame) -> DataFrame:
     """For each store the NEIGHBOURS others whose weekly sales are most alike: rank, similar_store_nbr and distance.
 
-    Blocks of stores meet each other; within two blocks, a lower bound leaves out most stores before
-    their exact distance is computed.  Ties go to the lower number.
+    Blocks of stores meet each other twice.  First each store's exact distance to the few that are nearest week by
+    week gives a limit that its neighbours can't exceed; then only stores whose lower bound is within the
+    limit are compared exactly.  Ties go to the lower number.
     """
     ensure_checkpoint_dir(sales.sparkSession)
     curves = store_curves(sales).checkpoint()
     blocks = max(1, -(-curves.count() // BLOCK))
     own, every = F.pmod(F.xxhash64("store_nbr"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = curves.select(F.col("store_nbr").alias("store"), F.col("curve").alias("own"), own.alias("a"), every.alias("b"))
-    right = curves.select("store_nbr", "curve", own.alias("b"), every.alias("a"))
-
-    def nearest(stores: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        others = others.sort_values("store_nbr")
-        numbers, all_curves = others["store_nbr"].to_numpy(), np.stack(others["curve"]) if len(others) else np.zeros((0, 1))
-        for store, curve in zip(stores["store"], stores["own"]):
-            bound = lower_bounds(curve, all_curves) if len(others) else np.zeros(0)
-            bound[numbers == store] = np.inf
-            order, distance, done = np.argsort(bound, kind="stable"), np.full(len(numbers), np.inf), 0
-            order = order[np.isfinite(bound[order])]
-            while done < len(order):  # in portions, until the next bound exceeds the worst distance kept
-                worst = np.sort(distance)[NEIGHBOURS - 1] if done >= NEIGHBOURS else np.inf
-                if bound[order[done]] > worst * (1 + 1e-9):
-                    break
-                part = order[done : done + 4 * NEIGHBOURS]
-                distance[part] = warped_distances(curve, all_curves[part])
-                done += len(part)
-            best = np.lexsort((numbers, distance))[:NEIGHBOURS]
-            found += [(store, numbers[k], distance[k]) for k in best if np.isfinite(distance[k])]
-        return pd.DataFrame(found, columns=["store_nbr", "similar_store_nbr", "distance"])
-
-    pairs = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(nearest, "store_nbr long, similar_store_nbr long, distance double")
-    rank = F.row_number().over(Window.partitionBy("store_nbr").orderBy("distance", "similar_store_nbr"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("store_nbr", "rank", "similar_store_nbr", "distance")
+    right = curves.select(F.col("store_nbr").alias("other"), F.col("curve").alias("other_curve"), own.alias("b"), every.alias("a")).groupBy("a", "b")
+
+    def compared(stores: pd.DataFrame, others: pd.DataFrame, chosen) -> pd.DataFrame:
+        """Exact distances of the pairs that ``chosen`` picks from two blocks, the nearest of each store."""
+        if not len(stores) or not len(others):
+            return pd.DataFrame({"store_nbr": [], "similar_store_nbr": [], "distance": []})
+        ones, all_curves = np.stack(stores["curve"]), np.stack(others["other_curve"])
+        same = stores["store_nbr"].to_numpy()[:, None] == others["other"].to_numpy()
+        left, right = chosen(ones, all_curves, same)
+        distance = [warped_distances(ones[left[k : k + TOGETHER]], all_curves[right[k : k + TOGETHER]]) for k in range(0, len(left), TOGETHER)]
+        pairs = pd.DataFrame({
+            "store_nbr": stores["store_nbr"].to_numpy()[left], "similar_store_nbr": others["other"].to_numpy()[right],
+            "distance": np.concatenate([np.zeros(0), *distance]),
+        })
+        return pairs.sort_values(["distance", "similar_store_nbr"]).groupby("store_nbr").head(NEIGHBOURS)
+
+    def near_by_week(stores: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        def chosen(ones, all_curves, same):
+            likeness = np.where(same, -np.inf, ones @ all_curves.T)  # curves are equally long, so the likest are the nearest
+            likest = np.argsort(-likeness, axis=1, kind="stable")[:, :NEIGHBOURS]
+            left, place = np.nonzero(np.take_along_axis(~same, likest, axis=1))
+            return left, likest[left, place]
+
+        return compared(stores, others, chosen)
+
+    def within_limit(stores: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        def chosen(ones, all_curves, same):
+            around, limits = surroundings(all_curves), stores["most"].to_numpy() * (1 + 1e-9) + 1e-9
+            return np.nonzero(~same & (np.stack([lower_bounds(one, *around) for one in ones]) <= limits[:, None]))
+
+        return compared(stores, others, chosen)
+
+    def met(stores: DataFrame, compare) -> DataFrame:
+        left = stores.select("*", own.alias("a"), every.alias("b")).groupBy("a", "b")
+        return left.cogroup(right).applyInPandas(compare, "store_nbr long, similar_store_nbr long, distance double")
+
+    rank = F.row_number().over(Window.partitionBy("store_nbr").orderBy("distance", "similar_store_nbr")).alias("rank")
+    nearest = lambda pairs: pairs.select("store_nbr", rank, "similar_store_nbr", "distance").where(F.col("rank") <= NEIGHBOURS)
+    limits = nearest(met(curves, near_by_week)).where(F.col("rank") == NEIGHBOURS).select("store_nbr", F.col("distance").alias("most"))
+    most = F.coalesce("most", F.lit(float("inf"))).alias("most")  # fewer than NEIGHBOURS others: all are wanted
+    limited = curves.join(limits, "store_nbr", "left").select(F.col("store_nbr").alias("store_nbr"), F.col("curve").alias("curve"), most)
+    return nearest(met(limited, within_limit))

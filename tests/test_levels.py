@@ -63,3 +63,12 @@ def test_similar_stores_equal_comparing_all(spark, monkeypatch):
         best = sorted((round(_warped(curves[s], c), 9), o) for o, c in curves.items() if o != s)[:5]
         assert [near[k][1] for k in range(1, 6)] == pytest.approx([d for d, _ in best], abs=1e-6)
         assert s != 4 or near[1][0] == 32
+
+
+def test_paths_of_many_pairs_are_followed_together(monkeypatch):
+    monkeypatch.setattr(levels, "TOGETHER", 4)
+    ones, others = np.random.default_rng(3).normal(size=(2, 11, 15))
+    assert levels.warped_distances(ones, others) == pytest.approx([_warped(a, b) for a, b in zip(ones, others)])
+    around = levels.surroundings(others)
+    for one in ones:
+        assert (levels.lower_bounds(one, *around) <= levels.warped_distances(np.tile(one, (11, 1)), others) + 1e-9).all()
