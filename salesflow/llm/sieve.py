@@ -9,12 +9,10 @@ still follows for the rows that it marks.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from salesflow.llm.shared import materialised, unused_name
+from salesflow.operators.sieve import BITMAP_BITS, mark_members
 
-#: Bits that one bitmap of Spark's ``bitmap_construct_agg`` holds (4 KB).
-BITMAP_BITS = 32768
 #: Bits for each key, so that about one foreign row in 64 is marked by chance.
 BITS_PER_KEY = 64
 #: All bitmaps together take no more than 32 MB; with more keys than fit, more rows are marked by chance.
@@ -29,16 +27,4 @@ def with_suspicion(rows: DataFrame, key: Column, members: DataFrame, name: str)
     """
     hashes = materialised(members.toDF("hash").dropna())
     bitmaps = min(MOST_BITMAPS, 1 << (hashes.count() * BITS_PER_KEY // BITMAP_BITS).bit_length())
-    bit = lambda hashed: F.pmod(hashed, F.lit(bitmaps * BITMAP_BITS))
-    number = lambda hashed: F.floor(bit(hashed) / BITMAP_BITS).cast("int")
-    table, bits = unused_name(rows, "bitmap_number"), unused_name(rows, "bits")
-    filled = (
-        hashes.select(number(F.col("hash")).alias(table), (bit(F.col("hash")) % BITMAP_BITS).alias("bit"))
-        .repartition(table)
-        .groupBy(table)
-        .agg(F.bitmap_construct_agg("bit").alias(bits))
-    )
-    place = (bit(key) % BITMAP_BITS).cast("int")
-    byte = F.conv(F.hex(F.substring(F.col(bits), F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = rows.withColumn(table, number(key)).join(F.broadcast(filled), table, "left")
-    return marked.select(*rows.columns, F.coalesce(F.getbit(byte, place % 8) == 1, F.lit(False)).alias(name))
+    return mark_members(rows, key, hashes, bitmaps, name, unused_name(rows, "bitmap_number"), unused_name(rows, "bits"))
