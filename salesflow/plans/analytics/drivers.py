@@ -34,7 +34,8 @@ def sales_driver_effects(wide: DataFrame, holiday_dates: DataFrame) -> DataFrame
         F.log1p(F.greatest(F.coalesce("sales", F.lit(0.0)), F.lit(0.0))).alias("y"),
     )
     products = [(a, b) for i, a in enumerate(_SUMS) for b in _SUMS[i:]]
-    cells = rows.groupBy("family", "store_nbr", "weekday", "year").agg(*(F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in products))
+    # Dealt out by store first: a task then adds up all rows of few stores, not few rows of each of them.
+    cells = rows.repartition("family", "store_nbr").groupBy("family", "store_nbr", "weekday", "year").agg(*(F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in products))
     years = [r.year for r in wide.select(F.coalesce(F.year("date"), F.lit(0)).alias("year")).distinct().orderBy("year").collect()]
     width = 8 + len(years) + len(DRIVERS) + 1
 
