@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.functions.expressions import decimal_sum
-from salesflow.operators.cleaning import standardize_dates
+from salesflow.operators.cleaning import drop_duplicate_rows, standardize_dates
 from pyspark.sql import types as T
 
 from salesflow.schemas import DAILY_SALES, RAW_SCHEMAS
@@ -122,10 +122,11 @@ def ingest_batch(batch: DataFrame, epoch: int, target: StreamTarget) -> DataFram
     Rows the same epoch appended before a stop are kept and not appended again.
     """
     spark = batch.sparkSession
-    rows = standardize_dates(batch).select(*SALES_COLUMNS).dropDuplicates()
+    parsed = standardize_dates(batch).select(*SALES_COLUMNS)
+    rows = drop_duplicate_rows(parsed)
     existing = read_sales_table(spark, target)
     # The batch's months (bounded by the calendar) select the partitions to compare with.
-    months = [r[0] for r in rows.select(_month().alias(MONTH)).distinct().collect()]
+    months = [r[0] for r in parsed.select(_month().alias(MONTH)).distinct().collect()]
     known = [m for m in months if m is not None]
     touched = F.col(MONTH).isin(known) if known else F.lit(False)
     if len(known) < len(months):
