@@ -25,8 +25,8 @@ from salesflow.llm.shared import bound_batches
 
 #: Pre-tokens of the vocabulary files that ship ranks for text with English contractions.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens whose ids a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 3 << 18
+#: Pre-tokens whose ids a worker remembers before it starts afresh; about 200 bytes each, in every worker of an executor.
+REMEMBERED = 1 << 17
 #: Texts are split into pre-tokens in portions of about so many characters.
 PORTION_CHARS = 1 << 20
 _SPREAD, _PRIME = 0x9E3779B97F4A7C15, (1 << 61) - 1

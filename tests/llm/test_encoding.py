@@ -5,6 +5,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 
 import tiktoken
 
@@ -100,3 +101,14 @@ def test_perfect_hash_has_no_gaps():
     keys = [hashlib.md5(str(i).encode()).digest()[: 1 + i % 9] + str(i).encode() for i in range(5000)]
     table = bpe.PerfectHash(keys)
     assert sorted(map(table.find, keys)) == list(range(5000)) and table.find(b"absent") == -1
+
+
+def test_remembered_pieces_take_little_memory():
+    tracemalloc.start()
+    try:
+        ids = bpe.PieceIds(lambda data: data[:4] * 2)
+        for i in range(400_000):
+            ids[f"piece{i}"]
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
