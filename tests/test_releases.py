@@ -60,3 +60,14 @@ def test_rows_made_equal_by_filling_are_counted_and_dropped(spark, tmp_path):
     assert done.validation.n_duplicates == 1 and done.wide.count() == 3
     assert_rows_match([done.validation], validate_table(done.joined).collect())
     assert_rows_match(done.wide.collect(), etl.finalize_wide(done.joined).collect())
+
+
+def _two_sales(spark, tmp_path):
+    rows = [(1, "2020-01-01", 1, "A", 10.0, 0), (2, "2020-01-02", 2, "A", None, 0)]
+    return run_etl(spark, _input(tmp_path / "in", rows), str(tmp_path / "out")).prepared
+
+
+def test_joined_rows_are_stored_and_not_joined_again(spark, tmp_path):
+    done = _two_sales(spark, tmp_path)
+    assert all("/stages/joined/" in name for name in done.joined.inputFiles())
+    assert_rows_match(done.joined.collect(), etl.unify_star(done.cleaned).collect())
