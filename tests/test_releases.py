@@ -6,6 +6,7 @@ import pytest
 
 from salesflow.plans import etl
 from salesflow.plans.etl import run_etl
+from salesflow.operators.cleaning import fill_constants
 from salesflow.operators.quality import validate_table
 from salesflow.sinks import files, releases
 from salesflow.sinks.releases import next_release, published, read_published
@@ -71,3 +72,10 @@ def test_joined_rows_are_stored_and_not_joined_again(spark, tmp_path):
     done = _two_sales(spark, tmp_path)
     assert all("/stages/joined/" in name for name in done.joined.inputFiles())
     assert_rows_match(done.joined.collect(), etl.unify_star(done.cleaned).collect())
+
+
+def test_defaults_are_filled_into_the_stored_rows(spark, tmp_path):
+    done = _two_sales(spark, tmp_path)
+    filled = fill_constants(done.joined)
+    assert all("/stages/joined/" in name for name in filled.inputFiles())
+    assert_rows_match(filled.collect(), fill_constants(etl.unify_star(done.cleaned)).collect())
