@@ -79,3 +79,10 @@ def test_defaults_are_filled_into_the_stored_rows(spark, tmp_path):
     filled = fill_constants(done.joined)
     assert all("/stages/joined/" in name for name in filled.inputFiles())
     assert_rows_match(filled.collect(), fill_constants(etl.unify_star(done.cleaned)).collect())
+
+
+def test_the_stored_rows_are_finished_without_the_lookups(spark, tmp_path):
+    done = _two_sales(spark, tmp_path)
+    finished = etl.finalize_wide(done.joined, done.validation)
+    assert all("/stages/joined/" in name for name in finished.inputFiles())
+    assert_rows_match(finished.collect(), done.wide.collect())
