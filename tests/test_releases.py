@@ -7,7 +7,7 @@ import pytest
 from salesflow.plans import etl
 from salesflow.plans.etl import run_etl
 from salesflow.operators.cleaning import fill_constants
-from salesflow.operators.quality import validate_table
+from salesflow.operators.quality import quality_report, validate_table
 from salesflow.sinks import files, releases
 from salesflow.sinks.releases import next_release, published, read_published
 
@@ -86,3 +86,9 @@ def test_the_stored_rows_are_finished_without_the_lookups(spark, tmp_path):
     finished = etl.finalize_wide(done.joined, done.validation)
     assert all("/stages/joined/" in name for name in finished.inputFiles())
     assert_rows_match(finished.collect(), done.wide.collect())
+
+
+def test_the_report_of_the_cleaned_tables_is_made_once(spark, tmp_path):
+    done = _two_sales(spark, tmp_path)
+    assert all("/stages/report/" in name for name in done.report.inputFiles())
+    assert_rows_match(done.report.drop("dtypes").collect(), quality_report(done.cleaned).drop("dtypes").collect())
