@@ -45,13 +45,15 @@ def sales_cube(wide: DataFrame) -> DataFrame:
     """total_sales and n_rows for every combination of a time level, a place level and with or without family.
 
     Columns that a grouping does not use are null; the level columns tell these from unknown places.
-    Sales are first reduced to one row per month, store and family, which the groupings then share.
+    Sales are first reduced to one row per month, store and family.  These are the finest grouping's own rows,
+    far more than those of any other grouping; the others are made of them.
     """
     keys = ["year", "month", "state", "city", "store_nbr", "family"]
     finest = wide.select("*", F.year("date").alias("year"), F.month("date").alias("month")).groupBy(*keys).agg(
         decimal_sum("sales").alias("_sum"), F.count(F.lit(1)).alias("_rows")
     )
     sets = [[*t, *p, *f] for t in TIMES.values() for p in PLACES.values() for f in ([], ["family"])]
+    coarser = [s for s in sets if s != keys]
 
     def level(all_levels: dict[str, list[str]]):
         """The finest level whose last column is grouped by."""
@@ -61,10 +63,14 @@ def sales_cube(wide: DataFrame) -> DataFrame:
                 name = F.when(F.grouping(columns[-1]) == 0, level_name).otherwise(name)
         return name
 
-    return finest.groupingSets([[F.col(c) for c in s] for s in sets], *keys).agg(
+    totals = finest.groupingSets([[F.col(c) for c in s] for s in coarser], *keys).agg(
         level(TIMES).alias("time_level"), level(PLACES).alias("place_level"), (F.grouping("family") == 0).alias("by_family"),
         F.sum("_sum").cast("double").alias("total_sales"), F.sum("_rows").alias("n_rows"),
     ).select("time_level", "place_level", "by_family", *keys, "total_sales", "n_rows")
+    return totals.unionByName(finest.select(
+        F.lit("month").alias("time_level"), F.lit("store").alias("place_level"), F.lit(True).alias("by_family"), *keys,
+        F.col("_sum").cast("double").alias("total_sales"), F.col("_rows").alias("n_rows"),
+    ))
 
 
 def _cube_sql() -> str:

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from salesflow.operators.joins import event_window_join
-from salesflow.plans.analytics import baskets, holidays, promotions, sales
+from salesflow.plans.analytics import baskets, holidays, promotions, sales, stores
 
 D = dt.date
 WIDE = (
@@ -67,3 +67,13 @@ def test_family_share_and_extremes(spark):
     assert [(r.family, r.total_sales, r.share_pct) for r in share] == [("A", 90.0, 90.0), ("B", 10.0, 10.0), ("C", 0.0, 0.0)]
     ext = sales.store_sales_extremes(sales.store_sales_ranking(wide), k=2).collect()
     assert [(r.side, r.store_nbr) for r in ext] == [("top", 3.0), ("top", 1.0), ("bottom", 4.0), ("bottom", 2.0)]
+
+
+def test_the_finest_totals_of_the_cube_are_not_grouped_again(spark):
+    wide = _wide(spark, [(D(2020, 1, 1), 1.0, "A", 2.0, 0.0, 1.0), (D(2020, 1, 9), 1.0, "A", None, 0.0, 1.0), (D(2020, 2, 1), 1.0, "A", 3.0, 0.0, 1.0)])
+    cube = stores.sales_cube(wide)
+    finest = cube.where("time_level = 'month' AND place_level = 'store' AND by_family").orderBy("month")
+    assert [(r.month, r.total_sales, r.n_rows) for r in finest.collect()] == [(1, 2.0, 2), (2, 3.0, 1)]
+    assert cube.groupBy("time_level", "place_level", "by_family").count().count() == 24
+    expand = next(x for x in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand [" in x)
+    assert expand.split("]], [")[0].count("], [") == 22
