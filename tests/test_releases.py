@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from salesflow.operators import quality
 from salesflow.plans import etl
 from salesflow.plans.etl import run_etl
 from salesflow.operators.cleaning import fill_constants
@@ -92,3 +93,18 @@ def test_the_report_of_the_cleaned_tables_is_made_once(spark, tmp_path):
     done = _two_sales(spark, tmp_path)
     assert all("/stages/report/" in name for name in done.report.inputFiles())
     assert_rows_match(done.report.drop("dtypes").collect(), quality_report(done.cleaned).drop("dtypes").collect())
+
+
+def test_the_report_counts_rows_made_equal_by_filling(spark, tmp_path):
+    rows = [(1, "2020-01-01", 1, "A", 10.0, 0), (1, "2020-01-01", 1, "A", None, 0), (2, "2020-01-02", 2, "A", 10.0, 0)]
+    done = run_etl(spark, _input(tmp_path / "in", rows), str(tmp_path / "out")).prepared
+    assert done.report.where("table_name = 'daily_sales'").first().n_duplicates == 1
+    assert_rows_match(done.report.drop("dtypes").collect(), quality_report(done.cleaned).drop("dtypes").collect())
+
+
+def test_tables_without_repeats_are_not_searched_for_them(spark, monkeypatch, tmp_path):
+    searched = []
+    mark = quality.mark_repeats
+    monkeypatch.setattr(quality, "mark_repeats", lambda rows: searched.append(rows.columns) or mark(rows))
+    _two_sales(spark, tmp_path)
+    assert searched and not any("family" in columns for columns in searched)
