@@ -108,3 +108,8 @@ def test_tables_without_repeats_are_not_searched_for_them(spark, monkeypatch, tm
     monkeypatch.setattr(quality, "mark_repeats", lambda rows: searched.append(rows.columns) or mark(rows))
     _two_sales(spark, tmp_path)
     assert searched and not any("family" in columns for columns in searched)
+
+
+def test_written_tables_take_little_room(spark, tmp_path):
+    done = _two_sales(spark, tmp_path)
+    assert all(name.endswith(".zstd.parquet") for df in (done.joined, done.wide) for name in df.inputFiles())
