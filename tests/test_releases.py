@@ -10,6 +10,7 @@ from salesflow.plans.etl import run_etl
 from salesflow.operators.cleaning import fill_constants
 from salesflow.operators.quality import quality_report, validate_table
 from salesflow.sinks import files, releases
+from salesflow.sinks.files import replace_table
 from salesflow.sinks.releases import next_release, published, read_published
 
 from .helpers import assert_rows_match
@@ -112,4 +113,5 @@ def test_tables_without_repeats_are_not_searched_for_them(spark, monkeypatch, tm
 
 def test_written_tables_take_little_room(spark, tmp_path):
     done = _two_sales(spark, tmp_path)
-    assert all(name.endswith(".zstd.parquet") for df in (done.joined, done.wide) for name in df.inputFiles())
+    results = replace_table(done.wide, str(tmp_path / "results"))
+    assert all(name.endswith(".zstd.parquet") for df in (done.joined, done.wide, results) for name in df.inputFiles())
